@@ -22,35 +22,47 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, Decimal):
-        return round(float(v), places) + 0.0
+        return float(v) + 0.0
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if math.isinf(v):
-            return v
-        return round(v, places) + 0.0
+        return None if math.isnan(v) else v + 0.0
     if isinstance(v, int):
         return float(v)
     return v
 
 
-def normalized(rows, places: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row):
+    key = []
+    for x in row:
+        if isinstance(x, float) and math.isfinite(x):
+            x = float(f"{x:.5g}")
+        key.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(key)
 
 
-def assert_same(df, folder: str, sql: str, places: int = 6) -> None:
-    """Same columns, same rows (order-insensitive, floats rounded to ``places``)."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def assert_same(df, folder: str, sql: str, rel: float = 1e-9) -> None:
+    """Same columns and the same rows, order-insensitive, floats within ``rel``."""
     cols, expected = duck_rows(folder, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalized([tuple(r) for r in df.collect()], places)
-    want = normalized(expected, places)
+    got = normalized(tuple(r) for r in df.collect())
+    want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)), (g, w)
