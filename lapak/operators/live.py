@@ -60,20 +60,19 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(missing)
 
 
-def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
+def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS,
+                        deduplicate: bool = True) -> DataFrame:
     """Typed session rows from raw export text.
 
     Drops blank rows and rows without a creator, keeps one copy per
     (export_file, sheet_row), parses money and counts (``clean_number``),
     rates (``clean_percentage``), durations and start times. Optional metric
-    columns missing from the input are missing from the output.
+    columns missing from the input are missing from the output. With
+    ``deduplicate=False`` repeated places are left for the caller to drop.
     """
     require_columns(raw)
     types = dict((f.name, f.dataType) for f in raw.schema.fields)
     present = set(raw.columns)
-    kept = [c for c in (*FILE_ORDER, *TEXT_COLUMNS, "started_at", "duration_text", *NUMBER_COLUMNS,
-                        *RATE_COLUMNS) if c in present]
-    rows = raw.where(F.col("creator").isNotNull()).select(*kept).distinct()
     out: list[Column] = [F.col(c) for c in (*FILE_ORDER, *TEXT_COLUMNS) if c in present]
     if "started_at" in present:
         out.append(parse_timestamp(F.col("started_at"), formats).alias("started_at_ts"))
@@ -85,7 +84,10 @@ def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FO
     for c in RATE_COLUMNS:
         if c in present:
             out.append(clean_percentage(F.col(c), is_numeric_type(types[c])).alias(c))
-    return rows.select(*out)
+    # cleaning is row-local, so copies stay identical: clean first (map side,
+    # once) and then keep one copy per place
+    cleaned = raw.where(F.col("creator").isNotNull()).select(*out)
+    return cleaned.distinct() if deduplicate else cleaned
 
 
 def _rate(num: Column, den: Column, scale: float) -> Column:

@@ -56,14 +56,15 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
     empty = feats.limit(0).select(*["creator", *feature_cols],
                                   F.lit(None).cast("int").alias("segment_id"),
                                   F.lit(None).cast("string").alias("segment_name"))
-    z = standardise(feats, feature_cols).persist()
+    z = standardise(feats, feature_cols)
+    vec = VectorAssembler(inputCols=[f"_z_{c}" for c in feature_cols], outputCol="_features").transform(z)
+    vec = vec.select("creator", *feature_cols, "_features").persist()
     try:
-        n = z.count()
+        n = vec.count()
         if n < 3:
             log.info("fewer than three creators: no segments")
             return empty
         k = min(max_k, n)
-        vec = VectorAssembler(inputCols=[f"_z_{c}" for c in feature_cols], outputCol="_features").transform(z)
         best_model, best_cost = None, None
         for s in range(seed, seed + starts):
             model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_features",
@@ -74,7 +75,7 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
         assigned = best_model.transform(vec).select("creator", *feature_cols, "_cluster")
         assigned = assigned.checkpoint(eager=True)
     finally:
-        z.unpersist()
+        vec.unpersist()
     # one row per cluster: at most max_k rows
     order = assigned.groupBy("_cluster").agg(F.avg("gmv_mean").alias("_cluster_gmv"))
     order = order.withColumn("segment_id", (F.row_number().over(

@@ -15,10 +15,12 @@ Rules that define the reported numbers:
 * margins are rounded half-even to 2 places, and zero revenue gives an
   infinite margin with the sign of the profit (null when the profit is 0 too).
 
-Costs are attached after aggregation, so the catalog joins the (small)
-product or SKU table rather than every line. The join is left to the
-optimizer: a catalog under the broadcast threshold is broadcast, a larger one
-is shuffled, so its size is checked by the planner rather than assumed.
+Product and SKU tables attach costs after aggregation, so the catalog joins
+the (small) aggregate rather than every line. The headline totals instead
+cost lines inside one per-order aggregate, so they read the lines once. Every
+catalog join is left to the optimizer: a catalog under the broadcast
+threshold is broadcast, a larger one is shuffled (with adaptive skew
+handling), so its size is checked by the planner rather than assumed.
 """
 
 from __future__ import annotations
@@ -108,20 +110,37 @@ def daily_sales(lines: DataFrame) -> DataFrame:
                  _sum_or_zero("settlement_amount", MONEY).alias("revenue")))
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """One row: distinct orders and revenue counting each order's settlement once.
+def order_totals(lines: DataFrame, costs: DataFrame | None = None) -> DataFrame:
+    """One row: distinct orders, revenue counting each order's settlement once,
+    total quantity, first and last order time, and (with ``costs``) the
+    product-level cost.
 
-    Grouping by order id reuses the settled lines' partitioning (they were
-    joined on the order id), so it adds no shuffle.
+    Everything comes from one per-order aggregate, which reuses the settled
+    lines' partitioning (they were joined on the order id), so the lines are
+    read once. The product-level cost is additive over lines: a product's cost
+    is its quantity times one unit cost, so summing quantity × unit cost over
+    lines with a full product key gives the same total as summing products.
     """
-    per_order = lines.groupBy("order_id").agg(F.max("settlement_amount").alias("_amount"))
-    return per_order.agg(F.count(F.lit(1)).cast("long").alias("total_orders"),
-                         _sum_or_zero("_amount", MONEY).alias("total_revenue"))
-
-
-def _headline(totals: DataFrame, cost: DataFrame, shares: tuple[float, float]) -> DataFrame:
-    both = totals.crossJoin(cost)
-    return both.withColumn("total_profit", (F.col("total_revenue") - F.col("total_cost")).cast(MONEY)) \
+    keyed = F.col("seller_sku").isNotNull() & F.col("product_name").isNotNull() & F.col("variation").isNotNull()
+    aggs = [F.max("settlement_amount").alias("_amount"), F.sum("quantity").alias("_qty"),
+            F.min("order_created_utc").alias("_first"), F.max("order_created_utc").alias("_last")]
+    rows = lines
+    if costs is not None:
+        rows = attach_unit_cost(lines, costs)
+        aggs.append(F.sum(F.when(keyed, F.coalesce(F.col("quantity"), F.lit(0)) * F.col("unit_cost")))
+                    .alias("_cost"))
+    per_order = rows.groupBy("order_id").agg(*aggs)
+    out = [F.count(F.lit(1)).cast("long").alias("total_orders"),
+           _sum_or_zero("_amount", MONEY).alias("total_revenue"),
+           _sum_or_zero("_qty", "long").alias("total_qty"),
+           F.min("_first").alias("period_start"), F.max("_last").alias("period_end")]
+    if costs is not None:
+        out.append(_sum_or_zero("_cost", MONEY).alias("total_cost"))
+    return per_order.agg(*out)
+
+
+def _headline(totals: DataFrame, shares: tuple[float, float]) -> DataFrame:
+    return totals.withColumn("total_profit", (F.col("total_revenue") - F.col("total_cost")).cast(MONEY)) \
         .withColumns({
             "share_60": share(F.col("total_profit"), shares[0]),
             "share_40": share(F.col("total_profit"), shares[1]),
@@ -134,8 +153,7 @@ def business_kpis(lines: DataFrame, costs: DataFrame,
                   shares: tuple[float, float] = PROFIT_SHARES) -> DataFrame:
     """Dashboard headline: orders, revenue (each order once), product-level
     cost, profit, shares, average order value and unrounded margin."""
-    cost = product_profit(lines, costs, shares).agg(_sum_or_zero("total_cost", MONEY).alias("total_cost"))
-    out = _headline(order_totals(lines), cost, shares)
+    out = _headline(order_totals(lines, costs), shares)
     return out.select("total_orders", "total_revenue", "total_cost", "total_profit",
                       "share_60", "share_40", "avg_order_value", "margin_pct")
 
@@ -157,10 +175,11 @@ def report_overview(lines: DataFrame, costs: DataFrame,
     cost of ``business_kpis`` when a SKU has several names or null variations.
     """
     cost = sku_profit(lines, costs, shares).agg(_sum_or_zero("total_cost", MONEY).alias("total_cost"))
-    qty = lines.agg(_sum_or_zero("quantity", "long").alias("total_qty"))
-    out = _headline(order_totals(lines).crossJoin(qty), cost, shares)
+    out = _headline(order_totals(lines).crossJoin(cost), shares)
     out = out.withColumn("profit_per_order", ratio_or_zero(F.col("total_profit"), F.col("total_orders")))
-    out = out.crossJoin(report_period(lines))
+    label = F.concat(F.date_format("period_start", "dd/MM/yyyy"), F.lit(" - "),
+                     F.date_format("period_end", "dd/MM/yyyy"))
+    out = out.withColumn("period_label", label)
     return out.select("total_orders", "total_qty", "total_revenue", "total_cost", "total_profit",
                       "share_60", "share_40", "profit_per_order", "avg_order_value", "margin_pct",
                       "period_start", "period_end", "period_label")

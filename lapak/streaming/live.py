@@ -39,7 +39,7 @@ def read_live_stream(spark: SparkSession, folder: str, files_per_trigger: int |
 def live_daily_trend_stream(raw: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream keeping per-day session count and GMV, viewer and order sums under ``out``."""
-    clean = clean_live_sessions(raw.where(F.col("creator").isNotNull()).dropDuplicates(["export_file", "sheet_row"]))
+    clean = clean_live_sessions(raw, deduplicate=False).dropDuplicates(["export_file", "sheet_row"])
     daily = (clean.where(F.col("started_at_ts").isNotNull())
              .groupBy(F.to_date("started_at_ts").alias("live_date"))
              .agg(F.count(F.lit(1)).cast("long").alias("session_count"),
