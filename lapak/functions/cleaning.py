@@ -75,14 +75,15 @@ def duration_minutes(c: Column) -> Column:
             .otherwise(hours * 60 + minutes)).cast("long")
 
 
-def _format_regex(fmt: str) -> tuple[str, list[str]]:
-    """Translate a fixed-width datetime pattern to a whole-text regex and field order."""
-    parts, fields, pos = ["^"], [], 0
+def _format_layout(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """A fixed-width datetime pattern as a whole-text regex and each field's
+    1-based start and width in the text."""
+    parts, fields, pos = ["^"], {}, 0
     for m in _TOKEN.finditer(fmt):
         parts.append(re.escape(fmt[pos:m.start()]))
         name, width = _FIELDS[m.group(0)]
-        parts.append(rf"(\d{{{width}}})")
-        fields.append(name)
+        parts.append(rf"\d{{{width}}}")
+        fields[name] = (m.start() + 1, width)
         pos = m.end()
     parts.append(re.escape(fmt[pos:]))
     parts.append("$")
@@ -93,15 +94,16 @@ def parse_timestamp(c: Column, formats: Sequence[str] = DEFAULT_TIME_FORMATS) ->
     """Parse text with the first pattern that matches the whole text.
 
     Patterns are built from yyyy, MM, dd, HH, mm and ss with literal
-    separators. The result is a ``timestamp_ntz`` (no time zone shift); text no
-    pattern matches, or an impossible date, gives null rather than an error.
+    separators, so once the text has a pattern's shape each field sits at a
+    fixed position. The result is a ``timestamp_ntz`` (no time zone shift);
+    text no pattern matches, or an impossible date, gives null rather than an error.
     """
     candidates = []
     for fmt in formats:
-        regex, fields = _format_regex(fmt)
+        regex, fields = _format_layout(fmt)
         value = {name: F.lit(0) for name in ("hour", "minute", "second")}
-        for i, name in enumerate(fields, start=1):
-            value[name] = F.regexp_extract(c, regex, i).try_cast("int")
+        for name, (start, width) in fields.items():
+            value[name] = F.substring(c, start, width).try_cast("int")
         ts = F.try_make_timestamp_ntz(value["year"], value["month"], value["day"],
                                       value["hour"], value["minute"], value["second"])
         candidates.append(F.when(c.rlike(regex), ts))

@@ -55,28 +55,26 @@ def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float]) -
     """Exact quantiles of one numeric column without collecting it anywhere.
 
     The p-quantile of n sorted values v1..vn sits at position 1 + (n - 1) × p,
-    interpolated linearly. Positions come from a distributed global ranking,
-    so no task or driver holds all values. Returns one row with ``n`` and one
-    column per entry of ``probs`` (null when there are no values).
+    interpolated linearly. Values are first counted per distinct value (a
+    partial aggregation, so a value shared by many rows is one row), the
+    distinct values are ranked with running counts by a distributed global
+    ranking, and each wanted position is the least value whose running count
+    reaches it. Returns one row with ``n`` and one column per entry of
+    ``probs`` (null when there are no values).
     """
     v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n = v.agg(F.count(F.lit(1)).alias("n"))
-    pos = ranked(v, [F.col("_v").asc()], F.col("_v"), position="_pos")
+    counts = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    n = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n"))
+    cum = ranked(counts, [F.col("_v").asc()], F.col("_v"), position="_pos", running={"_cum": F.col("_c")})
     marks = n
     for name, p in probs.items():
         marks = marks.withColumn(f"_h_{name}", F.lit(1.0) + (F.col("n") - 1) * F.lit(float(p)))
-    picked = pos.crossJoin(F.broadcast(marks))
-    wanted = None
-    for name in probs:
-        h = F.col(f"_h_{name}")
-        cond = (F.col("_pos") == F.floor(h)) | (F.col("_pos") == F.ceil(h))
-        wanted = cond if wanted is None else (wanted | cond)
-    picked = picked.where(wanted)
+    picked = cum.crossJoin(F.broadcast(marks))
     aggs = []
     for name in probs:
         h = F.col(f"_h_{name}")
-        aggs += [F.max(F.when(F.col("_pos") == F.floor(h), F.col("_v"))).alias(f"_lo_{name}"),
-                 F.max(F.when(F.col("_pos") == F.ceil(h), F.col("_v"))).alias(f"_hi_{name}")]
+        aggs += [F.min(F.when(F.col("_cum") >= F.floor(h), F.col("_v"))).alias(f"_lo_{name}"),
+                 F.min(F.when(F.col("_cum") >= F.ceil(h), F.col("_v"))).alias(f"_hi_{name}")]
     got = picked.agg(*aggs)
     out = marks.crossJoin(got)
     return out.select("n", *[interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"),

@@ -84,10 +84,13 @@ def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FO
     for c in RATE_COLUMNS:
         if c in present:
             out.append(clean_percentage(F.col(c), is_numeric_type(types[c])).alias(c))
-    # cleaning is row-local, so copies stay identical: clean first (map side,
-    # once) and then keep one copy per place
-    cleaned = raw.where(F.col("creator").isNotNull()).select(*out)
-    return cleaned.distinct() if deduplicate else cleaned
+    rows = raw.where(F.col("creator").isNotNull())
+    if deduplicate:
+        # rows at the same place are identical copies, so keeping one per
+        # place is exact; deduplicating on the place alone also lets columns
+        # a job never reads be pruned before the shuffle
+        rows = rows.dropDuplicates(list(FILE_ORDER))
+    return rows.select(*out)
 
 
 def _rate(num: Column, den: Column, scale: float) -> Column:

@@ -5,6 +5,7 @@ automatic insights and an approximate engagement percentile."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -43,13 +44,14 @@ def standardise(df: DataFrame, columns: list[str], prefix: str = "_z_") -> DataF
 
 
 def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed: int = 42,
-                     max_iter: int = 300) -> DataFrame:
+                     max_iter: int = 300, parallelism: int = 4) -> DataFrame:
     """Cluster creators on standardised mean metrics with k-means, k = min(max_k, creators).
 
     Fewer than three creators give no rows. The best of ``starts`` runs (seeds
     seed, seed + 1, ...) by within-cluster sum of squares is kept, each run
-    iterated to convergence. Clusters are numbered by descending mean GMV of
-    their members and named in that order.
+    iterated to convergence; up to ``parallelism`` runs are fitted at once as
+    concurrent Spark jobs over the cached features. Clusters are numbered by
+    descending mean GMV of their members and named in that order.
     """
     feats = creator_features(sessions)
     feature_cols = [dst for _, dst in SEGMENT_FEATURES]
@@ -65,13 +67,15 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
             log.info("fewer than three creators: no segments")
             return empty
         k = min(max_k, n)
-        best_model, best_cost = None, None
-        for s in range(seed, seed + starts):
+
+        def fit(s: int):
             model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_features",
                            predictionCol="_cluster").fit(vec)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best_model, best_cost = model, cost
+            return model.summary.trainingCost, s, model
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(fit, range(seed, seed + starts)))
+        best_cost, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
         assigned = best_model.transform(vec).select("creator", *feature_cols, "_cluster")
         assigned = assigned.checkpoint(eager=True)
     finally:

@@ -11,10 +11,12 @@ headline totals count each order once.
 Rows landed twice (same export file and sheet row) are identical copies and
 count once.
 
-Shuffles: the first settlement per order is a partial (map-side) aggregation
-on the order id; the join shuffles both sides on the order id once, and the
-copy removal after it groups on a superset of the join key, so it reuses that
-partitioning instead of shuffling again.
+Shuffles: copies of a line are removed before the join with a partial
+(map-side) aggregation, so even a file landed many times is collapsed before
+it moves; the first settlement per order is likewise a partial aggregation on
+the order id. The join then shuffles both sides once on the order id, and
+nothing after it depends on that partitioning, so adaptive execution can split
+an order id that holds a large share of the lines.
 """
 
 from __future__ import annotations
@@ -73,11 +75,10 @@ def settled_lines(order_lines: DataFrame, settlements: DataFrame,
     and settlements without a line drop out; a null order id matches nothing.
     """
     lines = completed_orders(order_lines, status).select(
-        "order_id", "seller_sku", "product_name", "variation", "quantity", *FILE_ORDER)
+        "order_id", "seller_sku", "product_name", "variation", "quantity", *FILE_ORDER).distinct()
     first = first_settlement(settlements, ("settlement_amount", "order_created_utc")).select(
         F.col("order_adjustment_id").alias("order_id"), "settlement_amount", "order_created_utc")
-    joined = lines.join(first, "order_id", "inner")
-    return joined.select(*SETTLED_LINE_COLUMNS).distinct()
+    return lines.join(first, "order_id", "inner").select(*SETTLED_LINE_COLUMNS)
 
 
 def report_if_unmatched(settled: DataFrame) -> bool:
