@@ -60,6 +60,53 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(missing)
 
 
+def normalize_schema(df: DataFrame, mapping: dict[str, str], required: Sequence[str] = ()) -> DataFrame:
+    """Trim header names, rename known headers with ``mapping`` (header ->
+    column), keep unknown ones, and fail naming every missing required column.
+    Headers that already carry a mapped name are accepted."""
+    names = []
+    for c in df.columns:
+        text = c.strip()
+        names.append(mapping.get(text, text))
+    out = df.toDF(*names)
+    require_columns(out, required)
+    return out
+
+
+def drop_blank_sessions(df: DataFrame) -> DataFrame:
+    """Drop rows without a creator, which covers rows with every cell blank."""
+    return df.where(F.col("creator").isNotNull())
+
+
+def clean_numeric_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each named text column with its ``clean_number`` value."""
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    return df.withColumns({c: clean_number(F.col(c), is_numeric_type(types[c])) for c in columns if c in types})
+
+
+def clean_percentages(df: DataFrame, columns: Sequence[str] = RATE_COLUMNS) -> DataFrame:
+    """Replace each named rate column with its ``clean_percentage`` value."""
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    return df.withColumns({c: clean_percentage(F.col(c), is_numeric_type(types[c])) for c in columns if c in types})
+
+
+def clean_durations(df: DataFrame, source: str = "duration_text") -> DataFrame:
+    """Add ``duration_minutes`` parsed from the duration text."""
+    return df.withColumn("duration_minutes", duration_minutes(F.col(source)))
+
+
+def clean_timestamps(df: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS,
+                     source: str = "started_at") -> DataFrame:
+    """Add ``started_at_ts`` parsed with the first matching format (else null)."""
+    return df.withColumn("started_at_ts", parse_timestamp(F.col(source), formats))
+
+
+def fill_missing_metrics(sessions: DataFrame) -> DataFrame:
+    """Replace remaining nulls with 0 in numeric columns only; text and times stay null."""
+    numeric = [f.name for f in sessions.schema.fields if is_numeric_type(f.dataType)]
+    return sessions.fillna(0, subset=numeric)
+
+
 def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS,
                         deduplicate: bool = True) -> DataFrame:
     """Typed session rows from raw export text.

@@ -62,18 +62,22 @@ def with_profit_columns(df: DataFrame, shares: tuple[float, float] = PROFIT_SHAR
 
 
 def product_profit(lines: DataFrame, costs: DataFrame,
-                   shares: tuple[float, float] = PROFIT_SHARES) -> DataFrame:
+                   shares: tuple[float, float] = PROFIT_SHARES, with_orders: bool = False) -> DataFrame:
     """Quantity, revenue, cost, profit, margin and profit shares per product.
 
     A product is (seller_sku, product_name, variation), none of them null.
+    ``with_orders`` adds ``total_orders``, the distinct orders per product.
     """
     keyed = lines.where(F.col("seller_sku").isNotNull() & F.col("product_name").isNotNull()
                         & F.col("variation").isNotNull())
-    totals = keyed.groupBy(*PRODUCT_KEYS).agg(
-        _sum_or_zero("quantity", "long").alias("total_qty"),
-        _sum_or_zero("settlement_amount", MONEY).alias("revenue"))
+    aggs = [_sum_or_zero("quantity", "long").alias("total_qty"),
+            _sum_or_zero("settlement_amount", MONEY).alias("revenue")]
+    if with_orders:
+        aggs.append(F.count_distinct("order_id").alias("total_orders"))
+    totals = keyed.groupBy(*PRODUCT_KEYS).agg(*aggs)
     costed = with_profit_columns(attach_unit_cost(totals, costs), shares)
-    return costed.select(*PRODUCT_COLUMNS)
+    extra = ("total_orders",) if with_orders else ()
+    return costed.select(*PRODUCT_COLUMNS, *extra)
 
 
 def sku_profit(lines: DataFrame, costs: DataFrame,

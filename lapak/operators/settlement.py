@@ -81,6 +81,43 @@ def settled_lines(order_lines: DataFrame, settlements: DataFrame,
     return lines.join(first, "order_id", "inner").select(*SETTLED_LINE_COLUMNS)
 
 
+def unique_orders(lines: DataFrame) -> DataFrame:
+    """The first line of each order in file order, so each order's settlement
+    counts once. A partial aggregation on the order id."""
+    others = [c for c in lines.columns if c not in ("order_id", *FILE_ORDER)]
+    first = lines.groupBy("order_id").agg(F.min(F.struct(*FILE_ORDER, *others)).alias("_first"))
+    return first.select("order_id", *[F.col(f"_first.{c}").alias(c) for c in lines.columns if c != "order_id"]) \
+        .select(*lines.columns)
+
+
+# Export headers that may carry the order time, in order of preference.
+ORDER_TIME_CANDIDATES = ("Order created time(UTC)", "Order creation time", "Order Creation Time",
+                         "Creation Time", "Date", "Order Date", "Order created time", "Created time")
+
+
+def order_time_column(columns: Sequence[str],
+                      candidates: Sequence[str] = ORDER_TIME_CANDIDATES) -> str | None:
+    """The first candidate header present in ``columns``, compared exactly
+    (case matters: two candidates differ only by case)."""
+    present = set(columns)
+    return next((c for c in candidates if c in present), None)
+
+
+def resolve_order_date(lines: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS,
+                       candidates: Sequence[str] = ORDER_TIME_CANDIDATES) -> DataFrame:
+    """Add ``order_ts`` and ``order_date`` from the first order-time column
+    present. Text is parsed with ``formats``; timestamp columns pass through.
+    With no such column both are null, so daily reports come out empty."""
+    name = order_time_column(lines.columns, candidates)
+    if name is None:
+        ts = F.lit(None).cast("timestamp_ntz")
+    elif dict(lines.dtypes)[name] == "string":
+        ts = parse_timestamp(F.col(f"`{name}`"), formats)
+    else:
+        ts = F.col(f"`{name}`").cast("timestamp_ntz")
+    return lines.withColumns({"order_ts": ts, "order_date": F.to_date(ts)})
+
+
 def report_if_unmatched(settled: DataFrame) -> bool:
     """Log a warning and return True when no order line matched a settlement."""
     empty = settled.isEmpty()
