@@ -131,13 +131,16 @@ def clean_live_sessions(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FO
     for c in RATE_COLUMNS:
         if c in present:
             out.append(clean_percentage(F.col(c), is_numeric_type(types[c])).alias(c))
-    rows = raw.where(F.col("creator").isNotNull())
-    if deduplicate:
-        # rows at the same place are identical copies, so keeping one per
-        # place is exact; deduplicating on the place alone also lets columns
-        # a job never reads be pruned before the shuffle
-        rows = rows.dropDuplicates(list(FILE_ORDER))
-    return rows.select(*out)
+    cleaned = raw.where(F.col("creator").isNotNull()).select(*out)
+    if not deduplicate:
+        return cleaned
+    # Rows at the same place are identical copies, so one per place is exact.
+    # Grouping on the place and the text columns leaves only fixed-width
+    # values to carry (a hash aggregation with a map-side combine), and a job
+    # that never reads a metric has it pruned before the shuffle.
+    keys = [c for c in (*FILE_ORDER, *TEXT_COLUMNS) if c in present]
+    carried = [c for c in cleaned.columns if c not in keys]
+    return cleaned.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried]).select(*cleaned.columns)
 
 
 def _rate(num: Column, den: Column, scale: float) -> Column:
@@ -187,8 +190,11 @@ def performance_score(df: DataFrame, weights=SCORE_WEIGHTS) -> DataFrame:
     summed = with_stats.withColumn("_s", total).drop(*[c for c in stats.columns])
     span = summed.agg(F.min("_s").alias("_smin"), F.max("_s").alias("_smax"))
     scored = summed.crossJoin(F.broadcast(span))
+    scaled = F.lit(100.0) * (F.col("_s") - F.col("_smin")) / (F.col("_smax") - F.col("_smin"))
+    # the one-row statistics may be evaluated more than once, and floating sums
+    # can differ in the last bit between evaluations; the score is 0-100 by definition
     score = F.when(F.col("_smax") == F.col("_smin"), F.lit(50.0)).otherwise(
-        F.lit(100.0) * (F.col("_s") - F.col("_smin")) / (F.col("_smax") - F.col("_smin")))
+        F.least(F.greatest(scaled, F.lit(0.0)), F.lit(100.0)))
     return scored.withColumn("score", score).drop("_s", "_smin", "_smax")
 
 
