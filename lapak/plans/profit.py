@@ -38,6 +38,11 @@ def product_profit(spark: SparkSession, tables: str) -> DataFrame:
     return _products(spark, tables)
 
 
+def product_profit_with_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Product profit with the distinct orders per product."""
+    return profit.product_profit(_settled(spark, tables), _costs(spark, tables), with_orders=True)
+
+
 def sku_profit(spark: SparkSession, tables: str) -> DataFrame:
     return profit.sku_profit(_settled(spark, tables), _costs(spark, tables))
 
