@@ -29,32 +29,47 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, 2 * width)
 
 
-def text_order_key(col: Column | str, nbytes: int = 6) -> Column:
+def text_order_key(col: Column | str, nbytes: int = 6, offset: int = 0) -> Column:
     """A double that never decreases along binary (code point) string order.
 
-    It is the first ``nbytes`` bytes of the UTF-8 encoding read as a big-endian
-    number, so it is exact in a double for up to 6 bytes. Strings sharing that
-    prefix get equal keys and land in the same bucket.
+    It is ``nbytes`` bytes of the UTF-8 encoding starting after ``offset``
+    bytes, read as a big-endian number, so it is exact in a double for up to 6
+    bytes. With ``offset=0`` it orders strings by their prefix; among strings
+    that share the first ``offset`` bytes, the next bytes order them further.
     """
     col = F.col(col) if isinstance(col, str) else col
-    prefix = F.substring(F.encode(col, "UTF-8"), 1, nbytes)
-    hexed = F.rpad(F.hex(prefix), 2 * nbytes, "0")
+    part = F.substring(F.encode(col, "UTF-8"), offset + 1, nbytes)
+    hexed = F.rpad(F.coalesce(F.hex(part), F.lit("")), 2 * nbytes, "0")
     return F.conv(hexed, 16, 10).cast("double")
 
 
+def _bucket_of(value: Column, bounds: Column) -> Column:
+    """2 × (bounds below the value) + 1 when the value equals a bound.
+
+    A value that holds many rows shows up among the approximate quantile
+    bounds, so it gets a bucket of its own, holding only that value.
+    """
+    below = F.size(F.filter(bounds, lambda b: b < value))
+    equal = F.exists(bounds, lambda b: b == value)
+    return below * 2 + F.when(equal, 1).otherwise(0)
+
+
 def ranked(df: DataFrame, order: Sequence[Column], coarse: Column, *,
            position: str = "position", running: Mapping[str, Column] | None = None,
-           partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+           partition_by: Sequence[str] = (), buckets: int | None = None,
+           tie_key: Column | None = None) -> DataFrame:
     """Number the rows of ``df`` 1..n along ``order`` and add running sums.
 
     ``order`` must be a total order within each ``partition_by`` group (add
     key columns as tie-breakers). ``coarse`` must be a non-null number that
-    never decreases along ``order``; rows with equal coarse keys share a
-    bucket, so ties of the leading sort key are numbered within one bucket.
-    ``running`` maps output names to numeric expressions summed from the first
-    row of the group up to and including the current one. With
-    ``partition_by``, numbering restarts in each group; the per-group bucket
-    bounds are a table with one row per group.
+    never decreases along ``order``; rows are range-bucketed on it, and a
+    coarse value holding many rows gets a bucket of its own. ``tie_key``, a
+    number that never decreases along ``order`` among rows with equal coarse
+    keys, splits such a bucket further, so even a value shared by a large share
+    of the rows is numbered by many tasks. ``running`` maps output names to
+    numeric expressions summed from the first row of the group up to and
+    including the current one. With ``partition_by``, numbering restarts in
+    each group; the per-group bounds are a table with one row per group.
     """
     running = dict(running or {})
     groups = list(partition_by)
@@ -62,42 +77,57 @@ def ranked(df: DataFrame, order: Sequence[Column], coarse: Column, *,
     probs = [i / nb for i in range(1, nb)]
 
     keyed = df.withColumn("_coarse", coarse.cast("double"))
+    if tie_key is not None:
+        keyed = keyed.withColumn("_tie", tie_key.cast("double"))
     for name, expr in running.items():
         keyed = keyed.withColumn(f"_val_{name}", expr)
     bound = F.percentile_approx("_coarse", probs, _APPROX_ACCURACY).alias("_bounds")
     if groups:
-        bounds = keyed.groupBy(*groups).agg(bound)
-        with_bounds = keyed.join(bounds, groups)
+        with_bounds = keyed.join(keyed.groupBy(*groups).agg(bound), groups)
     else:
         # one row: safe to broadcast
         with_bounds = keyed.crossJoin(F.broadcast(keyed.agg(bound)))
-    bucketed = (with_bounds
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_coarse"))))
-                .drop("_bounds", "_coarse"))
-
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    bucketed = (with_bounds.withColumn("_bucket", _bucket_of(F.col("_coarse"), F.col("_bounds")))
+                .drop("_bounds"))
+    if tie_key is None:
+        bucketed = bucketed.withColumn("_sub", F.lit(0))
+    else:
+        # buckets holding one coarse value (odd ids) are split on the tie key;
+        # the bounds table has at most one row per such bucket
+        pure = (F.col("_bucket") % 2) == 1
+        tie_bounds = (bucketed.where(pure).groupBy(*groups, "_bucket")
+                      .agg(F.percentile_approx("_tie", probs, _APPROX_ACCURACY).alias("_tie_bounds")))
+        bucketed = (bucketed.join(tie_bounds, [*groups, "_bucket"], "left")
+                    .withColumn("_sub", F.when(pure, _bucket_of(F.col("_tie"), F.col("_tie_bounds")))
+                                .otherwise(F.lit(0)))
+                    .drop("_tie_bounds", "_tie"))
+    bucketed = bucketed.drop("_coarse")
+
+    in_bucket = Window.partitionBy(*groups, "_bucket", "_sub").orderBy(*order)
     numbered = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name in running:
         numbered = numbered.withColumn(f"_run_{name}", F.sum(f"_val_{name}").over(upto))
 
-    stats = bucketed.groupBy(*groups, "_bucket").agg(
+    stats = bucketed.groupBy(*groups, "_bucket", "_sub").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_val_{name}").alias(f"_sum_{name}") for name in running])
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*groups).orderBy("_bucket", "_sub")
+              .rowsBetween(Window.unboundedPreceding, -1))
     prefix = stats.select(
-        *groups, "_bucket",
+        *groups, "_bucket", "_sub",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.sum(f"_sum_{name}").over(before).alias(f"_pre_{name}") for name in running])
 
-    # the prefix table has one row per (group, bucket): bounded by groups x buckets
-    out = numbered.join(F.broadcast(prefix) if not groups else prefix, [*groups, "_bucket"])
+    # the prefix table has one row per (group, bucket, split): bounded by groups x buckets²
+    keys = [*groups, "_bucket", "_sub"]
+    out = numbered.join(F.broadcast(prefix) if not groups else prefix, keys)
     out = out.withColumn(position, (F.col("_before") + F.col("_rn")).cast("long"))
     for name in running:
         pre = F.col(f"_pre_{name}")
         run = F.col(f"_run_{name}")
         out = out.withColumn(name, F.when(pre.isNull(), run).otherwise(pre + run))
-    helper = ["_bucket", "_rn", "_before"] + [f"_{p}_{n}" for n in running for p in ("val", "run", "pre")]
+    helper = ["_bucket", "_sub", "_rn", "_before"] + [f"_{p}_{n}" for n in running for p in ("val", "run", "pre")]
     return out.drop(*helper)
 
 

@@ -341,7 +341,8 @@ def creator_product_performance(sessions: DataFrame) -> DataFrame:
     per = sessions.groupBy("creator").agg(
         _sum0("products_added").alias("products_added_sum"), _sum0("products_sold").alias("products_sold_sum"),
         F.avg("product_conversion").alias("product_conversion_mean"))
-    numbered = ranked(per, [F.col("creator").asc()], text_order_key("creator"))
+    numbered = ranked(per, [F.col("creator").asc()], text_order_key("creator"),
+                      tie_key=text_order_key("creator", offset=6))
     return numbered.select("position", "creator", "products_added_sum", "products_sold_sum",
                            "product_conversion_mean")
 
@@ -355,7 +356,7 @@ def creator_leaderboard(sessions: DataFrame) -> DataFrame:
         F.avg("conversion_rate").alias("conversion_mean"), F.avg("score").alias("score_mean"))
     key = F.round(F.col("score_mean"), 9)
     numbered = ranked(per.withColumn("_key", key), [F.col("_key").desc(), F.col("creator").asc()],
-                      -F.col("_key"), position="rank")
+                      -F.col("_key"), position="rank", tie_key=text_order_key("creator"))
     return numbered.select("rank", "creator", "gmv_sum", "viewers_sum", "engagement_mean", "rpv_mean",
                            "conversion_mean", "score_mean", performance_tier(F.col("score_mean")).alias("tier"))
 

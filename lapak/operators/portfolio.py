@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lapak.functions import formatting as fmt
 from lapak.functions.numbers import MONEY, mean_with_infinities, nan_to_null, ratio_or_zero
-from lapak.functions.ordering import ranked, top_k
+from lapak.functions.ordering import ranked, text_order_key, top_k
 from lapak.functions.stats import equal_width_histogram
 from lapak.operators.profit import PRODUCT_KEYS, business_kpis, product_profit
 
@@ -119,7 +119,7 @@ def revenue_pareto(products: DataFrame) -> DataFrame:
     """
     order = [F.col("revenue").desc(), *key_order()]
     numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order,
-                      -F.col("revenue").cast("double"),
+                      -F.col("revenue").cast("double"), tie_key=text_order_key("seller_sku"),
                       running={"cumulative_revenue": F.col("revenue")})
     total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("_total"))
     out = numbered.crossJoin(F.broadcast(total))
@@ -142,7 +142,8 @@ def top_revenue_share(products: DataFrame, fraction: float = 0.2) -> DataFrame:
         "top_count",
         F.when(F.col("product_count") >= 5,
                F.floor(F.col("product_count") * F.lit(float(fraction)))).otherwise(F.lit(0)).cast("long"))
-    numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order, -F.col("revenue").cast("double"))
+    numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order, -F.col("revenue").cast("double"),
+                      tie_key=text_order_key("seller_sku"))
     top = (numbered.crossJoin(F.broadcast(counts.select("top_count")))
            .where(F.col("position") <= F.col("top_count"))
            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("_top")))
@@ -204,7 +205,7 @@ def quadrant_members(products: DataFrame) -> DataFrame:
     sort_value = F.when(by_qty, F.col("total_qty").cast("double")).otherwise(F.col("margin_pct"))
     members = members.withColumn("_sort", sort_value)
     numbered = ranked(members, [F.col("_sort").desc(), *key_order()], -F.col("_sort"),
-                      partition_by=["quadrant"])
+                      partition_by=["quadrant"], tie_key=text_order_key("seller_sku"))
     return numbered.select("quadrant", "position", *PRODUCT_KEYS, "total_qty", "revenue", "profit",
                            "margin_pct")
 

@@ -61,3 +61,26 @@ def test_histogram_counts_add_up(spark):
     assert len(rows) == 20 and sum(r.row_count for r in rows) == 100
     single = equal_width_histogram(spark.createDataFrame([(2.0,), (2.0,)], "x double"), "x").collect()
     assert [(r.bin, r.row_count) for r in single] == [(1, 2)]
+
+
+def test_ranked_splits_a_hot_value_on_the_tie_key(spark):
+    rnd = random.Random(7)
+    # a third of the rows share the leading value 0.0
+    rows = [(0.0 if i % 3 == 0 else float(rnd.randint(-40, 40)), f"s{rnd.randint(0, 99):02d}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "v double, k string, id int").repartition(6)
+    order = [F.col("v").desc(), F.col("k").asc(), F.col("id").asc()]
+    got = ranked(df, order, -F.col("v"), tie_key=text_order_key("k"), running={"run": F.col("v")}, buckets=9)
+    w = Window.orderBy(*order)
+    want = df.select("id", F.row_number().over(w).alias("position"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+    assert sorted(got.select("id", "position", "run").collect()) == sorted(want.collect())
+    hot = got.where(F.col("v") == 0.0)
+    assert hot.count() >= 200
+
+
+def test_text_keys_with_shared_prefixes(spark):
+    names = [f"MERAKI LANE - item {i:03d}" for i in range(50)] + ["MERAKI", "MERAKJ", "A", "MERAKI LANE"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = ranked(df, [F.col("name").asc()], text_order_key("name"),
+                 tie_key=text_order_key("name", offset=6), buckets=5)
+    assert [r.name for r in got.orderBy("position").collect()] == sorted(names)
