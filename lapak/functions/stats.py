@@ -25,8 +25,9 @@ def equal_width_histogram(values: DataFrame, value: str = "value", bins: int = 2
     v = values.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     bounds = v.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    # the bounds table has one row per group, so it is safe to broadcast
-    binned = (v.join(F.broadcast(bounds), keys) if keys else v.crossJoin(F.broadcast(bounds)))
+    # without groups the bounds are one row and safe to broadcast; with groups
+    # the planner decides from the size of the per-group table
+    binned = v.join(bounds, keys) if keys else v.crossJoin(F.broadcast(bounds))
     bin_of = (F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
               .otherwise(F.least(F.floor((F.col("_x") - F.col("_lo")) / width) + 1, F.lit(bins))))
     counts = binned.groupBy(*keys, bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
