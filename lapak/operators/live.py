@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions import formatting as fmt
+from lapak.functions.observe import warn_on
 from lapak.functions.cleaning import (DEFAULT_TIME_FORMATS, clean_number, clean_percentage,
                                       duration_minutes, is_numeric_type, parse_timestamp)
 from lapak.functions.ordering import FILE_ORDER, ranked, text_order_key, top_k
@@ -230,6 +231,22 @@ def live_quality_checks(sessions: DataFrame) -> DataFrame:
         (F.count_distinct("creator") == 1).alias("single_creator"))
 
 
+def with_quality_warnings(checks: DataFrame) -> DataFrame:
+    """The quality flags, observed so that each true flag is logged as a
+    warning when the caller's action runs (no extra job)."""
+    return warn_on(checks, {
+        "warn_gmv": (F.max(F.col("gmv_all_zero").cast("int")) == 1, "live export has no GMV"),
+        "warn_viewers": (F.max(F.col("viewers_all_zero").cast("int")) == 1, "live export has no viewers"),
+        "warn_single": (F.max(F.col("single_creator").cast("int")) == 1, "live export has a single creator"),
+    })
+
+
+def with_low_performer_warning(low: DataFrame) -> DataFrame:
+    """Low performers, observed so that a warning is logged when any is returned."""
+    return warn_on(low, {"low": (F.count(F.lit(1)) > 0,
+                                 "some live sessions score below the low-performance threshold")})
+
+
 def warn_quality(checks: DataFrame) -> list[str]:
     """Log a warning for each true quality flag and return their names."""
     row = checks.first()

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.cleaning import DEFAULT_TIME_FORMATS, parse_timestamp
+from lapak.functions.observe import warn_on
 from lapak.functions.ordering import FILE_ORDER
 
 log = logging.getLogger(__name__)
@@ -118,6 +119,13 @@ def resolve_order_date(lines: DataFrame, formats: Sequence[str] = DEFAULT_TIME_F
     return lines.withColumns({"order_ts": ts, "order_date": F.to_date(ts)})
 
 
+def warn_if_unmatched(settled: DataFrame) -> DataFrame:
+    """``settled`` observed so that a warning is logged, when the caller's
+    action runs, if no completed order line matched a settlement."""
+    return warn_on(settled, {"unmatched": (F.count(F.lit(1)) == 0,
+                                           "no completed order line matched a settlement")})
+
+
 def report_if_unmatched(settled: DataFrame) -> bool:
     """Log a warning and return True when no order line matched a settlement."""
     empty = settled.isEmpty()

@@ -46,9 +46,7 @@ def live_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
-    checks = live.live_quality_checks(_sessions(spark, tables))
-    live.warn_quality(checks)
-    return checks
+    return live.with_quality_warnings(live.live_quality_checks(_sessions(spark, tables)))
 
 
 def filter_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,9 +54,7 @@ def filter_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def low_performers(spark: SparkSession, tables: str) -> DataFrame:
-    low = live.low_performers(_sessions(spark, tables))
-    live.warn_low_performers(low)
-    return low
+    return live.with_low_performer_warning(live.low_performers(_sessions(spark, tables)))
 
 
 def live_kpis(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,7 +22,8 @@ def _products(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def settled_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return _settled(spark, tables)
+    """Settled lines; warns when no completed line matched a settlement."""
+    return settlement.warn_if_unmatched(_settled(spark, tables))
 
 
 def first_settlement(spark: SparkSession, tables: str) -> DataFrame:

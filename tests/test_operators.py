@@ -78,3 +78,19 @@ def test_apply_cost_edits_is_idempotent(spark, small_tables):
     twice = costs.apply_cost_edits(once, edits)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.where(F.col("unit_cost") < 0).count() == 0
+
+
+def test_warnings_come_from_the_query_itself(spark, caplog):
+    import time
+    import logging
+    from lapak.functions.observe import warn_on
+    df = spark.range(5).where("id > 10")
+    with caplog.at_level(logging.WARNING, logger="lapak"):
+        observed = warn_on(df, {"empty": (F.count(F.lit(1)) == 0, "nothing matched (made-up check)"),
+                                "never": (F.count(F.lit(1)) < 0, "never logged")})
+        assert observed.collect() == []
+        for _ in range(50):
+            if "nothing matched" in caplog.text:
+                break
+            time.sleep(0.1)
+    assert "nothing matched (made-up check)" in caplog.text and "never logged" not in caplog.text
