@@ -158,16 +158,28 @@ def session_rates(clean: DataFrame) -> DataFrame:
         engagement = _rate(F.col("likes") + F.col("comments") + F.col("shares"), v, 100.0)
     else:
         engagement = F.lit(0.0)
-    rates = {
+    out = clean.withColumns({
         "engagement_rate": engagement,
         "revenue_per_viewer": _rate(F.col("gmv"), v, 1.0),
         "conversion_rate": _rate(F.col("live_orders"), v, 100.0),
-    }
+    })
     if {"avg_watch_time", "duration_minutes"} <= cols:
-        rates["retention_rate"] = _rate(F.col("avg_watch_time"), F.col("duration_minutes"), 100.0)
+        out = retention_rate(out)
     if {"products_sold", "products_added"} <= cols:
-        rates["product_conversion"] = _rate(F.col("products_sold"), F.col("products_added"), 100.0)
-    return clean.withColumns(rates)
+        out = product_conversion(out)
+    return out
+
+
+def retention_rate(sessions: DataFrame) -> DataFrame:
+    """Mean watch time / duration minutes × 100; 0 unless the duration is positive; not capped."""
+    return sessions.withColumn("retention_rate",
+                               _rate(F.col("avg_watch_time"), F.col("duration_minutes"), 100.0))
+
+
+def product_conversion(sessions: DataFrame) -> DataFrame:
+    """Products sold / products added × 100; 0 unless products were added."""
+    return sessions.withColumn("product_conversion",
+                               _rate(F.col("products_sold"), F.col("products_added"), 100.0))
 
 
 def performance_score(df: DataFrame, weights=SCORE_WEIGHTS) -> DataFrame:
@@ -423,6 +435,11 @@ def format_creator_table(leaderboard: DataFrame) -> DataFrame:
         fmt.percent_text(F.col("conversion_mean"), 2).alias("conversion_text"))
 
 
+def metric_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of one metric column (bin, bin_low, bin_high, row_count)."""
+    return equal_width_histogram(df, column, bins)
+
+
 def live_metric_histogram(sessions: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histograms of score, GMV, engagement and product conversion."""
     long = sessions.select(F.expr(

@@ -61,6 +61,23 @@ def with_profit_columns(df: DataFrame, shares: tuple[float, float] = PROFIT_SHAR
     })
 
 
+def profit_split(df: DataFrame, shares: tuple[float, float] = PROFIT_SHARES) -> DataFrame:
+    """Split ``profit`` (or a loss) into ``share_60`` and ``share_40``, unrounded."""
+    return df.withColumns({"share_60": share(F.col("profit"), shares[0]),
+                           "share_40": share(F.col("profit"), shares[1])})
+
+
+def sku_unit_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each SKU's unit cost: the catalog cost of its first non-null product name
+    in file order (0 when that name has no entry or there is none)."""
+    first = (lines.where(F.col("seller_sku").isNotNull())
+             .groupBy("seller_sku")
+             .agg(F.min(F.when(F.col("product_name").isNotNull(), F.struct(*FILE_ORDER, "product_name")))
+                  .alias("_first")))
+    named = first.select("seller_sku", F.col("_first.product_name").alias("first_product_name"))
+    return attach_unit_cost(named, costs, "first_product_name")
+
+
 def product_profit(lines: DataFrame, costs: DataFrame,
                    shares: tuple[float, float] = PROFIT_SHARES, with_orders: bool = False) -> DataFrame:
     """Quantity, revenue, cost, profit, margin and profit shares per product.

@@ -59,3 +59,14 @@ def test_segments_are_a_good_kmeans_fixed_point(sessions):
     assert sse <= best * 1.01 + 1e-9
     gmv = [np.mean(x[labels == j, 0]) for j in range(k)]
     assert gmv == sorted(gmv, reverse=True)
+
+
+def test_regression_agrees_with_mllib(sessions):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    ours = models.revenue_regression(sessions).first()
+    data = VectorAssembler(inputCols=["viewers", "engagement_rate"], outputCol="x").transform(sessions)
+    fit = LinearRegression(featuresCol="x", labelCol="gmv", regParam=0.0, solver="normal").fit(data)
+    assert ours.intercept == pytest.approx(fit.intercept, rel=1e-6, abs=1e-6)
+    assert [ours.coef_viewers, ours.coef_engagement] == pytest.approx(list(fit.coefficients), rel=1e-6, abs=1e-9)
+    assert ours.r_squared == pytest.approx(fit.summary.r2, rel=1e-6)

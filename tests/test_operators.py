@@ -94,3 +94,20 @@ def test_warnings_come_from_the_query_itself(spark, caplog):
                 break
             time.sleep(0.1)
     assert "nothing matched (made-up check)" in caplog.text and "never logged" not in caplog.text
+
+
+def test_split_sku_cost_and_session_rates(spark):
+    lines, pays, catalog = golden_profit_tables(spark)
+    settled = settlement.settled_lines(lines, pays)
+    unit = {r.seller_sku: r.unit_cost for r in profit.sku_unit_cost(settled, catalog).collect()}
+    assert unit == {"A": Decimal(16000), "B": Decimal(35000), "C": Decimal(4000), "D": Decimal(0)}
+    split = profit.profit_split(spark.createDataFrame([(Decimal(-1000),)], "profit decimal(38,2)")).first()
+    assert (split.share_60, split.share_40) == (-600.0, -400.0)
+    rows = spark.createDataFrame([(30.0, 0, 4.0, 0.0), (45.0, 90, 2.0, 8.0)],
+                                 "avg_watch_time double, duration_minutes long, products_sold double, "
+                                 "products_added double")
+    got = [(r.retention_rate, r.product_conversion)
+           for r in live.product_conversion(live.retention_rate(rows)).collect()]
+    assert got == [(0.0, 0.0), (50.0, 25.0)]
+    hist = live.metric_histogram(spark.createDataFrame([(float(i),) for i in range(40)], "x double"), "x").collect()
+    assert len(hist) == 20 and all(r.row_count == 2 for r in hist)
