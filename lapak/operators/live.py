@@ -13,7 +13,6 @@ rankings use ``lapak.functions.ordering.ranked`` rather than a single-task windo
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +25,6 @@ from lapak.functions.cleaning import (DEFAULT_TIME_FORMATS, clean_number, clean_
 from lapak.functions.ordering import FILE_ORDER, ranked, text_order_key, top_k
 from lapak.functions.stats import equal_width_histogram
 
-log = logging.getLogger(__name__)
-
 REQUIRED_COLUMNS = ("creator", "gmv", "viewers", "live_orders")
 
 # Metric columns read with the number cleaner, in export order.
@@ -259,17 +256,6 @@ def with_low_performer_warning(low: DataFrame) -> DataFrame:
                                  "some live sessions score below the low-performance threshold")})
 
 
-def warn_quality(checks: DataFrame) -> list[str]:
-    """Log a warning for each true quality flag and return their names."""
-    row = checks.first()
-    raised = [name for name in ("gmv_all_zero", "viewers_all_zero", "single_creator") if row and row[name]]
-    messages = {"gmv_all_zero": "live export has no GMV", "viewers_all_zero": "live export has no viewers",
-                "single_creator": "live export has a single creator"}
-    for name in raised:
-        log.warning(messages[name])
-    return raised
-
-
 def filter_sessions(sessions: DataFrame, score_range: tuple[float, float] = (0.0, 100.0),
                     creators: Sequence[str] = (), dates=None, segments: Sequence[str] | None = None,
                     segment_table: DataFrame | None = None) -> DataFrame:
@@ -298,14 +284,6 @@ def low_performers(sessions: DataFrame, below: float = 40.0) -> DataFrame:
         *FILE_ORDER, "creator", "started_at_ts", "score")
 
 
-def warn_low_performers(low: DataFrame) -> bool:
-    """Log a warning when any low-performing session exists."""
-    found = not low.isEmpty()
-    if found:
-        log.warning("some live sessions score below the low-performance threshold")
-    return found
-
-
 def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0)).cast("double")
 

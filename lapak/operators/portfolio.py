@@ -16,7 +16,6 @@ product table; session-level quantiles use the ranking-based
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +26,6 @@ from lapak.functions.ordering import ranked, text_order_key, top_k
 from lapak.functions.stats import equal_width_histogram
 from lapak.operators.profit import PRODUCT_KEYS, business_kpis, product_profit
 
-log = logging.getLogger(__name__)
-
 PRODUCT_VIEW = PRODUCT_KEYS + ("total_qty", "revenue", "total_cost", "profit", "margin_pct")
 
 # Volume-versus-margin quadrants, in display order.
