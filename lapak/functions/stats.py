@@ -46,13 +46,21 @@ def equal_width_histogram(values: DataFrame, value: str = "value", bins: int = 2
 
 
 def interpolate(lo_value: Column, hi_value: Column, h: Column) -> Column:
-    """Linear interpolation between the values at positions floor(h) and ceil(h)."""
+    """Linear interpolation between the values at positions floor(h) and ceil(h).
+
+    lo + (hi - lo) × f is exactly lo when both ends are equal, so a quantile
+    falling inside a run of equal values equals them; the weighted form is
+    used only for infinite ends, where the difference is undefined.
+    """
     frac = h - F.floor(h)
-    return nan_to_null(F.when(frac == 0, lo_value)
-                       .otherwise((F.lit(1.0) - frac) * lo_value + frac * hi_value))
+    infinite = (F.abs(lo_value) == float("inf")) | (F.abs(hi_value) == float("inf"))
+    return nan_to_null(F.when((frac == 0) | (lo_value == hi_value), lo_value)
+                       .when(infinite, (F.lit(1.0) - frac) * lo_value + frac * hi_value)
+                       .otherwise(lo_value + (hi_value - lo_value) * frac))
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float],
+                    count_above: str | None = None) -> DataFrame:
     """Exact quantiles of one numeric column without collecting it anywhere.
 
     The p-quantile of n sorted values v1..vn sits at position 1 + (n - 1) × p,
@@ -61,7 +69,9 @@ def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float]) -
     distinct values are ranked with running counts by a distributed global
     ranking, and each wanted position is the least value whose running count
     reaches it. Returns one row with ``n`` and one column per entry of
-    ``probs`` (null when there are no values).
+    ``probs`` (null when there are no values). With ``count_above`` naming one
+    of them, ``above_<name>`` counts the values strictly greater than that
+    quantile, from the same running counts (no second pass over the values).
     """
     v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -77,6 +87,13 @@ def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float]) -
         aggs += [F.min(F.when(F.col("_cum") >= F.floor(h), F.col("_v"))).alias(f"_lo_{name}"),
                  F.min(F.when(F.col("_cum") >= F.ceil(h), F.col("_v"))).alias(f"_hi_{name}")]
     got = picked.agg(*aggs)
-    out = marks.crossJoin(got)
-    return out.select("n", *[interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"),
-                                         F.col(f"_h_{name}")).alias(name) for name in probs])
+    out = marks.crossJoin(got).select("n", *[interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"),
+                                                         F.col(f"_h_{name}")).alias(name) for name in probs])
+    if count_above is None:
+        return out
+    # values above q = n - (values up to q); the running-count table has one row per distinct value
+    upto = cum.crossJoin(F.broadcast(out.select(F.col(count_above).alias("_q")))).agg(
+        F.max(F.when(F.col("_v") <= F.col("_q"), F.col("_cum"))).alias("_upto"))
+    return out.crossJoin(upto).select(
+        "*", (F.col("n") - F.coalesce(F.col("_upto"), F.lit(0))).cast("long").alias(f"above_{count_above}")
+    ).drop("_upto")

@@ -203,9 +203,8 @@ def live_insights(sessions: DataFrame) -> DataFrame:
         F.max("conversion_rate").alias("_conv_max"), F.avg("conversion_rate").alias("_conv_mean"),
         _top_session("revenue_per_viewer", "duration_minutes").alias("_best_duration"),
         _pearson("viewers", "gmv").alias("_r"))
-    p75 = exact_quantiles(sessions, "engagement_rate", {"_p75": 0.75}).select("_p75")
-    above = (sessions.select("engagement_rate").crossJoin(F.broadcast(p75))
-             .agg(F.count_if(F.col("engagement_rate") > F.col("_p75")).alias("_above")))
+    above = exact_quantiles(sessions, "engagement_rate", {"_p75": 0.75}, count_above="_p75").select(
+        F.col("above__p75").alias("_above"))
     row = base.crossJoin(above).where(F.col("_n") > 0)
     null_s, null_d, null_l = (F.lit(None).cast(t) for t in ("string", "double", "long"))
 

@@ -84,3 +84,11 @@ def test_text_keys_with_shared_prefixes(spark):
     got = ranked(df, [F.col("name").asc()], text_order_key("name"),
                  tie_key=text_order_key("name", offset=6), buckets=5)
     assert [r.name for r in got.orderBy("position").collect()] == sorted(names)
+
+
+def test_count_above_quantile(spark):
+    values = [0.0] * 30 + [1.0, 2.0, 2.0, 5.0, 9.0] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = exact_quantiles(df, "x", {"p": 0.75, "q": 0.9}, count_above="q").first()
+    assert row.n == 35 and row.p == 0.0
+    assert row.above_q == sum(1 for v in values if v is not None and v > row.q)

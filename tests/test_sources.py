@@ -83,6 +83,7 @@ def test_catalog_json_round_trip(spark, tmp_path):
 def test_catalog_missing_and_corrupt(spark, tmp_path):
     assert cost_catalog.load_cost_catalog(spark, str(tmp_path / "absent")).count() == 0
     (tmp_path / "bad").mkdir()
+    # deliberately corrupted catalog text, made up for the test
     (tmp_path / "bad" / "c.json").write_text('{"a": "not a number"', encoding="utf-8")
     with pytest.raises(Exception, match="not a JSON object"):
         cost_catalog.load_cost_catalog(spark, str(tmp_path / "bad")).collect()
