@@ -92,3 +92,22 @@ def test_no_match_is_reported_and_empty(spark, golden):
     assert (kpi.total_orders, float(kpi.total_revenue), kpi.avg_order_value, kpi.margin_pct) == (0, 0.0, 0.0, 0.0)
     period = profit.report_overview(none, costs).first()
     assert period.period_start is None and period.period_label is None
+
+
+def test_dotted_display_style(spark, golden):
+    settled, costs = golden
+    from pyspark.sql import functions as F
+    long_name = settled.withColumn("product_name", F.when(F.col("product_name") == "Wallet",
+                                                          F.lit("Wallet Kulit Asli Premium Edisi Terbatas"))
+                                   .otherwise(F.col("product_name")))
+    rows = {r.seller_sku + "/" + r.variation: r for r in
+            portfolio.format_profit_table(profit.product_profit(long_name, costs), style="dotted").collect()}
+    wallet = rows["A/Black"]
+    assert wallet.name_text == "Wallet Kulit Asli Pr..." and wallet.revenue_text == "130.000"
+    assert wallet.qty_text == "3" and wallet.margin_text == "100.0%"
+    assert rows["B/Green"].margin_text == "-inf%" and rows["B/Green"].profit_text == "-35.000"
+    rupiah = {r.seller_sku + "/" + r.variation: r for r in
+              portfolio.format_profit_table(profit.product_profit(settled, costs)).collect()}
+    assert rupiah["A/Black"].profit_text == "Rp 82,000" and rupiah["A/Black"].margin_text == "63.1%"
+    with pytest.raises(ValueError):
+        portfolio.format_profit_table(profit.product_profit(settled, costs), style="plain")
