@@ -159,12 +159,14 @@ def portfolio_medians(products: DataFrame) -> DataFrame:
         nan_to_null(F.median(F.col("margin_pct"))).alias("median_margin"))
 
 
-def product_quadrants(products: DataFrame) -> DataFrame:
-    """Star (high volume and margin), Workhorse (high volume), Niche (high
-    margin) or Problem, where high means at least the portfolio median.
-    A null margin has no quadrant."""
-    medians = portfolio_medians(products)
-    both = products.crossJoin(F.broadcast(medians))
+def with_quadrants(products: DataFrame) -> DataFrame:
+    """Every product column plus median_qty, median_margin and quadrant.
+
+    Star (high volume and margin), Workhorse (high volume), Niche (high
+    margin) or Problem, where high means at least the portfolio median. A null
+    margin has no quadrant. The medians travel as one broadcast row.
+    """
+    both = products.crossJoin(F.broadcast(portfolio_medians(products)))
     high_qty = F.col("total_qty") >= F.col("median_qty")
     high_margin = F.col("margin_pct") >= F.col("median_margin")
     quadrant = (F.when(F.col("margin_pct").isNull(), F.lit(None).cast("string"))
@@ -172,20 +174,20 @@ def product_quadrants(products: DataFrame) -> DataFrame:
                 .when(high_qty, F.lit("Workhorse"))
                 .when(high_margin, F.lit("Niche"))
                 .otherwise(F.lit("Problem")))
-    return both.select(*PRODUCT_KEYS, "total_qty", "margin_pct", "median_qty", "median_margin",
-                       quadrant.alias("quadrant"))
+    return both.withColumn("quadrant", quadrant)
 
 
-def _with_quadrant(products: DataFrame) -> DataFrame:
-    quads = product_quadrants(products).select(*PRODUCT_KEYS, "quadrant")
-    return products.join(quads, list(PRODUCT_KEYS))
+def product_quadrants(products: DataFrame) -> DataFrame:
+    """Each product's volume-versus-margin quadrant with the portfolio medians."""
+    return with_quadrants(products).select(*PRODUCT_KEYS, "total_qty", "margin_pct", "median_qty",
+                                           "median_margin", "quadrant")
 
 
 def quadrant_summary(products: DataFrame) -> DataFrame:
     """Exactly four rows: product count (0 if none) and mean revenue per quadrant."""
     spark = products.sparkSession
     labels = spark.createDataFrame([(q,) for q in QUADRANTS], "quadrant string")
-    stats = (_with_quadrant(products).where(F.col("quadrant").isNotNull())
+    stats = (with_quadrants(products).where(F.col("quadrant").isNotNull())
              .groupBy("quadrant")
              .agg(F.count(F.lit(1)).alias("product_count"),
                   F.avg(F.col("revenue").cast("double")).alias("mean_revenue")))
@@ -197,7 +199,7 @@ def quadrant_summary(products: DataFrame) -> DataFrame:
 def quadrant_members(products: DataFrame) -> DataFrame:
     """Quadrant members in display order: stars and workhorses by descending
     quantity, niche and problem products by descending margin."""
-    members = _with_quadrant(products).where(F.col("quadrant").isNotNull())
+    members = with_quadrants(products).where(F.col("quadrant").isNotNull())
     by_qty = F.col("quadrant").isin("Star", "Workhorse")
     sort_value = F.when(by_qty, F.col("total_qty").cast("double")).otherwise(F.col("margin_pct"))
     members = members.withColumn("_sort", sort_value)
@@ -207,31 +209,34 @@ def quadrant_members(products: DataFrame) -> DataFrame:
                            "margin_pct")
 
 
-def product_review_flags(products: DataFrame) -> DataFrame:
-    """review_price: margin below 10. optimise_cost: quantity at least the
-    median and margin below 15. A null margin raises neither flag."""
+def with_review_flags(products: DataFrame) -> DataFrame:
+    """Every product column plus review_price (margin below 10) and
+    optimise_cost (quantity at least the median and margin below 15). A null
+    margin raises neither flag."""
     medians = products.agg(F.median(F.col("total_qty").cast("double")).alias("_median_qty"))
     both = products.crossJoin(F.broadcast(medians))
     review = F.coalesce(F.col("margin_pct") < 10, F.lit(False))
     optimise = F.coalesce((F.col("total_qty") >= F.col("_median_qty")) & (F.col("margin_pct") < 15),
                           F.lit(False))
-    return both.select(*PRODUCT_KEYS, "total_qty", "margin_pct", review.alias("review_price"),
-                       optimise.alias("optimise_cost"))
+    return both.withColumns({"review_price": review, "optimise_cost": optimise}).drop("_median_qty")
+
+
+def product_review_flags(products: DataFrame) -> DataFrame:
+    """Products whose price needs review or whose cost needs optimising."""
+    return with_review_flags(products).select(*PRODUCT_KEYS, "total_qty", "margin_pct", "review_price",
+                                              "optimise_cost")
 
 
 def portfolio_health(products: DataFrame) -> DataFrame:
     """Counts of products, profitable ones, margins above 20, both review flags,
     and the top-fifth revenue share."""
-    flags = product_review_flags(products).join(
-        products.select(*PRODUCT_KEYS, "profit"), list(PRODUCT_KEYS))
-    counts = flags.agg(
+    counts = with_review_flags(products).agg(
         F.count(F.lit(1)).cast("long").alias("product_count"),
         F.count_if(F.col("profit") > 0).cast("long").alias("profitable_count"),
         F.count_if(F.col("margin_pct") > 20).cast("long").alias("high_margin_count"),
         F.count_if(F.col("review_price")).cast("long").alias("review_price_count"),
         F.count_if(F.col("optimise_cost")).cast("long").alias("optimise_cost_count"))
-    share_row = top_revenue_share(products, 0.2).select(
-        F.coalesce(F.col("top_share_pct"), F.lit(None)).alias("top20_share_pct"))
+    share_row = top_revenue_share(products, 0.2).select(F.col("top_share_pct").alias("top20_share_pct"))
     return counts.crossJoin(share_row)
 
 
