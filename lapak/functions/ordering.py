@@ -2,9 +2,11 @@
 
 A window with no ``partitionBy`` runs in one task, which does not scale. The
 helpers here give exact positions (and running sums) over a total order by
-range-bucketing rows on a coarse numeric key, numbering rows inside each bucket
-with a partitioned window, and adding each bucket's prefix count and sum from a
-small per-bucket table whose size is bounded by the number of buckets.
+range-bucketing rows on a coarse numeric key (bounds from approximate
+quantiles), numbering rows inside each bucket with a partitioned window, and
+adding each bucket's prefix count and sum from a small per-bucket table whose
+size is bounded by the number of buckets. A coarse value shared by many rows
+gets a bucket of its own, which an optional tie key splits further.
 """
 
 from __future__ import annotations
