@@ -152,3 +152,23 @@ def test_correlations_symmetric_and_constant_null(spark):
     assert rows[("gmv", "gmv")] == 1.0
     for (x, y), r in rows.items():
         assert r == rows[(y, x)]
+
+
+def test_filter_sessions_parameters(spark):
+    recs = [_session("a", "10", "5", "1", started_at="2024-07-01 10:00:00"),
+            _session("b", "20", "5", "1", started_at="2024-07-03 10:00:00"),
+            _session("c", "30", "5", "1")]
+    sessions = sessions_of(live_rows(spark, recs))
+    scores = {r.creator: r.score for r in sessions.collect()}
+    assert live.filter_sessions(sessions, creators=[]).count() == 3
+    picked = live.filter_sessions(sessions, creators=["a", "c"])
+    assert {r.creator: r.score for r in picked.collect()} == {"a": scores["a"], "c": scores["c"]}
+    dated = live.filter_sessions(sessions, dates=("2024-07-01", "2024-07-02"))
+    assert [r.creator for r in dated.collect()] == ["a"]
+    segments = spark.createDataFrame([("a", "Power Players"), ("b", "Rising Stars")],
+                                     "creator string, segment_name string")
+    assert live.filter_sessions(sessions, segments=[], segment_table=segments).count() == 0
+    kept = live.filter_sessions(sessions, segments=["Rising Stars"], segment_table=segments)
+    assert [r.creator for r in kept.collect()] == ["b"]
+    assert live.filter_sessions(sessions, score_range=(scores["b"], 100.0)).count() == \
+        sum(1 for s in scores.values() if s >= scores["b"])
