@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapak.functions.cleaning import clean_number
+from lapak.functions.cleaning import clean_number, clean_percentage
 from lapak.operators import portfolio, profit, settlement
 from lapak.plans.live import sessions_of
 from lapak.sources.tables import read_table
@@ -36,6 +36,26 @@ def test_clean_number_reads_like_python(spark, texts):
     assert got == [_python_reading(t) for t in texts]
 
 
+RATE_TEXT = st.text(alphabet="0123456789.,-% ", max_size=10)
+
+
+def _python_rate(text):
+    if text is None:
+        return 0.0
+    try:
+        return float(text.strip().replace("%", "").replace(",", "."))
+    except ValueError:
+        return 0.0
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), RATE_TEXT), min_size=1, max_size=40))
+def test_clean_percentage_reads_like_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(clean_percentage(F.col("v"))).collect()]
+    assert got == [_python_rate(t) for t in texts]
+
+
 def test_product_profit_ignores_partitioning(spark, odd_tables):
     lines = read_table(spark, odd_tables, "order_lines")
     pays = read_table(spark, odd_tables, "settlements")
