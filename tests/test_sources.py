@@ -106,3 +106,15 @@ def test_live_bundle_writes_both_outputs(spark, small_tables, tmp_path):
     scored = live_jobs.scored_sessions(spark, small_tables)
     assert sessions.count() == first["sessions"] == scored.count()
     assert sessions.drop("segment_name").exceptAll(scored).count() == 0
+
+
+def test_catalog_export_in_several_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cost_catalog, "ENTRIES_PER_FILE", 3)
+    names = [(f"Produk {i:02d} É ", Decimal(1000 + i)) for i in range(10)]
+    costs = spark.createDataFrame(names, cost_catalog.CATALOG_SCHEMA)
+    out = str(tmp_path / "sharded")
+    assert cost_catalog.export_cost_catalog(costs, out) == 4
+    files = [f for d, _, fs in os.walk(out) for f in fs if f.endswith(".txt")]
+    assert len(files) >= 2
+    back = sorted(tuple(r) for r in cost_catalog.load_cost_catalog(spark, out).collect())
+    assert back == sorted(names)
