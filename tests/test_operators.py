@@ -111,3 +111,11 @@ def test_split_sku_cost_and_session_rates(spark):
     assert got == [(0.0, 0.0), (50.0, 25.0)]
     hist = live.metric_histogram(spark.createDataFrame([(float(i),) for i in range(40)], "x double"), "x").collect()
     assert len(hist) == 20 and all(r.row_count == 2 for r in hist)
+
+
+def test_order_date_from_a_timestamp_column(spark):
+    df = spark.createDataFrame([("1", datetime(2024, 7, 1, 23, 30)), ("2", None)],
+                               "order_id string, `Order created time(UTC)` timestamp_ntz")
+    rows = settlement.resolve_order_date(df).orderBy("order_id").collect()
+    assert rows[0].order_ts == datetime(2024, 7, 1, 23, 30) and str(rows[0].order_date) == "2024-07-01"
+    assert rows[1].order_ts is None and rows[1].order_date is None
