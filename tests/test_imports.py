@@ -26,3 +26,13 @@ def test_library_does_not_load_check_code():
             "print(','.join(bad))\n")
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
     assert out.stdout.strip() == ""
+
+
+def test_command_line_runs_and_writes(spark, small_tables, tmp_path, capsys):
+    from lapak.__main__ import jobs, main
+    assert {"product_profit", "creator_leaderboard", "cost_list", "profit_report_bundle"} <= set(jobs())
+    assert main(["--list"], spark=spark) == 0
+    assert "product_profit" in capsys.readouterr().out
+    out = str(tmp_path / "products")
+    assert main(["product_profit", small_tables, "--out", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == jobs()["product_profit"](spark, small_tables).count()
