@@ -172,3 +172,10 @@ def test_filter_sessions_parameters(spark):
     assert [r.creator for r in kept.collect()] == ["b"]
     assert live.filter_sessions(sessions, score_range=(scores["b"], 100.0)).count() == \
         sum(1 for s in scores.values() if s >= scores["b"])
+
+
+def test_attach_segments_keeps_unsegmented_sessions(spark):
+    sessions = sessions_of(live_rows(spark, [_session("a", "10", "5", "1"), _session("z", "20", "5", "1")]))
+    segments = spark.createDataFrame([("a", 0, "Power Players")], "creator string, segment_id int, segment_name string")
+    rows = {r.creator: (r.segment_id, r.segment_name) for r in models.attach_segments(sessions, segments).collect()}
+    assert rows == {"a": (0, "Power Players"), "z": (None, None)}
