@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapak.session import written
+
 # "File order" of landed rows: the export workbook's name, then its sheet row.
 FILE_ORDER = ("export_file", "sheet_row")
 
@@ -133,6 +135,26 @@ def ranked(df: DataFrame, order: Sequence[Column], coarse: Column, *,
     return out.drop(*helper)
 
 
+def in_order(df: DataFrame, order: Sequence[Column], *, position: str = "position") -> DataFrame:
+    """Number the rows of ``df`` 1..n along ``order``, a total order.
+
+    Rows are dealt to ranges of the whole sort order and sorted there, so even
+    equal leading values are spread over many tasks. The numbered rows are
+    written once to the session's shared folder; one count for each range,
+    added up before it, turns places within a range into positions.
+    """
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("_at", F.monotonically_increasing_id()), "in-order")
+    part = F.shiftright("_at", 33)
+    placed = placed.withColumn("_range", part).withColumn("_place", F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+    # one row for each range that was written
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (placed.join(F.broadcast(counts), "_range")
+            .withColumn(position, F.col("_before") + F.col("_place") + 1).drop("_at", "_range", "_place", "_before"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, *, position: str = "position",
           position_type: str = "int") -> DataFrame:
     """The first ``k`` rows along ``order``, numbered 1..k.

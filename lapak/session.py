@@ -4,10 +4,11 @@ the shared working folder that jobs write intermediate and output tables to."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,8 +42,9 @@ def build_session(master: str | None = None, app_name: str = "lapak",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local test run) is a fresh temporary folder set.
+    The folder comes from ``spark.checkpoint.dir``. A session on a ``local``
+    master may go without: it gets a fresh temporary folder. On a cluster that
+    would be a folder which only the driver sees, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="lapak-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -61,6 +65,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/lapak-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder inside the shared one and read it back.
+
+    Later reads neither compute it again nor depend on files that a lost
+    executor held, and they read only the columns that they need.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used with local file APIs in tests."""
     if path.startswith("file://"):
