@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     weighted = totals.withColumn("mix_weight", F.coalesce(power / z, F.lit(0.0)))
     if budget is None:
         budget = weighted.agg(F.max(F.when(F.col("mix_weight") > 0, F.col("_total") / F.col("mix_weight")))).first()[0] or 0
-    passes = F.when(F.col("_total") > 0, F.round(F.col("mix_weight") * F.lit(float(budget)) / F.col("_total"), 9))
+    passes = F.when(F.col("_total") > 0, F.round(F.col("mix_weight") * F.lit(float(budget)) / F.col("_total"), 6))
     planned = weighted.withColumn("_passes", F.coalesce(passes, F.lit(1.0))).withColumn("_whole", F.floor("_passes"))
 
     # the last, partial pass takes blocks in its own order up to the source's share
