@@ -23,7 +23,7 @@ from pyspark.sql.types import NumericType
 
 # A number as Python's float() reads the cleaned text: optional minus, digits
 # with at most one decimal point, at least one digit.
-NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Order and session start times, tried in this order. Month-first, never day-first.
 DEFAULT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm", "MM/dd/yyyy HH:mm:ss")
@@ -47,10 +47,10 @@ def clean_number(c: Column, source_is_numeric: bool = False) -> Column:
 
 def clean_percentage(c: Column, source_is_numeric: bool = False) -> Column:
     """Rate text to a double: drop '%', turn ',' into '.', read a plain decimal,
-    else 0. Not divided by 100. Other characters are not dropped, so '1d' is 0."""
+    else 0. Not divided by 100. Other characters, spaces too, are not dropped, so '1d' and ' 5' are 0."""
     if source_is_numeric:
         return F.coalesce(c.cast("double"), F.lit(0.0))
-    text = F.regexp_replace(F.translate(F.regexp_replace(c, "%", ""), ",", "."), r"^\s+|\s+$", "")
+    text = F.translate(F.regexp_replace(c, "%", ""), ",", ".")
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double")).otherwise(F.lit(0.0))
 
 
@@ -86,7 +86,7 @@ def _format_layout(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
         fields[name] = (m.start() + 1, width)
         pos = m.end()
     parts.append(re.escape(fmt[pos:]))
-    parts.append("$")
+    parts.append(r"\z")
     return "".join(parts), fields
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 _SPLITS = 1024
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, nulls equal to nulls if a key is null on both sides.
+def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *,
+                    null_safe: bool = True) -> DataFrame:
+    """Join on ``keys``; a null matches a null unless ``null_safe`` is off.
 
     Both sides also carry a number derived from the keys. It changes no match,
     but no earlier partitioning covers it, so both sides get an exchange of
@@ -30,6 +31,7 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         "_r_split", F.pmod(F.xxhash64(*[F.col(f"_r_{k}") for k in keys]), F.lit(_SPLITS)))
     on = F.col("_split") == F.col("_r_split")
     for k in keys:
-        on = on & F.col(f"_l.{k}").eqNullSafe(F.col(f"_r_{k}"))
+        a_key, b_key = F.col(f"_l.{k}"), F.col(f"_r_{k}")
+        on = on & (a_key.eqNullSafe(b_key) if null_safe else a_key == b_key)
     joined = a.join(b, on, how)
     return joined.drop("_split", "_r_split", *[f"_r_{k}" for k in keys])

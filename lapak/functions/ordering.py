@@ -1,12 +1,11 @@
 """Global ordering without a single-task window.
 
-A window with no ``partitionBy`` runs in one task, which does not scale. The
-helpers here give exact positions (and running sums) over a total order by
-range-bucketing rows on a coarse numeric key (bounds from approximate
-quantiles), numbering rows inside each bucket with a partitioned window, and
-adding each bucket's prefix count and sum from a small per-bucket table whose
-size is bounded by the number of buckets. A coarse value shared by many rows
-gets a bucket of its own, which an optional tie key splits further.
+A window with no ``partitionBy`` runs in one task, which does not scale. Here
+rows are dealt to ranges of the *whole* sort order and sorted there, so even
+rows that share their leading values are spread over many tasks. The sorted
+rows are written once to the session's shared folder; places and running sums
+within a range become global ones by adding the totals of the ranges before,
+a table with one row for each range.
 """
 
 from __future__ import annotations
@@ -21,138 +20,44 @@ from lapak.session import written
 # "File order" of landed rows: the export workbook's name, then its sheet row.
 FILE_ORDER = ("export_file", "sheet_row")
 
-_APPROX_ACCURACY = 10000
 
-
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count for ``ranked``: twice the shuffle width, at least 8."""
-    try:
-        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    except (TypeError, ValueError):
-        width = 200
-    return max(8, 2 * width)
-
-
-def text_order_key(col: Column | str, nbytes: int = 6, offset: int = 0) -> Column:
-    """A double that never decreases along binary (code point) string order.
-
-    It is ``nbytes`` bytes of the UTF-8 encoding starting after ``offset``
-    bytes, read as a big-endian number, so it is exact in a double for up to 6
-    bytes. With ``offset=0`` it orders strings by their prefix; among strings
-    that share the first ``offset`` bytes, the next bytes order them further.
-    """
-    col = F.col(col) if isinstance(col, str) else col
-    part = F.substring(F.encode(col, "UTF-8"), offset + 1, nbytes)
-    hexed = F.rpad(F.coalesce(F.hex(part), F.lit("")), 2 * nbytes, "0")
-    return F.conv(hexed, 16, 10).cast("double")
-
-
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """2 × (bounds below the value) + 1 when the value equals a bound.
-
-    A value that holds many rows shows up among the approximate quantile
-    bounds, so it gets a bucket of its own, holding only that value.
-    """
-    below = F.size(F.filter(bounds, lambda b: b < value))
-    equal = F.exists(bounds, lambda b: b == value)
-    return below * 2 + F.when(equal, 1).otherwise(0)
-
-
-def ranked(df: DataFrame, order: Sequence[Column], coarse: Column, *,
-           position: str = "position", running: Mapping[str, Column] | None = None,
-           partition_by: Sequence[str] = (), buckets: int | None = None,
-           tie_key: Column | None = None) -> DataFrame:
+def ranked(df: DataFrame, order: Sequence[Column], *, position: str = "position",
+           running: Mapping[str, Column] | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of ``df`` 1..n along ``order`` and add running sums.
 
     ``order`` must be a total order within each ``partition_by`` group (add
-    key columns as tie-breakers). ``coarse`` must be a non-null number that
-    never decreases along ``order``; rows are range-bucketed on it, and a
-    coarse value holding many rows gets a bucket of its own. ``tie_key``, a
-    number that never decreases along ``order`` among rows with equal coarse
-    keys, splits such a bucket further, so even a value shared by a large share
-    of the rows is numbered by many tasks. ``running`` maps output names to
-    numeric expressions summed from the first row of the group up to and
-    including the current one. With ``partition_by``, numbering restarts in
-    each group; the per-group bounds are a table with one row per group.
-    """
-    running = dict(running or {})
-    groups = list(partition_by)
-    nb = buckets or default_buckets(df)
-    probs = [i / nb for i in range(1, nb)]
-
-    keyed = df.withColumn("_coarse", coarse.cast("double"))
-    if tie_key is not None:
-        keyed = keyed.withColumn("_tie", tie_key.cast("double"))
-    for name, expr in running.items():
-        keyed = keyed.withColumn(f"_val_{name}", expr)
-    bound = F.percentile_approx("_coarse", probs, _APPROX_ACCURACY).alias("_bounds")
-    if groups:
-        with_bounds = keyed.join(keyed.groupBy(*groups).agg(bound), groups)
-    else:
-        # one row: safe to broadcast
-        with_bounds = keyed.crossJoin(F.broadcast(keyed.agg(bound)))
-    bucketed = (with_bounds.withColumn("_bucket", _bucket_of(F.col("_coarse"), F.col("_bounds")))
-                .drop("_bounds"))
-    if tie_key is None:
-        bucketed = bucketed.withColumn("_sub", F.lit(0))
-    else:
-        # buckets holding one coarse value (odd ids) are split on the tie key;
-        # the bounds table has at most one row per such bucket
-        pure = (F.col("_bucket") % 2) == 1
-        tie_bounds = (bucketed.where(pure).groupBy(*groups, "_bucket")
-                      .agg(F.percentile_approx("_tie", probs, _APPROX_ACCURACY).alias("_tie_bounds")))
-        bucketed = (bucketed.join(tie_bounds, [*groups, "_bucket"], "left")
-                    .withColumn("_sub", F.when(pure, _bucket_of(F.col("_tie"), F.col("_tie_bounds")))
-                                .otherwise(F.lit(0)))
-                    .drop("_tie_bounds", "_tie"))
-    bucketed = bucketed.drop("_coarse")
-
-    in_bucket = Window.partitionBy(*groups, "_bucket", "_sub").orderBy(*order)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name in running:
-        numbered = numbered.withColumn(f"_run_{name}", F.sum(f"_val_{name}").over(upto))
-
-    stats = bucketed.groupBy(*groups, "_bucket", "_sub").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(f"_val_{name}").alias(f"_sum_{name}") for name in running])
-    before = (Window.partitionBy(*groups).orderBy("_bucket", "_sub")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = stats.select(
-        *groups, "_bucket", "_sub",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-        *[F.sum(f"_sum_{name}").over(before).alias(f"_pre_{name}") for name in running])
-
-    # the prefix table has one row per (group, bucket, split): bounded by groups x buckets²
-    keys = [*groups, "_bucket", "_sub"]
-    out = numbered.join(F.broadcast(prefix) if not groups else prefix, keys)
-    out = out.withColumn(position, (F.col("_before") + F.col("_rn")).cast("long"))
-    for name in running:
-        pre = F.col(f"_pre_{name}")
-        run = F.col(f"_run_{name}")
-        out = out.withColumn(name, F.when(pre.isNull(), run).otherwise(pre + run))
-    helper = ["_bucket", "_sub", "_rn", "_before"] + [f"_{p}_{n}" for n in running for p in ("val", "run", "pre")]
-    return out.drop(*helper)
-
-
-def in_order(df: DataFrame, order: Sequence[Column], *, position: str = "position") -> DataFrame:
-    """Number the rows of ``df`` 1..n along ``order``, a total order.
-
-    Rows are dealt to ranges of the whole sort order and sorted there, so even
-    equal leading values are spread over many tasks. The numbered rows are
-    written once to the session's shared folder; one count for each range,
-    added up before it, turns places within a range into positions.
+    key columns as tie-breakers). ``running`` maps output names to numeric
+    expressions summed from the first row of the group up to and including the
+    current one. With ``partition_by``, numbering restarts in each group.
+    ``df`` is computed once, when this is called.
     """
-    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                     .withColumn("_at", F.monotonically_increasing_id()), "in-order")
-    part = F.shiftright("_at", 33)
-    placed = placed.withColumn("_range", part).withColumn("_place", F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
-    # one row for each range that was written
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return (placed.join(F.broadcast(counts), "_range")
-            .withColumn(position, F.col("_before") + F.col("_place") + 1).drop("_at", "_range", "_place", "_before"))
+    running, groups = dict(running or {}), list(partition_by)
+    values = {f"_val_{name}": expr for name, expr in running.items()}
+    sort = [F.col(g).asc() for g in groups] + list(order)
+    placed = written((df.withColumns(values) if values else df).repartitionByRange(*sort).sortWithinPartitions(*sort)
+                     .withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    # the upper bits of such an id are the number of the range
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    keys = ["_range", *groups]
+    inside = Window.partitionBy(*keys).orderBy("_at")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       *[F.sum(f"_val_{name}").alias(f"_sum_{name}") for name in running])
+    prefix = totals.select(*[F.col(k).alias(f"_k{k}") for k in keys], F.sum("_n").over(before).alias("_before"),
+                           *[F.sum(f"_sum_{name}").over(before).alias(f"_pre_{name}") for name in running])
+    match = F.lit(True)
+    for key in keys:
+        match = match & F.col(key).eqNullSafe(F.col(f"_k{key}"))
+    numbered = placed.withColumns({"_rn": F.row_number().over(inside), **{
+        f"_run_{name}": F.sum(f"_val_{name}").over(upto) for name in running}})
+    out = numbered.join(F.broadcast(prefix) if not groups else prefix, match)
+
+    def plus(prior: Column, here: Column) -> Column:
+        return F.when(prior.isNull(), here).when(here.isNull(), prior).otherwise(prior + here)
+
+    return out.select(*df.columns, plus(F.col("_before"), F.col("_rn")).cast("long").alias(position),
+                      *[plus(F.col(f"_pre_{name}"), F.col(f"_run_{name}")).alias(name) for name in running])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, *, position: str = "position",

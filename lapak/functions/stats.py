@@ -76,7 +76,7 @@ def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float],
     v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     n = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n"))
-    cum = ranked(counts, [F.col("_v").asc()], F.col("_v"), position="_pos", running={"_cum": F.col("_c")})
+    cum = ranked(counts, [F.col("_v").asc()], position="_pos", running={"_cum": F.col("_c")})
     marks = n
     for name, p in probs.items():
         marks = marks.withColumn(f"_h_{name}", F.lit(1.0) + (F.col("n") - 1) * F.lit(float(p)))

@@ -22,7 +22,7 @@ from lapak.functions import formatting as fmt
 from lapak.functions.observe import warn_on
 from lapak.functions.cleaning import (DEFAULT_TIME_FORMATS, clean_number, clean_percentage,
                                       duration_minutes, is_numeric_type, parse_timestamp)
-from lapak.functions.ordering import FILE_ORDER, ranked, text_order_key, top_k
+from lapak.functions.ordering import FILE_ORDER, ranked, top_k
 from lapak.functions.stats import equal_width_histogram
 
 REQUIRED_COLUMNS = ("creator", "gmv", "viewers", "live_orders")
@@ -167,6 +167,15 @@ def session_rates(clean: DataFrame) -> DataFrame:
     return out
 
 
+def complete_columns(rated: DataFrame) -> DataFrame:
+    """Add what an export without the optional columns lacks: metrics and rates
+    as 0, texts and start times as null."""
+    missing = {c: F.lit(0.0) for c in (*NUMBER_COLUMNS, *RATE_COLUMNS, "retention_rate", "product_conversion")}
+    missing |= {c: F.lit(None).cast("string") for c in TEXT_COLUMNS}
+    missing |= {"duration_minutes": F.lit(0).cast("long"), "started_at_ts": F.lit(None).cast("timestamp_ntz")}
+    return rated.withColumns({c: value for c, value in missing.items() if c not in rated.columns})
+
+
 def retention_rate(sessions: DataFrame) -> DataFrame:
     """Mean watch time / duration minutes × 100; 0 unless the duration is positive; not capped."""
     return sessions.withColumn("retention_rate",
@@ -348,8 +357,7 @@ def creator_product_performance(sessions: DataFrame) -> DataFrame:
     per = sessions.groupBy("creator").agg(
         _sum0("products_added").alias("products_added_sum"), _sum0("products_sold").alias("products_sold_sum"),
         F.avg("product_conversion").alias("product_conversion_mean"))
-    numbered = ranked(per, [F.col("creator").asc()], text_order_key("creator"),
-                      tie_key=text_order_key("creator", offset=6))
+    numbered = ranked(per, [F.col("creator").asc()])
     return numbered.select("position", "creator", "products_added_sum", "products_sold_sum",
                            "product_conversion_mean")
 
@@ -362,8 +370,7 @@ def creator_leaderboard(sessions: DataFrame) -> DataFrame:
         F.avg("engagement_rate").alias("engagement_mean"), F.avg("revenue_per_viewer").alias("rpv_mean"),
         F.avg("conversion_rate").alias("conversion_mean"), F.avg("score").alias("score_mean"))
     key = F.round(F.col("score_mean"), 9)
-    numbered = ranked(per.withColumn("_key", key), [F.col("_key").desc(), F.col("creator").asc()],
-                      -F.col("_key"), position="rank", tie_key=text_order_key("creator"))
+    numbered = ranked(per.withColumn("_key", key), [F.col("_key").desc(), F.col("creator").asc()], position="rank")
     return numbered.select("rank", "creator", "gmv_sum", "viewers_sum", "engagement_mean", "rpv_mean",
                            "conversion_mean", "score_mean", performance_tier(F.col("score_mean")).alias("tier"))
 

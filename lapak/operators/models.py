@@ -71,6 +71,8 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
         def fit(s: int):
             model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_features",
                            predictionCol="_cluster").fit(vec)
+            if model.summary.numIter >= max_iter:
+                raise RuntimeError(f"k-means with seed {s} did not settle within {max_iter} iterations")
             return model.summary.trainingCost, s, model
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions import formatting as fmt
-from lapak.functions.numbers import MONEY, mean_with_infinities, nan_to_null, ratio_or_zero
-from lapak.functions.ordering import ranked, text_order_key, top_k
-from lapak.functions.stats import equal_width_histogram
+from lapak.functions.numbers import MONEY, mean_with_infinities, ratio_or_zero
+from lapak.functions.ordering import ranked, top_k
+from lapak.functions.stats import equal_width_histogram, exact_quantiles
 from lapak.operators.profit import PRODUCT_KEYS, business_kpis, product_profit
+from lapak.session import written
 
 PRODUCT_VIEW = PRODUCT_KEYS + ("total_qty", "revenue", "total_cost", "profit", "margin_pct")
 
@@ -116,7 +117,6 @@ def revenue_pareto(products: DataFrame) -> DataFrame:
     """
     order = [F.col("revenue").desc(), *key_order()]
     numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order,
-                      -F.col("revenue").cast("double"), tie_key=text_order_key("seller_sku"),
                       running={"cumulative_revenue": F.col("revenue")})
     total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("_total"))
     out = numbered.crossJoin(F.broadcast(total))
@@ -139,8 +139,7 @@ def top_revenue_share(products: DataFrame, fraction: float = 0.2) -> DataFrame:
         "top_count",
         F.when(F.col("product_count") >= 5,
                F.floor(F.col("product_count") * F.lit(float(fraction)))).otherwise(F.lit(0)).cast("long"))
-    numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order, -F.col("revenue").cast("double"),
-                      tie_key=text_order_key("seller_sku"))
+    numbered = ranked(products.select(*PRODUCT_KEYS, "revenue"), order)
     top = (numbered.crossJoin(F.broadcast(counts.select("top_count")))
            .where(F.col("position") <= F.col("top_count"))
            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("_top")))
@@ -154,9 +153,8 @@ def top_revenue_share(products: DataFrame, fraction: float = 0.2) -> DataFrame:
 def portfolio_medians(products: DataFrame) -> DataFrame:
     """One row: exact median quantity over all products and exact median margin
     over products with a non-null margin (infinities are extreme values)."""
-    return products.agg(
-        F.median(F.col("total_qty").cast("double")).alias("median_qty"),
-        nan_to_null(F.median(F.col("margin_pct"))).alias("median_margin"))
+    qty = exact_quantiles(products, "total_qty", {"median_qty": 0.5}).select("median_qty")
+    return qty.crossJoin(exact_quantiles(products, "margin_pct", {"median_margin": 0.5}).select("median_margin"))
 
 
 def with_quadrants(products: DataFrame) -> DataFrame:
@@ -166,6 +164,7 @@ def with_quadrants(products: DataFrame) -> DataFrame:
     margin) or Problem, where high means at least the portfolio median. A null
     margin has no quadrant. The medians travel as one broadcast row.
     """
+    products = written(products, "products")  # read for each median and again for the result
     both = products.crossJoin(F.broadcast(portfolio_medians(products)))
     high_qty = F.col("total_qty") >= F.col("median_qty")
     high_margin = F.col("margin_pct") >= F.col("median_margin")
@@ -203,8 +202,8 @@ def quadrant_members(products: DataFrame) -> DataFrame:
     by_qty = F.col("quadrant").isin("Star", "Workhorse")
     sort_value = F.when(by_qty, F.col("total_qty").cast("double")).otherwise(F.col("margin_pct"))
     members = members.withColumn("_sort", sort_value)
-    numbered = ranked(members, [F.col("_sort").desc(), *key_order()], -F.col("_sort"),
-                      partition_by=["quadrant"], tie_key=text_order_key("seller_sku"))
+    numbered = ranked(members, [F.col("_sort").desc(), *key_order()],
+                      partition_by=["quadrant"])
     return numbered.select("quadrant", "position", *PRODUCT_KEYS, "total_qty", "revenue", "profit",
                            "margin_pct")
 
@@ -213,7 +212,8 @@ def with_review_flags(products: DataFrame) -> DataFrame:
     """Every product column plus review_price (margin below 10) and
     optimise_cost (quantity at least the median and margin below 15). A null
     margin raises neither flag."""
-    medians = products.agg(F.median(F.col("total_qty").cast("double")).alias("_median_qty"))
+    products = written(products, "products")
+    medians = exact_quantiles(products, "total_qty", {"_median_qty": 0.5}).select("_median_qty")
     both = products.crossJoin(F.broadcast(medians))
     review = F.coalesce(F.col("margin_pct") < 10, F.lit(False))
     optimise = F.coalesce((F.col("total_qty") >= F.col("_median_qty")) & (F.col("margin_pct") < 15),
@@ -242,13 +242,14 @@ def portfolio_health(products: DataFrame) -> DataFrame:
 
 def margin_statistics(products: DataFrame) -> DataFrame:
     """Count, mean, exact median, minimum and maximum of non-null margins."""
-    m = products.where(F.col("margin_pct").isNotNull())
+    m = written(products.select("margin_pct").where(F.col("margin_pct").isNotNull()), "margins")
+    median = exact_quantiles(m, "margin_pct", {"median_margin": 0.5}).select("median_margin")
     return m.agg(
         F.count(F.lit(1)).cast("long").alias("margin_count"),
         mean_with_infinities(F.col("margin_pct")).alias("mean_margin"),
-        nan_to_null(F.median("margin_pct")).alias("median_margin"),
         F.min("margin_pct").alias("min_margin"),
-        F.max("margin_pct").alias("max_margin"))
+        F.max("margin_pct").alias("max_margin")).crossJoin(median).select(
+        "margin_count", "mean_margin", "median_margin", "min_margin", "max_margin")
 
 
 def margin_histogram(products: DataFrame, bins: int = 20) -> DataFrame:
@@ -261,14 +262,14 @@ def margin_histogram(products: DataFrame, bins: int = 20) -> DataFrame:
 def distribution_summary(products: DataFrame) -> DataFrame:
     """Box-plot statistics of revenue, profit and quantity: linear-interpolation
     quartiles, 1.5 × IQR whiskers and outlier counts."""
-    long = products.select(F.expr(
-        "stack(3, 'revenue', CAST(revenue AS DOUBLE), 'profit', CAST(profit AS DOUBLE), "
-        "'total_qty', CAST(total_qty AS DOUBLE)) AS (metric, value)"))
-    quart = long.groupBy("metric").agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.count(F.lit(1)).cast("long").alias("value_count"))
-    quart = quart.select("metric", "value_count", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    metrics = ("revenue", "profit", "total_qty")
+    products = written(products.select(*metrics), "products")
+    parts = [exact_quantiles(products, m, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+             .select(F.lit(m).alias("metric"), F.col("n").cast("long").alias("value_count"), "q1", "median", "q3")
+             for m in metrics]
+    quart = written(parts[0].union(parts[1]).union(parts[2]).where("value_count > 0"), "quartiles")
+    long = products.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("_m")).select("_m.*")
     quart = quart.withColumns({
         "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),

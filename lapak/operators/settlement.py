@@ -14,9 +14,9 @@ count once.
 Shuffles: copies of a line are removed before the join with a partial
 (map-side) aggregation, so even a file landed many times is collapsed before
 it moves; the first settlement per order is likewise a partial aggregation on
-the order id. The join then shuffles both sides once on the order id, and
-nothing after it depends on that partitioning, so adaptive execution can split
-an order id that holds a large share of the lines.
+the order id. The join gives both sides an exchange of their own
+(``splittable_join``), so adaptive execution can split an order id that holds a
+large share of the lines.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.cleaning import DEFAULT_TIME_FORMATS, parse_timestamp
+from lapak.functions.joins import splittable_join
 from lapak.functions.observe import warn_on
 from lapak.functions.ordering import FILE_ORDER
 
@@ -79,7 +80,7 @@ def settled_lines(order_lines: DataFrame, settlements: DataFrame,
         "order_id", "seller_sku", "product_name", "variation", "quantity", *FILE_ORDER).distinct()
     first = first_settlement(settlements, ("settlement_amount", "order_created_utc")).select(
         F.col("order_adjustment_id").alias("order_id"), "settlement_amount", "order_created_utc")
-    return lines.join(first, "order_id", "inner").select(*SETTLED_LINE_COLUMNS)
+    return splittable_join(lines, first, ["order_id"], null_safe=False).select(*SETTLED_LINE_COLUMNS)
 
 
 def unique_orders(lines: DataFrame) -> DataFrame:

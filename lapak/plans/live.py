@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.operators import live, models
+from lapak.operators import audit, live, models
 from lapak.session import work_folder
 from lapak.sources import csv_files
 from lapak.sources.tables import LIVE_SESSIONS, read_table
@@ -26,13 +26,22 @@ LEADERBOARD_SCHEMA = (
 
 def sessions_of(raw: DataFrame) -> DataFrame:
     """Cleaned, rated and scored sessions of a raw live export."""
-    return live.score_sessions(live.clean_live_sessions(raw))
+    return live.performance_score(rated_sessions_of(raw))
+
+
+def rated_sessions_of(raw: DataFrame) -> DataFrame:
+    """Cleaned sessions with their rates, for jobs that don't look at the score."""
+    return live.complete_columns(live.session_rates(live.clean_live_sessions(raw)))
 
 
 def _sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sessions_of(read_table(spark, tables, LIVE_SESSIONS))
 
 
+def _rated(spark: SparkSession, tables: str) -> DataFrame:
+    return rated_sessions_of(read_table(spark, tables, LIVE_SESSIONS))
+
+
 def clean_live_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return live.clean_live_sessions(read_table(spark, tables, LIVE_SESSIONS))
 
@@ -46,7 +55,7 @@ def live_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
-    return live.with_quality_warnings(live.live_quality_checks(_sessions(spark, tables)))
+    return live.with_quality_warnings(live.live_quality_checks(_rated(spark, tables)))
 
 
 def filter_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,27 +71,27 @@ def live_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_revenue_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_revenue_kpis(_sessions(spark, tables))
+    return live.live_revenue_kpis(_rated(spark, tables))
 
 
 def live_audience_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_audience_kpis(_sessions(spark, tables))
+    return live.live_audience_kpis(_rated(spark, tables))
 
 
 def live_product_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_product_kpis(_sessions(spark, tables))
+    return live.live_product_kpis(_rated(spark, tables))
 
 
 def live_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_daily_trend(_sessions(spark, tables))
+    return live.live_daily_trend(_rated(spark, tables))
 
 
 def creator_efficiency(spark: SparkSession, tables: str) -> DataFrame:
-    return live.creator_efficiency(_sessions(spark, tables))
+    return live.creator_efficiency(_rated(spark, tables))
 
 
 def creator_product_performance(spark: SparkSession, tables: str) -> DataFrame:
-    return live.creator_product_performance(_sessions(spark, tables))
+    return live.creator_product_performance(_rated(spark, tables))
 
 
 def creator_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,7 +99,7 @@ def creator_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_creators(spark: SparkSession, tables: str) -> DataFrame:
-    return live.top_creators(_sessions(spark, tables))
+    return live.top_creators(_rated(spark, tables))
 
 
 def top_session_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,7 +107,7 @@ def top_session_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_creators(spark: SparkSession, tables: str) -> DataFrame:
-    return live.first_creators(_sessions(spark, tables))
+    return live.first_creators(_rated(spark, tables))
 
 
 def format_creator_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +119,13 @@ def live_metric_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def creator_segments(spark: SparkSession, tables: str) -> DataFrame:
-    return models.creator_segments(_sessions(spark, tables))
+    return models.creator_segments(_rated(spark, tables))
+
+
+def creator_segment_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every scored session with its creator's segment."""
+    sessions = _sessions(spark, tables)
+    return audit.segment_sessions(live.scored_sessions(sessions), models.creator_segments(_rated(spark, tables)))
 
 
 def segment_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,7 +134,7 @@ def segment_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def revenue_regression(spark: SparkSession, tables: str) -> DataFrame:
-    return models.revenue_regression(_sessions(spark, tables))
+    return models.revenue_regression(_rated(spark, tables))
 
 
 def metric_correlations(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,11 +142,11 @@ def metric_correlations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_insights(spark: SparkSession, tables: str) -> DataFrame:
-    return models.live_insights(_sessions(spark, tables))
+    return models.live_insights(_rated(spark, tables))
 
 
 def engagement_p75_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return models.engagement_p75_approx(_sessions(spark, tables))
+    return models.engagement_p75_approx(_rated(spark, tables))
 
 
 def export_sessions_to(sessions: DataFrame, segments: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.operators import portfolio, profit, settlement
+from lapak.operators import audit, portfolio, profit, settlement
 from lapak.sources.tables import COST_CATALOG, ORDER_LINES, SETTLEMENTS, read_table
 
 
@@ -127,3 +127,15 @@ def distribution_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def format_profit_table(spark: SparkSession, tables: str) -> DataFrame:
     return portfolio.format_profit_table(_products(spark, tables), style="rupiah")
+
+
+def cost_catalog_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.cost_catalog_gaps(_settled(spark, tables), _costs(spark, tables))
+
+
+def monthly_profit_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.monthly_profit_changes(_settled(spark, tables), _costs(spark, tables))
+
+
+def payout_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.payout_reconciliation(read_table(spark, tables, ORDER_LINES), read_table(spark, tables, SETTLEMENTS))

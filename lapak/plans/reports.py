@@ -8,6 +8,7 @@ Parquet under ``<out>/<table>`` and a rerun replaces it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.operators import costs as cost_ops
@@ -23,6 +24,14 @@ def _write(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def profit_report_bundle_of(order_lines: DataFrame, settlements: DataFrame, costs: DataFrame,
                             out: str) -> DataFrame:
     """Write overview, products, skus, daily, top10 and costs (skipped for an
@@ -39,6 +48,9 @@ def profit_report_bundle_of(order_lines: DataFrame, settlements: DataFrame, cost
                ("top10", _write(portfolio.top_products_by_profit(products, 10), f"{base}/top10"))]
     if not costs.isEmpty():
         counts.append(("costs", _write(cost_ops.cost_list(costs), f"{base}/costs")))
+    elif _exists(spark, f"{base}/costs"):
+        # an earlier run's costs no longer hold; the table stays, without rows
+        _write(cost_ops.cost_list(costs), f"{base}/costs")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 CATALOG_SCHEMA = "product_name string, unit_cost decimal(18,2)"
 ENTRIES_TYPE = "map<string,decimal(18,2)>"
 
+# A name, a colon, a number and the comma before the next entry.
+ENTRY = r'"(?:[^"\\]|\\.)*+"\s*:\s*-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=\s*[,}])\s*(?:,(?=\s*"))?'
+
 # Entries per written JSON object; bounds the size of any one group and file.
 ENTRIES_PER_FILE = 100_000
 
@@ -25,19 +28,22 @@ ENTRIES_PER_FILE = 100_000
 def load_cost_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read catalog JSON at ``path``: one row per name, product_name and unit_cost."""
     try:
-        files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-                 .text(path))
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], CATALOG_SCHEMA)
         raise
-    parsed = files.select(F.from_json("value", ENTRIES_TYPE).alias("entries"), F.col("value"))
-    checked = parsed.select(
-        F.when(F.col("entries").isNull(),
-               F.raise_error(F.lit("cost catalog file is not a JSON object of product names to numbers")))
-        .otherwise(F.col("entries")).alias("entries"))
-    return checked.select(F.explode("entries").alias("product_name", "unit_cost")).select(
-        "product_name", F.col("unit_cost").cast("decimal(18,2)"))
+    # Spark's readers pass over files without any bytes
+    if found.select("path").count() < len(found.inputFiles()):
+        raise ValueError(f"an empty cost catalog file under {path} is not a JSON object of product names to numbers")
+    files = found.select(F.decode("content", "UTF-8").alias("value"))
+    # without its entries, a valid file is an empty object; the JSON reader alone
+    # would take an empty file, trailing text, nulls and quoted numbers
+    rest = F.regexp_replace(F.regexp_replace("value", ENTRY, ""), r"\s+", "")
+    entries = F.when(rest == "{}", F.from_json("value", ENTRIES_TYPE))
+    checked = F.when(entries.isNull(), F.raise_error(F.lit(
+        "cost catalog file is not a JSON object of product names to numbers"))).otherwise(entries)
+    return files.select(F.explode(checked).alias("product_name", "unit_cost"))
 
 
 def export_cost_catalog(costs: DataFrame, path: str) -> int:

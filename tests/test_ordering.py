@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lapak.functions.ordering import ranked, text_order_key, top_k
+from lapak.functions.ordering import ranked, top_k
 from lapak.functions.stats import equal_width_histogram, exact_quantiles
 
 
@@ -20,7 +20,7 @@ def test_ranked_matches_window(spark, seed):
              f"k{rnd.randint(0, 9)}", i) for i in range(300)]
     df = spark.createDataFrame(rows, "v double, k string, id int").repartition(5)
     order = [F.col("v").desc(), F.col("k").asc(), F.col("id").asc()]
-    got = ranked(df, order, -F.col("v"), running={"run": F.col("v")}, buckets=7)
+    got = ranked(df, order, running={"run": F.col("v")})
     w = Window.orderBy(*order)
     want = df.select("id", F.row_number().over(w).alias("position"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
@@ -30,7 +30,7 @@ def test_ranked_matches_window(spark, seed):
 def test_ranked_by_text_and_groups(spark):
     names = ["b", "a", "a ", "A", "É", "e", "ab", "abc", "x" * 30, "x" * 29 + "y", ""]
     df = spark.createDataFrame([(n, i % 2) for i, n in enumerate(names)], "name string, g int")
-    got = ranked(df, [F.col("name").asc()], text_order_key("name"), partition_by=["g"], buckets=3)
+    got = ranked(df, [F.col("name").asc()], partition_by=["g"])
     for g in (0, 1):
         mine = [r.name for r in got.where(F.col("g") == g).orderBy("position").collect()]
         assert mine == sorted(n for i, n in enumerate(names) if i % 2 == g)
@@ -63,26 +63,26 @@ def test_histogram_counts_add_up(spark):
     assert [(r.bin, r.row_count) for r in single] == [(1, 2)]
 
 
-def test_ranked_splits_a_hot_value_on_the_tie_key(spark):
-    rnd = random.Random(7)
-    # a third of the rows share the leading value 0.0
-    rows = [(0.0 if i % 3 == 0 else float(rnd.randint(-40, 40)), f"s{rnd.randint(0, 99):02d}", i) for i in range(600)]
-    df = spark.createDataFrame(rows, "v double, k string, id int").repartition(6)
-    order = [F.col("v").desc(), F.col("k").asc(), F.col("id").asc()]
-    got = ranked(df, order, -F.col("v"), tie_key=text_order_key("k"), running={"run": F.col("v")}, buckets=9)
-    w = Window.orderBy(*order)
-    want = df.select("id", F.row_number().over(w).alias("position"),
-                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
-    assert sorted(got.select("id", "position", "run").collect()) == sorted(want.collect())
-    hot = got.where(F.col("v") == 0.0)
-    assert hot.count() >= 200
+def test_ranked_spreads_equal_leading_values(spark):
+    # every row has the same revenue and a code with the same beginning
+    df = spark.createDataFrame([(5.0, f"SKU-00{i:05d}") for i in range(20_000)], "v double, k string").repartition(6)
+    got = ranked(df, [F.col("v").desc(), F.col("k").asc()], running={"run": F.col("v")})
+    wrong = got.where((F.concat(F.lit("SKU-00"), F.lpad((F.col("position") - 1).cast("string"), 5, "0")) != F.col("k"))
+                      | (F.col("run") != 5.0 * F.col("position")))
+    assert wrong.count() == 0 and got.count() == 20_000
+    tasks = df.repartitionByRange(8, F.col("v").desc(), F.col("k").asc()).select(F.spark_partition_id()).distinct().count()
+    assert tasks == 8
+
+
+def test_ranked_of_no_rows(spark):
+    assert ranked(spark.range(0), [F.col("id").asc()]).count() == 0
+
 
 
 def test_text_keys_with_shared_prefixes(spark):
     names = [f"MERAKI LANE - item {i:03d}" for i in range(50)] + ["MERAKI", "MERAKJ", "A", "MERAKI LANE"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    got = ranked(df, [F.col("name").asc()], text_order_key("name"),
-                 tie_key=text_order_key("name", offset=6), buckets=5)
+    got = ranked(df, [F.col("name").asc()])
     assert [r.name for r in got.orderBy("position").collect()] == sorted(names)
 
 

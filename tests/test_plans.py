@@ -13,7 +13,7 @@ from lapak.plans import costs, live, profit
 BATCH_JOBS = {name: getattr(module, name) for module in (profit, live, costs)
               for name in dir(module) if not name.startswith("_")
               and name not in ("export_catalog_to", "apply_edits_to_store", "export_sessions_to",
-                               "export_leaderboard_to", "live_report_bundle_of", "sessions_of",
+                               "export_leaderboard_to", "live_report_bundle_of", "sessions_of", "rated_sessions_of", "creator_segment_sessions",
                                "export_sessions", "export_leaderboard", "export_cost_catalog",
                                "live_report_bundle", "creator_segments", "segment_summary",
                                "live_quality_checks", "low_performers")
@@ -57,8 +57,8 @@ def test_batch_plan_is_jvm_side_and_windows_are_bounded(spark, small_tables, nam
     lines = plan.splitlines()
     for i in unpartitioned_windows(plan):
         below = "\n".join(lines[i:i + 6])
-        # an unpartitioned window only numbers a top-k or a per-bucket/per-cluster table
-        assert ("TakeOrderedAndProject" in below or "_bucket" in below or "_cluster" in below
+        # an unpartitioned window only numbers a top-k or a table with a row for each range or cluster
+        assert ("TakeOrderedAndProject" in below or "_range" in below or "_cluster" in below
                 or "Limit" in below), (name, lines[i])
 
 

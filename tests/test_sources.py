@@ -118,3 +118,17 @@ def test_catalog_export_in_several_shards(spark, tmp_path, monkeypatch):
     assert len(files) >= 2
     back = sorted(tuple(r) for r in cost_catalog.load_cost_catalog(spark, out).collect())
     assert back == sorted(names)
+
+
+@pytest.mark.parametrize("text", ["", "{\"a\":1} x", "{\"a\":null}", "{\"a\":\"12\"}", "{\"a\":true}", "[1]", "{\"a\":1 \"b\":2}", "{\"a\":1,}"])
+def test_corrupt_catalogs_fail(spark, tmp_path, text):
+    # deliberately corrupted catalog text, made up for the test
+    (tmp_path / "costs.json").write_text(text, encoding="utf-8")
+    with pytest.raises(Exception, match="not a JSON object"):
+        cost_catalog.load_cost_catalog(spark, str(tmp_path / "costs.json")).collect()
+
+
+def test_catalog_entries_with_odd_names(spark, tmp_path):
+    (tmp_path / "costs.json").write_text(' {"a \\"b\\": 1, {": 12.5 ,\n "": 0, "é,": 1e2}\n', encoding="utf-8")
+    got = {r.product_name: float(r.unit_cost) for r in cost_catalog.load_cost_catalog(spark, str(tmp_path)).collect()}
+    assert got == {'a "b": 1, {': 12.5, "": 0.0, "é,": 100.0}
