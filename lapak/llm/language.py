@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapak.llm.rows import text_or_empty
+from lapak.llm.rows import few_by_hash, text_or_empty
 
 UNKNOWN = "und"
 BLOCK = 2000
@@ -35,6 +35,8 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
     """
     sample = docs.select(F.col(lang).alias("lang"), F.lower(F.substring(text, 1, characters)).alias("sample"),
                          F.xxhash64(text).alias("place")).where("lang is not null and sample <> ''")
+    counts = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    sample = sample.where(few_by_hash(F.col("lang"), counts, F.col("place"), texts))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "sample"))
     picked = sample.withColumn("n", first).where(F.col("n") <= texts).select("lang", "sample", "n").collect()
     out: dict[str, list[str]] = {}

@@ -6,6 +6,8 @@ Words are runs of characters other than the six ASCII white-space characters
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,15 @@ def words_of(text: Column) -> Column:
     """The words of a text, in order, as an array."""
     return F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
 
+
+def few_by_hash(group: Column, counts: Mapping[object, int], place: Column, rows: int) -> Column:
+    """True for about three times ``rows`` rows of each group, those with the lowest hash.
+
+    Picking exactly ``rows`` of these takes one small task for each group,
+    however many rows the table has. ``counts`` has the size of each group.
+    """
+    chosen = F.lit(False)
+    for name, count in counts.items():
+        highest = int(-(1 << 63) + min(1.0, 3 * rows / count) * (1 << 64)) if 3 * rows < count else (1 << 63) - 1
+        chosen = chosen | ((group == F.lit(name)) & (place <= F.lit(highest)))
+    return chosen

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapak.llm.rows import text_or_empty
+from lapak.llm.rows import few_by_hash, text_or_empty
 from lapak.session import written
 
 # Names of groups that may stand in for each other in a sentence.
@@ -88,7 +88,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
         "label is not null and text is not null")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    sample = known.withColumn("n", place).where(F.col("n") <= rows)
+    few = few_by_hash(F.col("label"), counts, F.xxhash64("text"), rows)
+    sample = known.where(few).withColumn("n", place).where(F.col("n") <= rows)
     split = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     sample = written(sample.select("label", "n", F.array_remove(split, "").alias("words")), "toxicity-sample")
 
