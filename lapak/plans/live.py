@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.operators import audit, live, models
-from lapak.session import work_folder
-from lapak.sources import csv_files
+from lapak.session import work_folder, written
+from lapak.sources import csv_files, workbooks
 from lapak.sources.tables import LIVE_SESSIONS, read_table
 
 EXPORT_SESSION_COLUMNS = live.SCORED_COLUMNS + ("segment_name",)
@@ -183,12 +183,30 @@ def live_report_bundle_of(raw: DataFrame, out: str) -> DataFrame:
     sessions = sessions_of(raw).checkpoint(eager=True)
     segments = models.creator_segments(sessions)
     base = out.rstrip("/")
-    written = export_sessions_to(sessions, segments, f"{base}/sessions")
+    exported = export_sessions_to(sessions, segments, f"{base}/sessions")
     board = export_leaderboard_to(sessions, f"{base}/leaderboard")
-    counts = [("sessions", written.count()), ("leaderboard", board.count())]
+    counts = [("sessions", exported.count()), ("leaderboard", board.count())]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 
 def live_report_bundle(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     return live_report_bundle_of(read_table(spark, tables, LIVE_SESSIONS),
                                  out or work_folder(spark, "live-report"))
+
+
+def live_report_from_exports(spark: SparkSession, exports: str, out: str, **selection) -> DataFrame:
+    """From a folder of live export workbooks to the session file and leaderboard.
+
+    Workbooks may lack all but the required columns. Scores and segments come
+    from all sessions; ``selection`` (``score_range``, ``creators``, ``dates``,
+    ``segments``, as in ``operators.live.filter_sessions``) then picks those
+    that are written, as CSV under ``out``. Returns the leaderboard read back.
+    """
+    raw = written(workbooks.ingest_live_sessions(spark, exports), "live-exports")
+    live.require_columns(raw)
+    sessions = written(sessions_of(raw), "live-sessions")
+    segments = written(models.creator_segments(sessions), "live-segments")
+    chosen = live.filter_sessions(sessions, segment_table=segments, **selection)
+    base = out.rstrip("/")
+    export_sessions_to(chosen, segments, f"{base}/sessions")
+    return export_leaderboard_to(chosen, f"{base}/leaderboard")

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapak.functions.numbers import MONEY
 from lapak.operators import costs as cost_ops
 from lapak.operators import portfolio, profit, settlement
-from lapak.session import work_folder
+from lapak.session import work_folder, written
+from lapak.sources import cost_catalog, workbooks
 from lapak.sources.tables import COST_CATALOG, ORDER_LINES, SETTLEMENTS, read_table
 
 REPORT_TABLES = ("overview", "products", "skus", "daily", "top10", "costs")
@@ -57,3 +60,27 @@ def profit_report_bundle_of(order_lines: DataFrame, settlements: DataFrame, cost
 def profit_report_bundle(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     return profit_report_bundle_of(read_table(spark, tables, ORDER_LINES), read_table(spark, tables, SETTLEMENTS),
                                    read_table(spark, tables, COST_CATALOG), out or work_folder(spark, "profit-report"))
+
+
+def profit_report_from_exports(spark: SparkSession, orders: str, settlements: str, catalog: str,
+                               out: str) -> DataFrame:
+    """From a seller's raw files to the report.
+
+    ``orders`` and ``settlements`` are folders of export workbooks, ``catalog``
+    is the JSON cost catalog. The workbooks are decoded once, to Parquet in the
+    shared folder; the report tables are then written under ``out``. Returns
+    table_name, row_count and revenue (the sum over the written table, null for
+    costs) for each.
+    """
+    lines = written(workbooks.ingest_orders(spark, orders), "order-lines")
+    payouts = written(workbooks.ingest_settlements(spark, settlements), "settlements")
+    costs = written(cost_catalog.load_cost_catalog(spark, catalog), "cost-catalog")
+    rows = []
+    for table, count in profit_report_bundle_of(lines, payouts, costs, out).collect():
+        revenue = None
+        if table != "costs":
+            column = "total_revenue" if table == "overview" else "revenue"
+            total = spark.read.parquet(f"{out.rstrip('/')}/{table}").agg(F.sum(column).cast(MONEY))
+            revenue = total.na.fill(0).first()[0]
+        rows.append((table, count, revenue))
+    return spark.createDataFrame(rows, f"table_name string, row_count bigint, revenue {MONEY}")

@@ -27,9 +27,11 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapak.operators.settlement import ORDER_TIME_CANDIDATES
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -46,7 +48,7 @@ class ExportLayout:
 
     header_row: int
     first_data_row: int
-    columns: Mapping[str, str]                 # header text -> column name, in output order
+    columns: Mapping[str, str]                 # header text -> column name, in output order; the first of a column wins
     required: Sequence[str]                    # column names that must be present
     types: Mapping[str, str] = field(default_factory=dict)   # column name -> Spark type
     keep_unknown: bool = False                 # keep headers that map to no column
@@ -66,7 +68,7 @@ SETTLEMENT_EXPORT = ExportLayout(
     header_row=1, first_data_row=2,
     columns={"Order/adjustment ID": "order_adjustment_id", "Type": "record_type",
              "Total settlement amount": "settlement_amount",
-             "Order created time(UTC)": "order_created_utc", "Settlement time": "settled_time"},
+             **dict.fromkeys(ORDER_TIME_CANDIDATES, "order_created_utc"), "Settlement time": "settled_time"},
     required=("order_adjustment_id", "settlement_amount"),
     types={"settlement_amount": "decimal(18,2)", "order_created_utc": "timestamp_ntz",
            "settled_time": "timestamp_ntz"})
@@ -218,6 +220,33 @@ def _file_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _places(headers: Mapping[int, str | None], layout: ExportLayout, columns: Sequence[str]) -> dict[int, str]:
+    """The column that each cell of the header row stands over. Of several
+    headers for one column, the one that the layout lists first wins."""
+    ranks = {header: n for n, header in enumerate(layout.columns)}
+    found: dict[str, tuple[int, int]] = {}
+    for i, header in headers.items():
+        text = (header or "").strip()
+        column = _resolve(text, layout) or (text if layout.keep_unknown else None)
+        if column in columns:
+            place = (ranks.get(text, len(ranks)), i)
+            found[column] = min(found.get(column, place), place)
+    return {i: column for column, (_, i) in found.items()}
+
+
+def _typed(column: str, dtype: str | None) -> Column:
+    """A decoded column in its type. Unreadable times are null; an unreadable
+    number fails the job, because money would vanish with it."""
+    text = F.col(f"`{column}`")
+    if dtype is None:
+        return text
+    if dtype == "timestamp_ntz":
+        return text.try_cast(dtype).alias(column)
+    number = text.try_cast("decimal(38,6)" if dtype == "bigint" else dtype)
+    unreadable = F.raise_error(F.concat(F.lit(f"{column} is not a number: "), text))
+    return F.when(F.trim(text) != "", F.coalesce(number, unreadable)).cast(dtype).alias(column)
+
+
 def _resolve(header: str, layout: ExportLayout) -> str | None:
     """Column name of a header: trimmed header text mapped, or an already-mapped name."""
     text = header.strip()
@@ -258,12 +287,14 @@ def output_columns(spark: SparkSession, path: str, layout: ExportLayout) -> list
     """Validate headers across all files and return the output column names.
 
     Only the distinct trimmed header texts travel to the driver (a bounded
-    set), never rows. A folder without workbooks gives every known column.
+    set), never rows. Every known column is returned, null where no workbook
+    has it; layouts that keep unknown headers return only columns that exist,
+    unless the folder has no workbooks.
     """
     headers = read_headers(spark, path, layout).select("export_file", F.trim("header").alias("h"))
     distinct = [r["h"] for r in headers.select("h").distinct().collect()]
     mapped = {h: _resolve(h, layout) for h in distinct}
-    known_names = list(layout.columns.values())
+    known_names = list(dict.fromkeys(layout.columns.values()))
     if not distinct:
         return known_names
     pairs = [x for h, c in mapped.items() if c is not None for x in (F.lit(h), F.lit(c))]
@@ -277,11 +308,10 @@ def output_columns(spark: SparkSession, path: str, layout: ExportLayout) -> list
     if missing:
         reverse = {v: k for k, v in layout.columns.items()}
         raise MissingHeadersError([reverse.get(c, c) for c in missing])
-    present = {c for c in mapped.values() if c is not None}
-    columns = [c for c in known_names if c in present]
-    if layout.keep_unknown:
-        columns += sorted(h for h, c in mapped.items() if c is None and h)
-    return columns
+    if not layout.keep_unknown:
+        return known_names
+    return ([c for c in known_names if c in mapped.values()]
+            + sorted(h for h, c in mapped.items() if c is None and h))
 
 
 def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFrame:
@@ -293,8 +323,6 @@ def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFr
     """
     columns = output_columns(spark, path, layout)
     header_row, first_data_row = layout.header_row, layout.first_data_row
-    known = dict(layout.columns)
-    keep_unknown = layout.keep_unknown
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -304,15 +332,7 @@ def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFr
                 rows: list[list] = []
                 for row, cells in iter_rows(bytes(content)):
                     if row == header_row:
-                        for i, h in cells.items():
-                            if h is None:
-                                continue
-                            text = h.strip()
-                            target = known.get(text) or (text if text in known.values() else None)
-                            if target is None and keep_unknown and text:
-                                target = text
-                            if target in columns:
-                                where[i] = target
+                        where = _places(cells, layout, columns)
                         continue
                     if row < first_data_row:
                         continue
@@ -328,17 +348,7 @@ def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFr
 
     text_schema = ", ".join(["export_file string", "sheet_row bigint"] + [f"`{c}` string" for c in columns])
     raw = _binary_files(spark, path).mapInPandas(decode, text_schema)
-    typed = []
-    for c in columns:
-        dtype = layout.types.get(c)
-        col = F.col(f"`{c}`")
-        if dtype == "bigint":
-            typed.append(col.try_cast("decimal(38,6)").cast("bigint").alias(c))
-        elif dtype:
-            typed.append(col.try_cast(dtype).alias(c))
-        else:
-            typed.append(col.alias(c))
-    return raw.select("export_file", "sheet_row", *typed)
+    return raw.select("export_file", "sheet_row", *[_typed(c, layout.types.get(c)) for c in columns])
 
 
 def ingest_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -347,7 +357,10 @@ def ingest_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_settlements(spark: SparkSession, path: str) -> DataFrame:
-    """Settlement export workbooks: header on row 1, data from row 2."""
+    """Settlement export workbooks: header on row 1, data from row 2.
+
+    The order time may stand under any of ``ORDER_TIME_CANDIDATES``, another
+    one in each workbook, and is null where there is none."""
     return read_exports(spark, path, SETTLEMENT_EXPORT)
 
 

@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import pytest
 
+from lapak.operators.settlement import ORDER_TIME_CANDIDATES
 from lapak.plans import live as live_jobs
+from lapak.plans import reports
 from lapak.sources import cost_catalog, csv_files, workbooks
 from tests.xlsx_builder import build
 
@@ -132,3 +134,47 @@ def test_catalog_entries_with_odd_names(spark, tmp_path):
     (tmp_path / "costs.json").write_text(' {"a \\"b\\": 1, {": 12.5 ,\n "": 0, "é,": 1e2}\n', encoding="utf-8")
     got = {r.product_name: float(r.unit_cost) for r in cost_catalog.load_cost_catalog(spark, str(tmp_path)).collect()}
     assert got == {'a "b": 1, {': 12.5, "": 0.0, "é,": 100.0}
+
+
+def test_settlement_order_time_under_any_header(spark, tmp_path):
+    amount = ["Order/adjustment ID", "Total settlement amount"]
+    for i, head in enumerate(ORDER_TIME_CANDIDATES):
+        _write(tmp_path, f"pendapatan_{i}.xlsx", build({1: [*amount, head], 2: ["1", 5, f"2024-07-0{i + 1} 10:00:00"]}))
+    _write(tmp_path, "pendapatan_8.xlsx", build({1: amount, 2: ["1", 5]}))
+    _write(tmp_path, "pendapatan_9.xlsx", build({1: [*amount, "Date", "Order creation time"],
+                                                 2: ["1", 5, "2024-08-01 00:00:00", "2024-08-02 00:00:00"]}))
+    got = {r.export_file[11]: r.order_created_utc for r in workbooks.ingest_settlements(spark, str(tmp_path)).collect()}
+    want = {str(i): datetime(2024, 7, i + 1, 10) for i in range(8)}
+    assert got == want | {"8": None, "9": datetime(2024, 8, 2)}
+
+
+def test_unreadable_amount_fails(spark, tmp_path):
+    # a deliberately damaged amount, made up for the test
+    _write(tmp_path, "pendapatan_1.xlsx", build({1: ["Order/adjustment ID", "Total settlement amount"], 2: ["1", "12x"]}))
+    with pytest.raises(Exception, match="settlement_amount is not a number: 12x"):
+        workbooks.ingest_settlements(spark, str(tmp_path)).collect()
+
+
+def test_profit_report_from_files_without_order_times(spark, tmp_path):
+    _write(tmp_path / "orders", "pesanan_1.xlsx", build({
+        1: ["Order ID", "Order Status", "Seller SKU", "Product Name", "Variation", "Quantity"],
+        3: ["1", "Selesai", "A", "Tas", "Hitam", 2], 4: ["2", "Selesai", "B", "Topi", "Biru", 1]}))
+    _write(tmp_path / "payouts", "pendapatan_1.xlsx", build({
+        1: ["Order/adjustment ID", "Total settlement amount"], 2: ["1", 100], 3: ["2", 50.5], 4: ["1", -30]}))
+    (tmp_path / "costs.json").write_text('{"Tas": 10}', encoding="utf-8")
+    for _ in range(2):
+        got = reports.profit_report_from_exports(spark, *(str(tmp_path / p) for p in ("orders", "payouts", "costs.json", "out")))
+        total = Decimal("150.50")
+        assert {tuple(r) for r in got.collect()} == {
+            ("overview", 1, total), ("products", 2, total), ("skus", 2, total), ("daily", 0, Decimal(0)),
+            ("top10", 2, total), ("costs", 1, None)}
+
+
+def test_live_report_from_required_columns_only(spark, tmp_path):
+    heads = ["Kreator", "GMV yang didapat dari LIVE (Rp)", "Penonton", "Pesanan SKU (LIVE)"]
+    _write(tmp_path / "in", "live_1.xlsx", build({3: heads} | {
+        4 + i: [f"c{i % 5}", str(100 * i), str(10 + i), "1"] for i in range(15)}))
+    board = live_jobs.live_report_from_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"), creators=["c1", "c4"])
+    assert [r.creator for r in board.orderBy("rank").collect()] == ["c4", "c1"]
+    sessions = csv_files.read_csv(spark, str(tmp_path / "out" / "sessions"), live_jobs.EXPORT_SESSION_SCHEMA)
+    assert sessions.count() == 6 and sessions.where("segment_name is null").count() == 0
