@@ -7,6 +7,10 @@ difference cover. For any two places there is a shift below the period that
 takes both into the cover, so two equal long windows always share an anchor,
 wherever they stand. Around shared anchors only, whole windows are hashed and
 compared.
+
+Rows with equal hashes meet in one task. A passage that a large part of all
+documents holds would overload it, so such hashes are found in a sample first
+and settled apart, with partial aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.llm.rows import text_or_empty
+from lapak.session import written
 
 # Period and difference cover: every difference modulo the period occurs once.
 COVERS = {
@@ -33,6 +38,9 @@ COVERS = {
 }
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
+# A hash is common if it makes up at least this part of a sample's hashes, so there are 100,000 at most.
+_COMMON = 1 / 100_000
+_SAMPLED = 64  # the sample has one key in so many
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -104,6 +112,34 @@ def _for_each(make: Callable[[bytes, np.ndarray | None], np.ndarray], name: str)
     return rows
 
 
+def _common(sample: DataFrame, make: Callable[[bytes, np.ndarray | None], np.ndarray]) -> np.ndarray:
+    """The common hashes among those that ``make`` gives for a sample's texts, ascending.
+
+    Each stands in at least four of the texts, under different keys.
+    """
+    kind = sample.schema["key"].dataType.simpleString()
+    rows = sample.mapInArrow(_for_each(make, "hash"), f"key {kind}, hash long")
+    least = max(4, _COMMON * rows.count())
+    found = (rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("a"), F.max("key").alias("b"))
+             .where((F.col("n") >= least) & (F.col("a") != F.col("b"))).select("hash").collect())
+    return np.sort(np.array([r.hash for r in found], np.int64).view(np.uint64))
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Those of ``hashes`` that the ascending ``known`` holds."""
+    if not len(known):
+        return hashes[:0]
+    return hashes[known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes]
+
+
+def _first_keys(texts: DataFrame, make: Callable[[bytes, np.ndarray | None], np.ndarray], known: np.ndarray) -> DataFrame:
+    """The smallest key under which each of the ``known`` hashes stands: ``hash`` and ``common``."""
+    kind = texts.schema["key"].dataType.simpleString()
+    rows = (texts if len(known) else texts.limit(0)).mapInArrow(
+        _for_each(lambda t, _: _among(make(t, None), known), "hash"), f"key {kind}, hash long")
+    return written(rows.groupBy("hash").agg(F.min("key").alias("common")), "common-passages")
+
+
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", *, window: int = 50) -> DataFrame:
     """For every document with such windows, the hashes of those that also stand
     in a document with a smaller key: ``key`` and ``windows``.
@@ -115,18 +151,34 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
 
-    anchors = texts.mapInArrow(_for_each(
-        lambda t, _: _anchors(_word_hashes(t.split()), window, period)[1], "anchor"), f"key {kind}, anchor long")
-    same = Window.partitionBy("anchor")
+    def anchors_of(text: bytes, _: np.ndarray | None) -> np.ndarray:
+        return _anchors(_word_hashes(text.split()), window, period)[1]
+
+    def windows_of(text: bytes, _: np.ndarray | None) -> np.ndarray:
+        return _window_hashes(_word_hashes(text.split()), window)
+
+    def near_shared(text: bytes, anchors: np.ndarray) -> np.ndarray:
+        return _near_anchors(_word_hashes(text.split()), anchors.view(np.uint64), window, period)
+
+    sample = written(texts.where(F.pmod(F.xxhash64("key"), F.lit(_SAMPLED)) == 0), "passages-sample")
+    known = docs.sparkSession.createDataFrame(
+        [(int(h),) for h in _common(sample, anchors_of).view(np.int64)], "anchor long").withColumn("common", F.lit(True))
+
+    # rows of a common hash are settled already, and spread by key
+    anchors = (texts.mapInArrow(_for_each(anchors_of, "anchor"), f"key {kind}, anchor long")
+               .join(F.broadcast(known), "anchor", "left"))
+    same = Window.partitionBy("anchor", F.when(F.col("common"), F.xxhash64("key")))
     most, least, missing = F.max("key").over(same), F.min("key").over(same), F.max(F.col("key").isNull()).over(same)
-    shared = (anchors.withColumns({"_apart": (least != most) | (missing & least.isNotNull())}).where("_apart")
+    apart = F.col("common").isNotNull() | (least != most) | (missing & least.isNotNull())
+    shared = (anchors.withColumn("_apart", apart).where("_apart")
               .groupBy("key").agg(F.collect_set("anchor").alias("hashes")))
 
     near = texts.alias("t").join(shared.alias("s"), F.col("t.key").eqNullSafe(F.col("s.key"))).select("t.key", "text", "hashes")
-    windows = near.mapInArrow(_for_each(
-        lambda t, known: _near_anchors(_word_hashes(t.split()), known.view(np.uint64), window, period), "window"),
-        f"key {kind}, window long")
-    first = F.min("key").over(Window.partitionBy("window"))
+    firsts = _first_keys(texts, windows_of, _common(sample, windows_of)).withColumnRenamed("hash", "window")
+    windows = (near.mapInArrow(_for_each(near_shared, "window"), f"key {kind}, window long")
+               .join(F.broadcast(firsts), "window", "left"))
+    same = Window.partitionBy("window", F.when(F.col("common").isNotNull(), F.xxhash64("key")))
+    first = F.coalesce("common", F.min("key").over(same))
     later = (first < F.col("key")) | (F.col("key").isNull() & first.isNotNull())
     return (windows.withColumn("_later", later).where("_later").groupBy("key")
             .agg(F.collect_set("window").alias("windows")))

@@ -140,6 +140,17 @@ def test_repeated_passages(spark, width):
     assert [got[i] for i in range(len(texts))] == _cut_passages(texts, width)
 
 
+def test_passage_that_most_documents_hold(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_SAMPLED", 2)
+    common, own = sentences(3, 1, 60, 5000)[0], sentences(4, 60, 12, 5000)
+    texts = [f"{a} {common} {a}" if i % 3 else a for i, a in enumerate(own)]
+    sample = documents(spark, texts).selectExpr("doc_id as key", "text")
+    assert len(passages._common(sample, lambda t, _: passages._window_hashes(passages._word_hashes(t.split()), 50))) == 11
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in
+           passages.drop_repeated_passages(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == _cut_passages(texts, 50)
+
+
 def test_difference_covers_take_any_two_places_to_a_common_anchor():
     for period, cover in passages.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
