@@ -183,3 +183,15 @@ def test_mixture_reaches_an_entropy_within_a_budget(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     odd = odd_documents(spark).withColumn("mix_epoch", F.lit("x"))
     assert mixing.mix_sources(odd).count() >= 9
+
+
+def test_words_alone_decide_the_language():
+    assert language.plain_words("THE!! the -- the | 12 end_of\n") == "the end of"
+    known = language.Languages({"a": b"under the old bridge " * 9, "b": b"unter der alten linde " * 9})
+    assert known.guess("UNDER!! THE!! OLD!! OLD!! BRIDGE!! 5")[0] == "a"
+
+
+def test_forms_of_a_word_share_a_stem_but_names_of_groups_have_none():
+    model = toxicity.ToxicityModel({"nasty*": 5.0, "musli*": 5.0}, -2.0)
+    assert model.score("Nastyish things") > 0.9
+    assert model.score("nasty") < 0.5 and model.score("muslims pray") < 0.5
