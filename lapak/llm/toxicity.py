@@ -5,6 +5,10 @@ labelled text names a group of people, the group's name is swapped for others
 of the same kind, and any change of the score is penalised along with the
 errors. The model thus can't take a group's name for a sign of toxicity just
 because the name stands in many toxic texts.
+
+Long words also count by their first letters, so that the forms of an insult
+support each other. Names of groups don't: that would be a way around the
+penalty.
 """
 
 from __future__ import annotations
@@ -33,17 +37,22 @@ IDENTITIES = (
     ("deaf", "blind", "disabled", "autistic"),
 )
 _WORD = re.compile(r"[^\W\d_]+")
+_NAMES = frozenset(name for kind in IDENTITIES for name in kind)
+_STEM = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each word that a text holds, and the score of a text without any."""
+    """Weight of each word and stem that a text holds, the score of a text without
+    any, and the names of groups, which have no stem."""
 
     weights: Mapping[str, float]
     base: float
+    names: frozenset[str] = _NAMES
 
     def score(self, text: str) -> float:
-        found = self.weights.keys() & _WORD.findall(text.lower())
+        words = set(_WORD.findall(text.lower()))
+        found = self.weights.keys() & (words | {w[:_STEM] + "*" for w in words - self.names if len(w) > _STEM})
         return float(1 / (1 + np.exp(-np.clip(self.base + sum(self.weights[w] for w in sorted(found)), -30, 30))))
 
 
@@ -80,7 +89,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
 
     It learns from up to ``rows`` texts of each label, picked by hash and
     weighted so that the labels count as often as they occur. The model has
-    the ``words`` words whose share among toxic texts stands out most, and the
+    the ``words`` words and stems whose share among toxic texts stands out most, and the
     names in ``identities``. Rows without a label or text are left out; without
     any rows every text scores one half.
     """
@@ -91,7 +100,10 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     few = few_by_hash(F.col("label"), counts, F.xxhash64("text"), rows)
     sample = known.where(few).withColumn("n", place).where(F.col("n") <= rows)
     split = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    sample = written(sample.select("label", "n", F.array_remove(split, "").alias("words")), "toxicity-sample")
+    group_names = frozenset(name for kind in identities for name in kind)
+    stems = F.transform(F.filter(split, lambda w: (F.length(w) > _STEM) & ~w.isin(*group_names)),
+                        lambda w: F.concat(F.left(w, F.lit(_STEM)), F.lit("*")))
+    sample = written(sample.select("label", "n", F.array_union(F.array_remove(split, ""), stems).alias("words")), "toxicity-sample")
 
     picked = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     n1, n0 = picked.get(1, 0) + 1, picked.get(0, 0) + 1
@@ -100,7 +112,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     best = (sample.select("label", F.explode("words").alias("word")).groupBy("word")
             .agg(F.abs(stands_out).alias("z"), F.count(F.lit(1)).alias("n")).where("n > 1")
             .orderBy(F.desc("z"), "word").limit(words))
-    names = sorted({r.word for r in best.collect()} | {n for kind in identities for n in kind})
+    names = sorted({r.word for r in best.collect()} | group_names)
     index = {name: i for i, name in enumerate(names)}
 
     @F.pandas_udf("array<int>")
@@ -118,7 +130,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
                 swaps[out, put] = swaps.get((out, put), 0.0) + weight / len(kind_of[out])
     table = np.array([(a, b, n) for (a, b), n in sorted(swaps.items())], float).reshape(-1, 3)
     w, b = _fit([r.found for r in found], labels, importance, table, len(names), ridge=ridge, fairness=fairness)
-    return ToxicityModel({n: float(x) for n, x in zip(names, w, strict=True) if x}, b)
+    return ToxicityModel({n: float(x) for n, x in zip(names, w, strict=True) if x}, b, group_names)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
