@@ -5,11 +5,17 @@ of shards) as one JSON object each and explodes the entries. A missing path
 is an empty catalog; a file that is not an object of names to numbers fails
 the job rather than silently becoming an empty catalog. Names keep their
 exact text: non-ASCII characters are written literally, spaces are kept.
+
+A catalog that is edited in place keeps its versions in a folder inside its
+own. A version counts once its name is logged there, after all of its files
+are written, so a job that dies halfway leaves the catalog as it was.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +30,36 @@ ENTRY = r'"(?:[^"\\]|\\.)*+"\s*:\s*-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=\
 # Entries per written JSON object; bounds the size of any one group and file.
 ENTRIES_PER_FILE = 100_000
 
+VERSIONS = "_versions"
+VERSION_SCHEMA = "number bigint, folder string"
 
-def load_cost_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read catalog JSON at ``path``: one row per name, product_name and unit_cost."""
+
+def _if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path doesn't exist."""
     try:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return read()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], CATALOG_SCHEMA)
+            return None
         raise
+
+
+def _last_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the catalog's last version; 0 and ``path`` if it was never edited in place."""
+    if path.endswith(".json"):
+        return 0, path
+    log = _if_there(lambda: spark.read.schema(VERSION_SCHEMA).json(f"{path}/{VERSIONS}/log"))
+    last = log.orderBy(F.desc("number"), "folder").first() if log else None
+    return (last.number, f"{path}/{VERSIONS}/{last.folder}") if last else (0, path)
+
+
+def load_cost_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read catalog JSON at ``path``, its last version if it has several: one row
+    per name, product_name and unit_cost."""
+    current = _last_version(spark, path.rstrip("/"))[1]
+    found = _if_there(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(current))
+    if found is None:
+        return spark.createDataFrame([], CATALOG_SCHEMA)
     # Spark's readers pass over files without any bytes
     if found.select("path").count() < len(found.inputFiles()):
         raise ValueError(f"an empty cost catalog file under {path} is not a JSON object of product names to numbers")
@@ -60,3 +87,15 @@ def export_cost_catalog(costs: DataFrame, path: str) -> int:
         F.to_json(F.map_from_entries(F.collect_list(F.struct("product_name", "unit_cost")))).alias("value"))
     objects.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").text(path)
     return buckets
+
+
+def replace_cost_catalog(costs: DataFrame, path: str) -> None:
+    """Make ``costs`` the catalog at the folder ``path``, as a new version.
+
+    ``costs`` may be derived from the catalog itself. Earlier versions stay on
+    disk and are no longer read.
+    """
+    spark, path = costs.sparkSession, path.rstrip("/")
+    number, folder = _last_version(spark, path)[0] + 1, uuid.uuid4().hex
+    export_cost_catalog(costs, f"{path}/{VERSIONS}/{folder}")
+    spark.createDataFrame([(number, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/{VERSIONS}/log")

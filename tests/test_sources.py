@@ -7,8 +7,10 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapak.operators.settlement import ORDER_TIME_CANDIDATES
+from lapak.plans import costs as cost_jobs
 from lapak.plans import live as live_jobs
 from lapak.plans import reports
 from lapak.sources import cost_catalog, csv_files, workbooks
@@ -178,3 +180,15 @@ def test_live_report_from_required_columns_only(spark, tmp_path):
     assert [r.creator for r in board.orderBy("rank").collect()] == ["c4", "c1"]
     sessions = csv_files.read_csv(spark, str(tmp_path / "out" / "sessions"), live_jobs.EXPORT_SESSION_SCHEMA)
     assert sessions.count() == 6 and sessions.where("segment_name is null").count() == 0
+
+
+def test_edited_catalog_survives_a_failed_edit(spark, tmp_path):
+    store, kinds = str(tmp_path / "costs"), "edit_seq long, action string, product_name string, unit_cost decimal(18,2)"
+    cost_catalog.export_cost_catalog(spark.createDataFrame([("Tas", Decimal("5.00"))], cost_catalog.CATALOG_SCHEMA), store)
+    for n, name in enumerate(["Topi", "Baju"]):
+        edits = spark.createDataFrame([(n, "upsert", name, Decimal("7.00"))], kinds)
+        cost_jobs.apply_edits_to_store(spark, store, edits)
+    broken = edits.withColumn("product_name", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        cost_jobs.apply_edits_to_store(spark, store, broken)
+    assert {r.product_name for r in cost_catalog.load_cost_catalog(spark, store).collect()} == {"Tas", "Topi", "Baju"}
