@@ -1,17 +1,19 @@
 """Run one job over a tables folder from the command line.
 
-    python -m lapak JOB TABLES [--out PATH] [--format parquet|csv] [--show N]
+    python -m lapak JOB TABLES [--set NAME=VALUE]... [--out PATH] [--format parquet|csv] [--show N]
 
 JOB is any job of ``lapak.plans.profit``, ``lapak.plans.live``,
 ``lapak.plans.costs`` or ``lapak.plans.reports`` (``python -m lapak --list``
 prints them). Without ``--out`` the first rows are shown; with it the result
-is written (replacing earlier output at that path).
+is written (replacing earlier output at that path). ``--set`` gives the job a
+parameter; its value is read as JSON, or else taken as text.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from lapak.plans import costs, live, profit, reports
@@ -28,10 +30,22 @@ def jobs() -> dict:
     return found
 
 
+def parameter(setting: str) -> tuple[str, object]:
+    """Name and value of a ``NAME=VALUE`` setting."""
+    name, equals, value = setting.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{setting!r} is not NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m lapak", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
+    parser.add_argument("--set", type=parameter, action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--show", type=int, default=20)
@@ -46,7 +60,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if spark is None:
         from lapak.session import build_session
         spark = build_session()
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **dict(args.set))
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

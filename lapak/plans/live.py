@@ -58,12 +58,15 @@ def live_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
     return live.with_quality_warnings(live.live_quality_checks(_rated(spark, tables)))
 
 
-def filter_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    return live.scored_sessions(live.filter_sessions(_sessions(spark, tables)))
+def filter_sessions(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    """Scored sessions that meet ``selection`` (``score_range``, ``creators``, ``dates``, ``segments``)."""
+    if selection.get("segments") is not None:
+        selection["segment_table"] = creator_segments(spark, tables)
+    return live.scored_sessions(live.filter_sessions(_sessions(spark, tables), **selection))
 
 
-def low_performers(spark: SparkSession, tables: str) -> DataFrame:
-    return live.with_low_performer_warning(live.low_performers(_sessions(spark, tables)))
+def low_performers(spark: SparkSession, tables: str, below: float = 40.0) -> DataFrame:
+    return live.with_low_performer_warning(live.low_performers(_sessions(spark, tables), below))
 
 
 def live_kpis(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,16 +101,16 @@ def creator_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     return live.creator_leaderboard(_sessions(spark, tables))
 
 
-def top_creators(spark: SparkSession, tables: str) -> DataFrame:
-    return live.top_creators(_rated(spark, tables))
+def top_creators(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    return live.top_creators(_rated(spark, tables), k)
 
 
 def top_session_profile(spark: SparkSession, tables: str) -> DataFrame:
     return live.top_session_profile(_sessions(spark, tables))
 
 
-def first_creators(spark: SparkSession, tables: str) -> DataFrame:
-    return live.first_creators(_rated(spark, tables))
+def first_creators(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    return live.first_creators(_rated(spark, tables), k)
 
 
 def format_creator_table(spark: SparkSession, tables: str) -> DataFrame:

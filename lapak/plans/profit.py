@@ -60,20 +60,21 @@ def report_overview(spark: SparkSession, tables: str) -> DataFrame:
     return profit.report_overview(_settled(spark, tables), _costs(spark, tables))
 
 
-def top_products_by_profit(spark: SparkSession, tables: str) -> DataFrame:
-    return portfolio.top_products_by_profit(_products(spark, tables), k=10)
+def top_products_by_profit(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    return portfolio.top_products_by_profit(_products(spark, tables), k)
 
 
-def top_products_by_revenue(spark: SparkSession, tables: str) -> DataFrame:
-    return portfolio.top_products_by_revenue(_products(spark, tables), k=10)
+def top_products_by_revenue(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    return portfolio.top_products_by_revenue(_products(spark, tables), k)
 
 
 def products_by_margin(spark: SparkSession, tables: str) -> DataFrame:
     return portfolio.products_by_margin(_products(spark, tables))
 
 
-def filter_products(spark: SparkSession, tables: str) -> DataFrame:
-    return portfolio.filter_products(_products(spark, tables))
+def filter_products(spark: SparkSession, tables: str, min_revenue: float = 0, min_profit: float = 0,
+                    min_margin: float = 0) -> DataFrame:
+    return portfolio.filter_products(_products(spark, tables), min_revenue, min_profit, min_margin)
 
 
 def filtered_reconciliation(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from lapak.__main__ import main
 from lapak.plans import costs, live, profit
 
 BATCH_JOBS = {name: getattr(module, name) for module in (profit, live, costs)
@@ -72,3 +73,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "order_status" in line)
     assert "EqualTo(order_status,Selesai)" in scan and "IsNotNull(order_id)" in scan
     assert "buyer_message" not in scan and "created_time" not in scan
+
+
+def test_jobs_take_parameters_from_the_command_line(spark, small_tables, tmp_path):
+    out = str(tmp_path / "top")
+    assert main(["top_products_by_profit", small_tables, "--set", "k=3", "--out", out], spark) == 0
+    assert spark.read.parquet(out).count() == 3
+    assert main(["filter_sessions", small_tables, "--set", "score_range=[101, 102]", "--out", out], spark) == 0
+    assert spark.read.parquet(out).count() == 0
