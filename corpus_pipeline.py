@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut later copies of runs of three lines or more. Documents of which
-    nothing is left were copies as a whole, and go."""
+    """Cut later copies of runs of three lines or 50 words or more. Documents of
+    which nothing is left were copies as a whole, and go."""
     cut = line_runs.drop_repeated_runs(docs)
     gone = (F.col("n_removed") > 0) & (F.length(F.regexp_replace("text", r"\s+", "")) == 0)
     left = cut.where(~gone).withColumn("n_chars", F.when(

@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's text without later copies of runs of three lines or more."""
+    """Each document's text without later copies of runs of three lines or 50 words or more."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return line_runs.drop_repeated_runs(docs)
 

@@ -1,16 +1,16 @@
 """Removal of repeated runs of lines.
 
 Every line with a word gets an id, and every place in a document starts a
-suffix of its sequence of ids. Prefix doubling names the suffixes by their
-first 1, 2, 4, ... lines: the name for 2h lines joins the names for h lines of
-a place and of the place h lines on. Suffixes with equal names stand together
-in the suffix array, in an interval whose common prefix has at least that many
-lines. A place whose name nobody shares is dropped at once, so each doubling
-works on repeated lines only.
-
-The doubling ends at the length of the shortest run to remove. Longer repeated
-runs are chains of such intervals at successive places, and are put together
-again from them.
+suffix of its sequence of ids. The suffixes are named by their first line, then
+by their first two, and so on: the name for one line more joins the names of a
+place and of the next place. Suffixes with equal names stand together in the
+suffix array, in an interval whose common prefix has at least that many lines.
+A place whose name nobody shares is dropped at once, so each step works on
+repeated lines only.
+
+The names end at the number of lines from which any repeated run is removed.
+Longer runs are chains of such intervals at successive places, and are put
+together again from them. Intervals of fewer lines count if they hold many words.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ _DOC = ("_id", "_copy")
 
 
 def _suffixes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """A row for each line with a word: its document, place, line number and id."""
+    """A row for each line with a word: its document, place, line number, id and number of words."""
     body = text_or_empty(text)
     lines = F.filter(
         F.transform(F.split(body, "\n"), lambda line, i: F.when(
-            F.trim(line, F.lit(SPACES)) != "", F.struct(i.alias("line"), F.xxhash64(line).alias("name")))),
+            F.trim(line, F.lit(SPACES)) != "", F.struct(
+                i.alias("line"), F.xxhash64(line).alias("name"),
+                F.size(F.split(F.trim(line, F.lit(SPACES)), r"[ \t-\r]+")).alias("words")))),
         lambda x: x.isNotNull())
     return (docs.select(F.col(key).alias("_id"), F.xxhash64(body).alias("_copy"), F.posexplode(lines).alias("place", "_line"))
-            .select(*_DOC, "place", "_line.line", "_line.name"))
+            .select(*_DOC, "place", "_line.line", "_line.name", "_line.words"))
 
 
 def _shared(suffixes: DataFrame) -> DataFrame:
@@ -44,41 +46,58 @@ def _shared(suffixes: DataFrame) -> DataFrame:
     return splittable_join(suffixes.drop("first"), names, ["name"])
 
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = 3) -> DataFrame:
-    """Maximal runs of at least ``min_lines`` lines that an earlier place holds too.
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = 3,
+                  min_words: int = 50) -> DataFrame:
+    """Maximal runs of at least ``min_lines`` lines or ``min_words`` words that an
+    earlier place holds too.
 
     Lines without a word don't count. "Earlier" goes by key (rows without one
     last), then by place in the text. The result has a row for each run: the
     document (``_id``, and ``_copy``, a hash of its text), and the numbers of
     its first and last line from 0.
     """
-    suffixes = written(_suffixes(docs, key, text), "line-suffixes")
     document = Window.partitionBy(*_DOC).orderBy("place")
-    shared, depth = written(_shared(suffixes), "line-runs").withColumn("end", F.col("line")), 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ahead = document.rangeBetween(step, step)
+    here = F.struct(F.col("_id").isNull().alias("none"), *_DOC, "place")
+
+    def later(shared: DataFrame, depth: int) -> DataFrame:
+        return shared.where(here > F.col("first")).select(
+            *_DOC, "place", "line", "end", (F.col("place") + depth - 1).alias("reach"))
+
+    shared = written(_shared(written(_suffixes(docs, key, text), "line-suffixes")), "line-runs")
+    shared = shared.withColumn("end", F.col("line")).withColumn("run_words", F.col("words"))
+    found = None
+    for depth in range(1, min_lines):
+        wordy = later(shared.where(F.col("run_words") >= min_words), depth)
+        found = wordy if found is None else found.unionByName(wordy)
+        ahead = document.rangeBetween(1, 1)
         longer = (shared.withColumn("_next", F.max("name").over(ahead)).withColumn("end", F.max("end").over(ahead))
+                  .withColumn("run_words", F.col("words") + F.max("run_words").over(ahead))
                   .where(F.col("_next").isNotNull()).withColumn("name", F.xxhash64("name", "_next")).drop("_next"))
-        depth += step
         shared = written(_shared(written(longer, "line-suffixes")), "line-runs")
-    here = F.struct(F.col("_id").isNull().alias("none"), *_DOC, "place")
-    later = shared.where(here > F.col("first")).select(*_DOC, "place", "line", "end").distinct()
-    chain = F.col("place") - F.row_number().over(document)
-    return (later.withColumn("_chain", chain).groupBy(*_DOC, "_chain")
-            .agg(F.min("line").alias("first_line"), F.max("end").alias("last_line")).drop("_chain"))
-
-
-def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = 3) -> DataFrame:
+    last = later(shared, max(min_lines, 1))
+    runs = (last if found is None else found.unionByName(last)).groupBy(*_DOC, "place", "line").agg(
+        F.max("end").alias("end"), F.max("reach").alias("reach"))
+    # a run goes on where the next interval starts at the next place or before the run's end
+    before = document.rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = F.col("place") <= F.greatest(F.max("reach").over(before), F.max("place").over(before) + 1)
+    starts = F.when(goes_on, 0).otherwise(1)
+    return (runs.withColumn("_starts", starts).withColumn("_chain", F.sum("_starts").over(document))
+            .groupBy(*_DOC, "_chain").agg(F.min("line").alias("first_line"), F.max("end").alias("last_line")).drop("_chain"))
+
+
+def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = 3,
+                       min_words: int = 50) -> DataFrame:
     """Cut every later copy of a repeated run of lines out of its text.
 
+    A run counts from ``min_lines`` lines or ``min_words`` words on.
+
     Adds ``n_lines``, ``n_removed`` (lines, before and removed) and leaves the
     rest of each row alone. A null text stays null, with one empty line. Rows
     that repeat another row's key and text count as the same document and get
     the same result. Columns of these names are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    runs = (repeated_runs(docs, key, text, min_lines).groupBy(*_DOC)
+    runs = (repeated_runs(docs, key, text, min_lines, min_words).groupBy(*_DOC)
             .agg(F.collect_list(F.struct("first_line", "last_line")).alias("_runs")))
     rows = splittable_join(docs.withColumn("_id", F.col(key)).withColumn("_copy", F.xxhash64(text_or_empty(text))),
                            runs, list(_DOC), "left")

@@ -115,6 +115,15 @@ def test_repeated_line_runs(spark, least):
     assert [got[i] for i in range(len(texts))] == _cut_lines(texts, least)
 
 
+def test_long_passages_of_few_lines(spark):
+    long, half, other = sentences(11, 1, 50)[0], sentences(12, 2, 25), sentences(13, 8, 10)
+    texts = ["\n".join([long, other[0], *half]), f"{other[1]}\n\n{long}\n{other[2]}", "\n".join([other[3], half[0], " ", half[1]]),
+             f"{half[1]}\n{half[0]}", long, f"{long}\n{other[0]}\n{other[4]}", f"{other[5]}\n{other[0]}"]
+    want = [texts[0], f"{other[1]}\n\n{other[2]}", other[3], texts[3], "", other[4], texts[6]]
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def _cut_passages(texts, width):
     seen, out = {}, []
     for i, text in enumerate(texts):
