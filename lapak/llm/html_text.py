@@ -27,15 +27,20 @@ BLOCKS = frozenset(
     "thead tr ul".split())
 # Elements that never hold an article's text.
 SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script "
     "select style svg template textarea video".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words in an element's class or id that mark what surrounds an article.
+# Words in an element's class or id that mark what surrounds an article, or an
+# element around both, such as a "layout has-sidebar".
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disqus footer menu modal nav navbar navigation newsletter notice notification pager "
     "pagination popup promo promoted promotion related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Those of elements that can have more running text than the article.
+WORDY_MARKS = frozenset(
+    "comment comments consent cookie cookies copyright disqus modal newsletter notice notification popup replies "
+    "reply signup subscribe".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body", "main"}
@@ -44,10 +49,10 @@ _HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "bod
 class Element:
     """A node of the page: its tag and, in order, its texts and child elements."""
 
-    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "marks", "plain", "clear", "holds", "holds_clear", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.parts = tag, parent, []
+        self.tag, self.parent, self.parts, self.marks = tag, parent, [], frozenset()
 
 
 def _surrounds(tag: str, attributes: dict[str, str | None], inside: bool) -> bool:
@@ -56,14 +61,21 @@ def _surrounds(tag: str, attributes: dict[str, str | None], inside: bool) -> boo
         return False
     if tag in SKIPPED or (tag == "header" and not inside) or (attributes.get("role") or "").lower() in ROLES:
         return True
-    if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I):
-        return True
+    return "hidden" in attributes or bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I))
+
+
+def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """What speaks for an element standing around an article, though it may also hold it."""
+    if tag == "form":
+        return frozenset({tag})
     named = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return not MARKS.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+    if tag in ("main", "article") or named == " ":
+        return frozenset()
+    return MARKS.intersection(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
 
 
 class _Page(HTMLParser):
-    """Builds the tree of a page's elements, without those that surround its article."""
+    """Builds the tree of a page's elements, without those that never hold its article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -89,6 +101,7 @@ class _Page(HTMLParser):
             self.skipping.append(tag)
         else:
             self.open = self._add(tag)
+            self.open.marks = _marks(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -141,6 +154,52 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _holds_article(element: Element, region: Element) -> bool:
+    """Whether a marked element holds the article of its region of the page, rather than standing beside it."""
+    if "main" in element.holds:
+        return True
+    if region.holds_clear & {"article", "main"} or (element.marks & WORDY_MARKS and "h1" not in element.holds):
+        return False
+    if "article" in element.holds:
+        return "h1" in element.holds or element.plain >= region.clear
+    return 2 * element.plain > region.plain
+
+
+def _drop_marked(body: Element) -> None:
+    """Take out the marked elements that stand around the article, and keep those that it stands in.
+
+    The body, each article or main element and each marked element that is
+    kept are regions, and decide about the marked elements directly in them.
+    """
+    nodes = _in_order(body)
+    if not any(n.marks for n in nodes):
+        return
+    for node in reversed(nodes):
+        inner = [p for p in node.parts if isinstance(p, Element)]
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.plain = 0 if node.tag == "a" else own + sum(c.plain for c in inner)
+        node.clear = 0 if node.tag == "a" else own + sum(c.clear for c in inner if not c.marks)
+        tags = [c for c in inner if c.tag in ("article", "main", "h1") and c.plain]
+        node.holds = frozenset(c.tag for c in tags).union(*[c.holds for c in inner])
+        node.holds_clear = frozenset(c.tag for c in tags if not c.marks).union(*[c.holds_clear for c in inner if not c.marks])
+    regions = [body]
+    while regions:
+        region = regions.pop()
+        marked, rest = [], [region]
+        while rest:
+            for part in rest.pop().parts:
+                if isinstance(part, Element):
+                    (marked if part.marks else regions if part.tag in ("article", "main") else rest).append(part)
+        holding = [e for e in marked if _holds_article(e, region)]
+        if any(e.holds & {"article", "main"} for e in holding):
+            holding = [e for e in holding if e.holds & {"article", "main"}]
+        for element in holding:
+            element.marks = frozenset()
+        regions += holding
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.marks]
+
+
 def _measure(nodes: list[Element]) -> None:
     """Count characters, tags and those in links, then set densities and their sums."""
     for node in reversed(nodes):
@@ -218,6 +277,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     body = next((p for p in page.root.parts if isinstance(p, Element) and p.tag == "body"), page.root)
+    _drop_marked(body)
     return "\n".join(_blocks(_main_element(body)))
 
 

@@ -78,6 +78,23 @@ def test_main_text(article, text):
     assert html_text.main_text(PAGE % article) == text
 
 
+ARTICLE = "<h1>Head</h1><p>First paragraph of some length here.</p><p>Second one, also long enough.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>%s</article><div class=sidebar>Read this too, it is long.</div></div>",
+    "<form id=page><div><main>%s</main></div><div class=newsletter>Get our letter each week.</div></form>",
+    "<div class='post comments-open'>%s<div id=comments><p>A comment.</p></div></div>",
+    "<main><div class='sidebar-right'>%s</div></main><div class=related><article>Another one</article></div>",
+    "<article><div class='text share-enabled'>%s</div><div class=share>Share this</div></article>",
+    "<article>%s</article><div id=comments><article>" + "A much longer comment. " * 20 + "</article></div>",
+    "<div>%s</div><div class=related><article><h3>Other news</h3></article></div>",
+])
+def test_marked_elements_around_and_beside_an_article(page):
+    text = "Head\nFirst paragraph of some length here.\nSecond one, also long enough."
+    assert html_text.main_text(f"<body>{page % ARTICLE}</body>") == text
+
+
 def test_pages_without_markup(spark):
     pages = spark.createDataFrame([(None,), ("",), ("plain words",), ("<p>a<p>b</div></p>",)], "html string")
     assert [r.t for r in pages.select(html_text.extract_text("html").alias("t")).collect()] == ["", "", "plain words", "a\nb"]
