@@ -5,7 +5,8 @@ few of them are links and lowered where most are. An element's density sum adds
 up the densities of its children, so it is largest for the element that
 directly holds the paragraphs of an article. The least density on the way from
 there up to the body is the threshold for further parts of the article
-elsewhere in the page.
+elsewhere in the page. A headline, an intro or a last section is less dense, so
+text beside the article that isn't mostly links is kept too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ MARKS = frozenset(
 WORDY_MARKS = frozenset(
     "comment comments consent cookie cookies copyright disqus modal newsletter notice notification popup replies "
     "reply signup subscribe".split())
+# Elements whose text counts beside an article however short it is; other text there needs LEAST_TEXT characters.
+PROSE = frozenset("blockquote dd figcaption h1 h2 h3 h4 h5 h6 p pre td".split())
+LEAST_TEXT = 40
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body", "main"}
@@ -220,7 +224,8 @@ def _measure(nodes: list[Element]) -> None:
 
 
 def _main_element(body: Element) -> Element:
-    """The smallest element that holds all dense parts of the page."""
+    """The page's article or main element if most of the text is in it, else the
+    body with the smallest element that holds all dense parts and the text beside it."""
     nodes = _in_order(body)
     _measure(nodes)
     best = max(nodes, key=lambda n: n.total)
@@ -235,7 +240,34 @@ def _main_element(body: Element) -> Element:
     main = best
     while main is not body and any(not _holds(main, n) for n in dense):
         main = main.parent
-    return main
+    _drop_labels(main, body)
+    return body
+
+
+def _is_text(parts: list[Element | str]) -> bool:
+    """Whether neighbouring parts of a page are text, rather than links or a short label."""
+    inner = [p for p in parts if isinstance(p, Element)]
+    chars = sum(len("".join(p.split())) for p in parts if isinstance(p, str)) + sum(e.chars for e in inner)
+    if 2 * sum(e.link_chars for e in inner) >= chars:
+        return False
+    return chars >= LEAST_TEXT or any(n.tag in PROSE and n.chars > n.link_chars for e in inner for n in _in_order(e))
+
+
+def _drop_labels(main: Element, body: Element) -> None:
+    """Take out what stands beside ``main``, or beside an element around it, and isn't text."""
+    while main is not body:
+        kept, line = [], []
+        for part in [*main.parent.parts, None]:
+            if isinstance(part, str) or (part and part is not main and part.tag not in BLOCKS):
+                line.append(part)  # inline parts in a row belong together
+                continue
+            if _is_text(line):
+                kept += line
+            line = []
+            if part and (part is main or _is_text([part])):
+                kept.append(part)
+        main.parent.parts = kept
+        main = main.parent
 
 
 def _holds(outer: Element, node: Element | None) -> bool:

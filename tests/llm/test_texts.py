@@ -95,6 +95,16 @@ def test_marked_elements_around_and_beside_an_article(page):
     assert html_text.main_text(f"<body>{page % ARTICLE}</body>") == text
 
 
+def test_text_beside_the_densest_part():
+    part = "\n".join("letters " * 60 + f"{i}." for i in range(5))
+    paragraphs = "".join(f"<p>{p}</p>" for p in part.split("\n"))
+    page = (f"<body><div>My site</div><ul><li><a href=a>One page</a><li><a href=b>Another page</a></ul><h1>A short headline</h1>"
+            f"<div><div><p>An intro.</p></div><div>{paragraphs}</div><div>A last section that stands in an <b>element</b> of its own.</div>"
+            f"</div><a href=c>Home</a> | <a href=d>News</a></body>")
+    assert html_text.main_text(page) == (
+        f"A short headline\nAn intro.\n{part}\nA last section that stands in an element of its own.")
+
+
 def test_pages_without_markup(spark):
     pages = spark.createDataFrame([(None,), ("",), ("plain words",), ("<p>a<p>b</div></p>",)], "html string")
     assert [r.t for r in pages.select(html_text.extract_text("html").alias("t")).collect()] == ["", "", "plain words", "a\nb"]
