@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapak.llm.rows import text_or_empty, words_of
 
-SHARE = 1 / 8
+SHARE = 3 / 8
 
 
 def _shingles(words: Column, length: int) -> Column:

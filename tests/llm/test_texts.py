@@ -147,7 +147,7 @@ def test_sketch_estimates_containment(spark):
     docs = documents(spark, [" ".join(book), " ".join(book[100:200]), " ".join(page), "", None, "three words only"])
     s = {r.doc_id: r.s for r in docs.select("doc_id", sketch.sketch("text").alias("s")).collect()}
     assert s[3] == s[4] == [] and len(s[5]) == 1 and s[0] == sorted(set(s[0]))
-    assert abs(len(s[0]) - 7196 / 8) < 100
+    assert abs(len(s[0]) - 7196 * sketch.SHARE) < 100
     pairs = docs.select("doc_id", sketch.sketch("text").alias("b")).crossJoin(
         docs.where("doc_id = 1").select(sketch.sketch("text").alias("a")))
     near = {r.doc_id: r.c for r in pairs.select("doc_id", sketch.containment("a", "b").alias("c")).collect()}
@@ -156,6 +156,15 @@ def test_sketch_estimates_containment(spark):
     assert merged == sorted({*s[1], *s[2]})
 
 
+def test_sketches_of_short_texts_find_edited_copies(spark):
+    texts = [sentences(i, 1, 60, 5000)[0].split() for i in range(400)]
+    pairs = spark.createDataFrame([(" ".join(t), " ".join(t[:45] + o[:15])) for t, o in zip(texts, texts[1:], strict=False)],
+                                  "text string, edited string")
+    near = [r.c for r in pairs.select(sketch.sketch("text").alias("a"), sketch.sketch("edited").alias("b"))
+            .select(sketch.containment("a", "b").alias("c")).collect()]
+    assert sum(c < 0.3 for c in near) <= 1 and min(near) > 0
+
+
 def _figures(text):
     words = text.split()
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
