@@ -38,13 +38,13 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
     """A dictionary for each language that ``docs`` names.
 
     It holds up to ``texts`` samples of up to ``characters`` characters each,
-    from rows picked by hash, so the driver gets at most a hundred thousand
+    from distinct texts picked by hash, so the driver gets at most a hundred thousand
     characters for each language. Rows without a language or text are left out.
     """
     sample = docs.select(F.col(lang).alias("lang"), F.substring(text, 1, characters).alias("sample"),
                          F.xxhash64(text).alias("place")).where("lang is not null and sample <> ''")
-    counts = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
-    sample = sample.where(few_by_hash(F.col("lang"), counts, F.col("place"), texts))
+    counts = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.countDistinct("place").alias("n")).collect()}
+    sample = sample.where(few_by_hash(F.col("lang"), counts, F.col("place"), texts)).distinct()
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "sample"))
     picked = sample.withColumn("n", first).where(F.col("n") <= texts).select("lang", "sample", "n").collect()
     out: dict[str, list[str]] = {}

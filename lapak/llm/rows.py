@@ -25,10 +25,12 @@ def words_of(text: Column) -> Column:
 
 
 def few_by_hash(group: Column, counts: Mapping[object, int], place: Column, rows: int) -> Column:
-    """True for about three times ``rows`` rows of each group, those with the lowest hash.
+    """True for about three times ``rows`` texts of each group, those with the lowest hash.
 
     Picking exactly ``rows`` of these takes one small task for each group,
-    however many rows the table has. ``counts`` has the size of each group.
+    however many texts the table has. ``counts`` has the number of distinct
+    texts of each group. Copies of a text share its hash, so all or none of
+    them are chosen, and must be reduced to one before texts are counted off.
     """
     chosen = F.lit(False)
     for name, count in counts.items():

@@ -87,23 +87,26 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
                    identities: Sequence[Sequence[str]] = IDENTITIES) -> ToxicityModel:
     """Fit a ``ToxicityModel`` to labelled rows.
 
-    It learns from up to ``rows`` texts of each label, picked by hash and
-    weighted so that the labels count as often as they occur. The model has
+    It learns from up to ``rows`` distinct texts of each label, picked by hash.
+    Each counts as often as it occurs, and the rows of the texts that weren't
+    picked are shared out evenly, so that the labels keep their weight. The model has
     the ``words`` words and stems whose share among toxic texts stands out most, and the
     names in ``identities``. Rows without a label or text are left out; without
     any rows every text scores one half.
     """
     known = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).where(
         "label is not null and text is not null")
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    sizes = known.groupBy("label").agg(F.count("text").alias("n"), F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
+    counts = {r.label: r.n for r in sizes}
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    few = few_by_hash(F.col("label"), counts, F.xxhash64("text"), rows)
-    sample = known.where(few).withColumn("n", place).where(F.col("n") <= rows)
+    few = few_by_hash(F.col("label"), {r.label: r.texts for r in sizes}, F.xxhash64("text"), rows)
+    distinct = known.where(few).groupBy("label", "text").agg(F.count(F.lit(1)).alias("copies"))
+    sample = distinct.withColumn("n", place).where(F.col("n") <= rows)
     split = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     group_names = frozenset(name for kind in identities for name in kind)
     stems = F.transform(F.filter(split, lambda w: (F.length(w) > _STEM) & ~w.isin(*group_names)),
                         lambda w: F.concat(F.left(w, F.lit(_STEM)), F.lit("*")))
-    sample = written(sample.select("label", "n", F.array_union(F.array_remove(split, ""), stems).alias("words")), "toxicity-sample")
+    sample = written(sample.select("label", "n", "copies", F.array_union(F.array_remove(split, ""), stems).alias("words")), "toxicity-sample")
 
     picked = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     n1, n0 = picked.get(1, 0) + 1, picked.get(0, 0) + 1
@@ -119,9 +122,10 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     def numbers(rows: pd.Series) -> pd.Series:
         return pd.Series([[index[w] for w in row if w in index] for row in rows])
 
-    found = sample.select("label", "n", numbers("words").alias("found")).orderBy("label", "n").collect()
+    found = sample.select("label", "n", "copies", numbers("words").alias("found")).orderBy("label", "n").collect()
     labels = np.array([r.label for r in found], float)
-    importance = np.array([counts[r.label] / picked[r.label] for r in found], float)
+    others = {label: (counts[label] - sum(r.copies for r in found if r.label == label)) / n for label, n in picked.items()}
+    importance = np.array([r.copies + others[r.label] for r in found], float)
     swaps: dict[tuple[int, int], float] = {}
     kind_of = {index[n]: [index[o] for o in kind if o != n] for kind in identities for n in kind}
     for row, weight in zip(found, importance, strict=True):

@@ -59,6 +59,24 @@ def test_toxicity_learns_insults_and_not_groups(spark):
     assert toxicity.learn_toxicity(docs.limit(0)).score("anything") == 0.5
 
 
+def test_copies_of_a_text_take_one_place_in_a_sample(spark):
+    # made-up sentences; the one with the lowest hash is repeated
+    def repeated(docs):
+        first = docs.orderBy(F.xxhash64("text")).limit(1)
+        return first.first().text, docs.unionByName(first.crossJoin(spark.range(500).select()))
+
+    text, docs = repeated(documents(spark, [_talk("aa", i) for i in range(100)]))
+    known = language.learn_dictionaries(docs, texts=20)["en"].decode()
+    assert known.count(language.plain_words(text)) == 1 and len(known) > 20 * 200
+
+    plain = sentences(1, 200, 12)
+    toxic = repeated(spark.createDataFrame([(t, 1) for t in plain[:100]], "text string, toxic int"))[1]
+    rest = spark.createDataFrame([(t, 0) for t in plain[100:]], "text string, toxic int")
+    insults = spark.createDataFrame([(f"{t} blorph", 1) for t in plain[:100]], "text string, toxic int")
+    model = toxicity.learn_toxicity(toxic.unionByName(rest).unionByName(insults), rows=100)
+    assert model.weights.get("blorph", 0.0) > 0.5
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice">We use cookies &amp; more.</div>%s<aside>Read also</aside>
 <div id="comments"><p>A reader's rather long comment on the article, with much to say about it.</p></div>
