@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapak.llm import html_text, language, line_runs, mixing, passages, quality, simhash, tokens, toxicity
+from lapak.llm import (filter_audit, html_text, language, line_runs, mixing, passages, personal_data, quality, simhash, tokens,
+                       toxicity)
 from lapak.sources.tables import read_table
 
 
@@ -89,3 +90,24 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of each web page in ``<tables>/pages.parquet``."""
     pages = read_table(spark, tables, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from the documents of each language, at each step of every order of them."""
+    counts = filter_audit.failure_counts(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of personal data in each document: how many of each patterned kind,
+    a digest of these, and all of them."""
+    found = read_table(spark, tables, "documents").select("doc_id", personal_data.find_personal_data("text").alias("found"))
+    patterned = F.filter("found", lambda s: s["kind"].isin(*personal_data.PATTERNED))
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts[:4], F.sha2(_listed(patterned), 256).alias("base_sha256"),
+                        _listed(F.col("found")).alias("spans"), *counts[4:])
