@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.coalesce(_dealt(0, 5), F.lit(False))
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels=labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -56,21 +56,19 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.base + sum(self.weights[w] for w in sorted(found)), -30, 30))))
 
 
-def _fit(rows: Sequence[Sequence[int]], labels: np.ndarray, importance: np.ndarray, swaps: np.ndarray,
+def _fit(at: np.ndarray, words: np.ndarray, labels: np.ndarray, importance: np.ndarray, swaps: np.ndarray,
          n_words: int, *, ridge: float, fairness: float, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights of a logistic regression on word sets, by gradient descent with momentum estimates.
 
-    ``swaps`` has a row (word taken out, word put in, how often) for each swap;
+    Text ``at[i]`` holds word ``words[i]``. ``swaps`` has a row (word taken out, word put in, how often) for each swap;
     the squared change of the score that it makes is penalised by ``fairness``.
     """
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    words = np.fromiter((w for r in rows for w in r), np.int64)
     w, b = np.zeros(n_words), float(np.log((importance @ labels + 1) / (importance @ (1 - labels) + 1)))
     m, v = np.zeros(n_words + 1), np.zeros(n_words + 1)
     total = max(importance.sum(), 1.0)
     out, put, often = swaps[:, 0].astype(int), swaps[:, 1].astype(int), swaps[:, 2]
     for step in range(1, steps + 1):
-        logit = b + np.bincount(at, w[words], len(rows))
+        logit = b + np.bincount(at, w[words], len(labels))
         error = importance * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / total
         change = fairness * often * (w[put] - w[out]) / total
         slope = np.bincount(words, error[at], n_words) + ridge * w
@@ -82,26 +80,41 @@ def _fit(rows: Sequence[Sequence[int]], labels: np.ndarray, importance: np.ndarr
     return w, float(b)
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", *, rows: int = 10_000,
-                   words: int = 2_000, ridge: float = 1e-4, fairness: float = 1.0,
+def _sample(docs: DataFrame, labels: DataFrame | None, key: str, text: str, label: str, rows: int) -> tuple[DataFrame, dict[int, int]]:
+    """Up to ``rows`` distinct texts of each label, and the number of rows of each label.
+
+    The texts are picked by their hashes, and only those that were picked are moved.
+    """
+    place = F.xxhash64(text)
+    if labels is None:
+        known = docs.select(F.col(label).cast("int").alias("label"), F.when(F.col(text).isNotNull(), place).alias("place"))
+    else:
+        hashed = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), place.alias("place"))
+        known = hashed.join(labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")), "id").select("label", "place")
+    known = written(known.where("label is not null and place is not null").groupBy("label", "place").agg(
+        F.count(F.lit(1)).alias("copies")), "toxicity-labels")
+    sizes = known.groupBy("label").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts")).collect()
+    few = few_by_hash(F.col("label"), {r.label: r.texts for r in sizes}, F.col("place"), rows)
+    first = F.row_number().over(Window.partitionBy("label").orderBy("place"))
+    picked = known.where(few).withColumn("n", first).where(F.col("n") <= rows)
+    texts = docs.select(place.alias("place"), F.col(text).alias("text")).join(F.broadcast(picked), "place")
+    return texts.dropDuplicates(["label", "place"]), {r.label: r.n for r in sizes}
+
+
+def learn_toxicity(docs: DataFrame, text: str = "text", label: str = "toxic", *, labels: DataFrame | None = None,
+                   key: str = "doc_id", rows: int = 10_000, least_z: float = 2.5, ridge: float = 1e-4, fairness: float = 1.0,
                    identities: Sequence[Sequence[str]] = IDENTITIES) -> ToxicityModel:
     """Fit a ``ToxicityModel`` to labelled rows.
 
-    It learns from up to ``rows`` distinct texts of each label, picked by hash.
-    Each counts as often as it occurs, and the rows of the texts that weren't
-    picked are shared out evenly, so that the labels keep their weight. The model has
-    the ``words`` words and stems whose share among toxic texts stands out most, and the
-    names in ``identities``. Rows without a label or text are left out; without
-    any rows every text scores one half.
+    The labels stand in ``docs``, or in ``labels`` by ``key``. The model learns from up to
+    ``rows`` distinct texts of each label, told apart and picked by hash. Each counts as
+    often as it occurs, and the rows of the texts that weren't picked are shared out
+    evenly, so that the labels keep their weight. It has every word and stem whose
+    share among toxic texts differs from that among the others by ``least_z`` standard
+    errors, and the names in ``identities``. Rows without a label or text are left
+    out; without any rows every text scores one half.
     """
-    known = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).where(
-        "label is not null and text is not null")
-    sizes = known.groupBy("label").agg(F.count("text").alias("n"), F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
-    counts = {r.label: r.n for r in sizes}
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    few = few_by_hash(F.col("label"), {r.label: r.texts for r in sizes}, F.xxhash64("text"), rows)
-    distinct = known.where(few).groupBy("label", "text").agg(F.count(F.lit(1)).alias("copies"))
-    sample = distinct.withColumn("n", place).where(F.col("n") <= rows)
+    sample, counts = _sample(docs, labels, key, text, label, rows)
     split = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     group_names = frozenset(name for kind in identities for name in kind)
     stems = F.transform(F.filter(split, lambda w: (F.length(w) > _STEM) & ~w.isin(*group_names)),
@@ -112,28 +125,32 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     n1, n0 = picked.get(1, 0) + 1, picked.get(0, 0) + 1
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
     stands_out = (F.log((toxic + 0.5) / n1) - F.log((clean + 0.5) / n0)) / F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-    best = (sample.select("label", F.explode("words").alias("word")).groupBy("word")
-            .agg(F.abs(stands_out).alias("z"), F.count(F.lit(1)).alias("n")).where("n > 1")
-            .orderBy(F.desc("z"), "word").limit(words))
-    names = sorted({r.word for r in best.collect()} | group_names)
+    telling = (sample.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.abs(stands_out).alias("z"))
+               .where(F.col("z") >= least_z).select("word"))
+    names = sorted({r.word for r in telling.collect()} | group_names)
     index = {name: i for i, name in enumerate(names)}
 
     @F.pandas_udf("array<int>")
     def numbers(rows: pd.Series) -> pd.Series:
         return pd.Series([[index[w] for w in row if w in index] for row in rows])
 
-    found = sample.select("label", "n", "copies", numbers("words").alias("found")).orderBy("label", "n").collect()
-    labels = np.array([r.label for r in found], float)
-    others = {label: (counts[label] - sum(r.copies for r in found if r.label == label)) / n for label, n in picked.items()}
-    importance = np.array([r.copies + others[r.label] for r in found], float)
+    # the sample is bounded, and comes as plain arrays
+    found = sample.select("label", "copies", numbers("words").alias("found")).orderBy("label", "n").toArrow()
+    marks, copies = (found[c].to_numpy().astype(float) for c in ("label", "copies"))
+    lists = found["found"].combine_chunks()
+    held = lists.flatten().to_numpy(zero_copy_only=False)
+    at = np.repeat(np.arange(len(marks)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    importance = copies.copy()
+    for label, n in picked.items():
+        importance[marks == label] += (counts[label] - copies[marks == label].sum()) / n
     swaps: dict[tuple[int, int], float] = {}
     kind_of = {index[n]: [index[o] for o in kind if o != n] for kind in identities for n in kind}
-    for row, weight in zip(found, importance, strict=True):
-        for out in row.found:
-            for put in kind_of.get(out, ()):
-                swaps[out, put] = swaps.get((out, put), 0.0) + weight / len(kind_of[out])
+    named = np.flatnonzero(np.isin(held, list(kind_of)))
+    for out, weight in zip(held[named].tolist(), importance[at[named]].tolist(), strict=True):
+        for put in kind_of[out]:
+            swaps[out, put] = swaps.get((out, put), 0.0) + weight / len(kind_of[out])
     table = np.array([(a, b, n) for (a, b), n in sorted(swaps.items())], float).reshape(-1, 3)
-    w, b = _fit([r.found for r in found], labels, importance, table, len(names), ridge=ridge, fairness=fairness)
+    w, b = _fit(at, held, marks, importance, table, len(names), ridge=ridge, fairness=fairness)
     return ToxicityModel({n: float(x) for n, x in zip(names, w, strict=True) if x}, b, group_names)
 
 
