@@ -69,10 +69,7 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of the text
     that they decode to."""
-    coded = tokens.encode(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return tokens.round_trip(read_table(spark, tables, "documents").select("doc_id", "text"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,8 +11,9 @@ away, so the result is that of encoding the text in one go.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapak.llm.rows import text_or_empty
+from lapak.functions.joins import splittable_join
 
 # How GPT-2's byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,16 +98,54 @@ def _lists(rows: list[list[int]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([[], *rows]).astype(np.int32)))
 
 
-def _encoder(path: str):
-    """For ``mapInArrow``: replace the last column, a text, by its tokens."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+Results = Callable[[BytePairs, list[list[int]]], list[pa.Array]]
+
+
+def _coded(docs: DataFrame, text: str, path: str, piece: int, results: Results, schema: str, keep_text: bool) -> DataFrame:
+    """Add the columns of ``schema``, which ``results`` makes from the tokens of several texts.
+
+    Each text goes to Python once, beside the other columns, and comes back only if it is kept.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+    others = [F.col(c) for c in docs.columns if c != text]
+    rows = docs.select(F.struct(*(others or [F.lit(0)])).alias("_row"), F.col(text).alias("_text"))
+    size = F.coalesce(F.length("_text"), F.lit(0))
+    passed = ["_row", "_text"] if keep_text else ["_row"]
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in passed)
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _vocabulary(path)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                ids = [words.encode(t.as_py() or "") for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(passed)], *results(words, ids)], names=[*passed, *names])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _vocabulary(path)
+        for batch in batches:
+            for low in range(batch.num_rows):
+                part = batch.slice(low, 1)
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], _lists([words.encode(part.column(2)[0].as_py())])], names=["_hash", "no", "ids"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _vocabulary(path)
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                ids = _lists([words.encode(t) for t in part.column(part.num_columns - 1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*part.schema.names[:-1], "ids"])
-    return encode
+            for low in range(batch.num_rows):
+                ids = words.join_all(batch.column(1)[low].as_py())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, 1), *results(words, [ids])], names=["_hash", *names])
+
+    long = rows.where(size > piece).withColumn("_hash", F.sha2("_text", 256))
+    cuts = F.transform(F.sequence(F.lit(0), F.floor((F.length("_text") - 1) / piece).cast("int")),
+                       lambda i: F.substring(F.col("_text"), i * piece + 1, F.lit(piece)))
+    pieces = long.select("_hash", F.posexplode(cuts).alias("no", "_text")).distinct().mapInArrow(cut, "_hash string, no int, ids array<int>")
+    joined = (pieces.groupBy("_hash").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
+              .select("_hash", F.col("parts.ids").alias("parts")).mapInArrow(join, f"_hash string, {schema}"))
+    found = rows.where(size <= piece).mapInArrow(short, f"{kinds}, {schema}").unionByName(
+        splittable_join(long.select("_hash", *passed), joined, ["_hash"]).drop("_hash"))
+    kept = [F.col("_text").alias(c) if c == text else F.col("_row").getField(c).alias(c)
+            for c in docs.columns if keep_text or c != text]
+    return found.select(*kept, *names)
 
 
 def encode(docs: DataFrame, text: str = "text", *, vocabulary: str | None = None, piece: int = PIECE) -> DataFrame:
@@ -117,31 +156,26 @@ def encode(docs: DataFrame, text: str = "text", *, vocabulary: str | None = None
     the token of that name. A column named ``ids`` is replaced. Rows are
     encoded one by one, so repeated rows get equal results.
     """
-    path = vocabulary or default_vocabulary()
-    docs = docs.drop("ids")
-    row = F.struct(*docs.columns).alias("_row")
-    body = text_or_empty(text)
-    size = F.length(body)
+    return _coded(docs.drop("ids"), text, vocabulary or default_vocabulary(), piece,
+                  lambda _, rows: [_lists(rows)], "ids array<int>", True)
 
-    rows = docs.select(row, body.alias("_text"))
-    kind = rows.schema["_row"].dataType.simpleString()
-    short = (rows.where(size <= piece).select("_row", "_text")
-             .mapInArrow(_encoder(path), f"_row {kind}, ids array<int>"))
 
-    long = docs.where(size > piece).select(row, F.sha2(body, 256).alias("_hash"), body.alias("_text"))
-    cuts = F.transform(F.sequence(F.lit(0), F.floor((F.length("_text") - 1) / piece).cast("int")),
-                       lambda i: F.substring(F.col("_text"), i * piece + 1, F.lit(piece)))
-    pieces = (docs.where(size > piece).select(F.sha2(body, 256).alias("_hash"), body.alias("_text"))
-              .select("_hash", F.posexplode(cuts).alias("no", "_text")).distinct())
-    encoded = pieces.mapInArrow(_encoder(path), "_hash string, no int, ids array<int>")
+def _digests(words: BytePairs, rows: list[list[int]]) -> list[pa.Array]:
+    return [pa.array([len(r) for r in rows], pa.int64()),
+            pa.array([hashlib.sha256(",".join(map(str, r)).encode()).hexdigest() for r in rows], pa.string()),
+            pa.array([hashlib.sha256(words.decode(r).encode()).hexdigest() for r in rows], pa.string())]
 
-    @F.pandas_udf("array<int>")
-    def join(parts: pd.Series) -> pd.Series:
-        return pd.Series([_vocabulary(path).join_all([p.tolist() for p in row]) for row in parts])
 
-    joined = (encoded.groupBy("_hash").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
-              .select("_hash", join(F.col("parts.ids")).alias("ids")))
-    return short.unionByName(long.drop("_text").join(joined, "_hash").drop("_hash")).select("_row.*", "ids")
+def round_trip(docs: DataFrame, text: str = "text", *, vocabulary: str | None = None, piece: int = PIECE) -> DataFrame:
+    """Replace each row's text by figures of its way to tokens and back.
+
+    ``n_tokens`` counts them, ``ids_sha256`` digests their numbers, joined by
+    commas, and ``decoded_sha256`` the text that they decode to. Texts are taken as
+    by ``encode``, but neither they nor their tokens leave the task that encodes
+    them. Columns of these names are replaced.
+    """
+    return _coded(docs.drop("n_tokens", "ids_sha256", "decoded_sha256"), text, vocabulary or default_vocabulary(), piece,
+                  _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", False)
 
 
 def decode(ids: Column, *, vocabulary: str | None = None) -> Column:

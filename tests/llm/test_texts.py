@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -249,3 +250,15 @@ def test_forms_of_a_word_share_a_stem_but_names_of_groups_have_none():
     model = toxicity.ToxicityModel({"nasty*": 5.0, "musli*": 5.0}, -2.0)
     assert model.score("Nastyish things") > 0.9
     assert model.score("nasty") < 0.5 and model.score("muslims pray") < 0.5
+
+
+def test_round_trip_digests_what_the_library_gives(spark):
+    coding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [None, "", "plain words, twice: words", "è漢😀 \n\n  x", "long text " * 40, "long text " * 40, "a<|endoftext|>b"]
+    docs = documents(spark, texts).withColumn("_hash", F.lit(1)).withColumn("_row", F.lit(2))
+    got = {r.doc_id: r for r in tokens.round_trip(docs, piece=100).collect()}
+    for i, text in enumerate(texts):
+        ids = coding.encode(text or "", add_special_tokens=False).ids
+        want = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), coding.decode(ids, skip_special_tokens=False))]
+        assert [got[i].n_tokens, got[i].ids_sha256, got[i].decoded_sha256, got[i]["_hash"], got[i]["_row"]] == [len(ids), *want, 1, 2]
+    assert tokens.round_trip(docs.select("text")).count() == len(texts)
