@@ -99,12 +99,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Places of personal data in each document: how many of each patterned kind,
     a digest of these, and all of them."""
     found = read_table(spark, tables, "documents").select("doc_id", personal_data.find_personal_data("text").alias("found"))
     patterned = F.filter("found", lambda s: s["kind"].isin(*personal_data.PATTERNED))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    counts = [_number_of(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts[:4], F.sha2(_listed(patterned), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"), *counts[4:])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapak.llm.jobs import personal_data_spans
 from lapak.llm.personal_data import PATTERNED, Finder, find_personal_data, mask
-from tests.llm.builders import odd_documents
+from tests.llm.builders import documents, odd_documents
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -74,3 +76,14 @@ def test_mask_and_odd_texts(spark):
 def test_very_long_texts_take_seconds():
     for piece in ("1.", "1 ", "@", "a.", "+1 ", "http://", "account ", "a@b.c ", "1.2.3.4 "):
         FINDER.find(piece * 50_000)
+
+
+def test_job_lists_and_digests_spans(spark, tmp_path):
+    texts = ["token: 99887766554433 of jo@example.org, 10.0.0.1 and 10.0.0.2", None, "+49 30 1234567"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        spans = _by_pattern(text or "")
+        assert [got[i][f"n_{kind}"] for kind in PATTERNED] == [sum(s[0] == kind for s in spans) for kind in PATTERNED]
+        assert got[i].base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+    assert got[0].spans.startswith("account:7:21,email:25:39,ip:") and got[0].n_account == 1 and got[1].spans == ""
