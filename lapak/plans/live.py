@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.operators import audit, live, models
+from lapak.operators import airtime, audit, live, models, settlement
 from lapak.session import work_folder, written
 from lapak.sources import csv_files, workbooks
-from lapak.sources.tables import LIVE_SESSIONS, read_table
+from lapak.sources.tables import LIVE_SESSIONS, ORDER_LINES, read_table
 
 EXPORT_SESSION_COLUMNS = live.SCORED_COLUMNS + ("segment_name",)
 EXPORT_SESSION_SCHEMA = (
@@ -213,3 +213,14 @@ def live_report_from_exports(spark: SparkSession, exports: str, out: str, **sele
     base = out.rstrip("/")
     export_sessions_to(chosen, segments, f"{base}/sessions")
     return export_leaderboard_to(chosen, f"{base}/leaderboard")
+
+
+def orders_during_broadcasts(spark: SparkSession, tables: str) -> DataFrame:
+    """The orders placed while each broadcast was on air."""
+    orders = airtime.placed_orders(settlement.resolve_order_dates(read_table(spark, tables, ORDER_LINES)))
+    return airtime.orders_during_broadcasts(orders, clean_live_sessions(spark, tables))
+
+
+def broadcast_series(spark: SparkSession, tables: str, pause: int = 30) -> DataFrame:
+    """Each creator's broadcasts, joined where pauses are at most ``pause`` minutes."""
+    return airtime.broadcast_series(clean_live_sessions(spark, tables), pause)

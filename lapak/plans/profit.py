@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.operators import audit, portfolio, profit, settlement
-from lapak.sources.tables import COST_CATALOG, ORDER_LINES, SETTLEMENTS, read_table
+from lapak.operators import audit, cost_history, portfolio, profit, settlement, trends
+from lapak.session import written
+from lapak.sources.tables import COST_CATALOG, COST_EDITS, ORDER_LINES, SETTLEMENTS, read_table
 
 
 def _settled(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,3 +144,21 @@ def monthly_profit_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def payout_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return audit.payout_reconciliation(read_table(spark, tables, ORDER_LINES), read_table(spark, tables, SETTLEMENTS))
+
+
+def profit_at_order_cost(spark: SparkSession, tables: str) -> DataFrame:
+    """Product profit with the costs that were valid when the orders were placed."""
+    return cost_history.profit_at_order_cost(_settled(spark, tables), _costs(spark, tables), read_table(spark, tables, COST_EDITS))
+
+
+def profit_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.profit_subtotals(_settled(spark, tables), _costs(spark, tables))
+
+
+def product_sales_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.product_sales_outliers(_settled(spark, tables))
+
+
+def distinct_sales_by_period(spark: SparkSession, tables: str, ranges: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Distinct orders and products in ranges of days, from daily sketches that are written first."""
+    return trends.distinct_in_ranges(written(trends.daily_distincts(_settled(spark, tables)), "daily-distincts"), ranges)

@@ -44,19 +44,22 @@ def _if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def _last_version(spark: SparkSession, path: str) -> tuple[int, str]:
-    """Number and folder of the catalog's last version; 0 and ``path`` if it was never edited in place."""
-    if path.endswith(".json"):
+def _version(spark: SparkSession, path: str, number: int | None = None) -> tuple[int, str]:
+    """Number and folder of a version of the catalog, by default the last; 0 and ``path`` are the catalog as first written."""
+    if path.endswith(".json") or number == 0:
         return 0, path
     log = _if_there(lambda: spark.read.schema(VERSION_SCHEMA).json(f"{path}/{VERSIONS}/log"))
+    log = log.where(F.col("number") == number) if log and number else log
     last = log.orderBy(F.desc("number"), "folder").first() if log else None
+    if number and not last:
+        raise ValueError(f"the cost catalog under {path} has no version {number}")
     return (last.number, f"{path}/{VERSIONS}/{last.folder}") if last else (0, path)
 
 
-def load_cost_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read catalog JSON at ``path``, its last version if it has several: one row
+def load_cost_catalog(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Read catalog JSON at ``path``, its last version unless another is named: one row
     per name, product_name and unit_cost."""
-    current = _last_version(spark, path.rstrip("/"))[1]
+    current = _version(spark, path.rstrip("/"), version)[1]
     found = _if_there(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(current))
     if found is None:
         return spark.createDataFrame([], CATALOG_SCHEMA)
@@ -89,13 +92,14 @@ def export_cost_catalog(costs: DataFrame, path: str) -> int:
     return buckets
 
 
-def replace_cost_catalog(costs: DataFrame, path: str) -> None:
-    """Make ``costs`` the catalog at the folder ``path``, as a new version.
+def replace_cost_catalog(costs: DataFrame, path: str) -> int:
+    """Make ``costs`` the catalog at the folder ``path``, as a new version, and return its number.
 
     ``costs`` may be derived from the catalog itself. Earlier versions stay on
-    disk and are no longer read.
+    disk and can be loaded by number.
     """
     spark, path = costs.sparkSession, path.rstrip("/")
-    number, folder = _last_version(spark, path)[0] + 1, uuid.uuid4().hex
+    number, folder = _version(spark, path)[0] + 1, uuid.uuid4().hex
     export_cost_catalog(costs, f"{path}/{VERSIONS}/{folder}")
     spark.createDataFrame([(number, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/{VERSIONS}/log")
+    return number

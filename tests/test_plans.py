@@ -17,7 +17,7 @@ BATCH_JOBS = {name: getattr(module, name) for module in (profit, live, costs)
                                "export_leaderboard_to", "live_report_bundle_of", "sessions_of", "rated_sessions_of", "creator_segment_sessions",
                                "export_sessions", "export_leaderboard", "export_cost_catalog",
                                "live_report_bundle", "creator_segments", "segment_summary",
-                               "live_quality_checks", "low_performers")
+                               "live_quality_checks", "low_performers", "live_report_from_exports")
               and callable(getattr(module, name)) and getattr(module, name).__module__ == module.__name__}
 
 

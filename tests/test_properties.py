@@ -40,12 +40,8 @@ RATE_TEXT = st.text(alphabet="0123456789.,-% ", max_size=10)
 
 
 def _python_rate(text):
-    if text is None:
-        return 0.0
-    try:
-        return float(text.strip().replace("%", "").replace(",", "."))
-    except ValueError:
-        return 0.0
+    plain = (text or "").replace("%", "").replace(",", ".")
+    return float(plain) if re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)", plain) else 0.0
 
 
 @settings(max_examples=8, deadline=None)
