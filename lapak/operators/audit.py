@@ -1,6 +1,6 @@
 """Checks on what the profit report leaves out or takes for granted: products
-without a cost, payouts that don't meet an order, and how profit moved from
-month to month."""
+without a cost, lines and payouts that don't meet, how profit moved from month
+to month, and what is bought together."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from lapak.functions.joins import splittable_join
 from lapak.functions.numbers import MONEY
 from lapak.functions.ordering import FILE_ORDER
 from lapak.operators.profit import PRODUCT_KEYS, attach_unit_cost
-from lapak.operators.settlement import completed_orders
+from lapak.operators.settlement import COMPLETED_STATUS, completed_orders, first_settlement
+from lapak.session import written
 
 
 def _sum(column: str, kind: str) -> Column:
@@ -93,3 +94,40 @@ def payout_reconciliation(order_lines: DataFrame, settlements: DataFrame) -> Dat
 def segment_sessions(sessions: DataFrame, segments: DataFrame) -> DataFrame:
     """Each session with its creator's segment; null where there are no segments."""
     return splittable_join(sessions, segments.select("creator", "segment_id", "segment_name"), ["creator"], "left")
+
+
+def excluded_lines(order_lines: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Completed order lines that no row of the product profit counts, with the first reason.
+
+    ``status``: the order status differs from the exact text by case or outer
+    spaces. ``order number``: there is none. ``settlement``: no settlement
+    names the order. ``product``: SKU, name or variation is missing. The amount is
+    that of the order's first settlement, whatever the reason.
+    """
+    meant = F.lower(F.trim("order_status")) == COMPLETED_STATUS.lower()
+    columns = ("order_id", "order_status", *PRODUCT_KEYS, "quantity")
+    lines = order_lines.where(meant).select(*FILE_ORDER, *columns).distinct()
+    first = first_settlement(settlements, ("settlement_amount",)).select(
+        F.col("order_adjustment_id").alias("order_id"), "settlement_amount", F.lit(True).alias("_settled"))
+    reason = (F.when(F.col("order_status") != COMPLETED_STATUS, "status").when(F.col("order_id").isNull(), "order number")
+              .when(F.col("_settled").isNull(), "settlement")
+              .when(F.greatest(*[F.col(key).isNull() for key in PRODUCT_KEYS]), "product"))
+    return (splittable_join(lines, first, ["order_id"], "left", null_safe=False).withColumn("reason", reason)
+            .where("reason is not null").select(*FILE_ORDER, *columns, "settlement_amount", "reason"))
+
+
+def products_bought_together(order_lines: DataFrame) -> DataFrame:
+    """How many completed orders hold each two products, and how that compares with chance.
+
+    ``lift`` is the number of such orders over the number expected if products were bought
+    independently of each other; above 1 they attract each other.
+    """
+    baskets = written(completed_orders(order_lines).where("product_name is not null").select("order_id", "product_name").distinct(), "baskets")
+    pairs = splittable_join(baskets.withColumnRenamed("product_name", "product_a"), baskets.withColumnRenamed("product_name", "product_b"),
+                            ["order_id"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
+    sold = baskets.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("product_name").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    orders = F.broadcast(baskets.agg(F.count_distinct("order_id").alias("_n")))
+    lift = F.col("pair_orders").cast("double") * F.col("_n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(orders).select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -336,6 +336,18 @@ def live_product_kpis(sessions: DataFrame) -> DataFrame:
         F.avg("ctr").alias("ctr_mean"), F.max("ctr").alias("ctr_max"))
 
 
+def all_figures(sessions: DataFrame) -> DataFrame:
+    """The figures of all four KPI tables, one in each row; a figure in several tables once."""
+    out, seen = None, set()
+    for table in (live_kpis, live_revenue_kpis, live_audience_kpis, live_product_kpis):
+        one = table(sessions)
+        new = [c for c in one.columns if c not in seen]
+        seen.update(new)
+        rows = one.select(F.inline(F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value")) for c in new])))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def live_daily_trend(sessions: DataFrame) -> DataFrame:
     """Per broadcast date: session count and sums of GMV, viewers and orders."""
     dated = sessions.where(F.col("started_at_ts").isNotNull())

@@ -6,8 +6,12 @@ per-creator views come after, so scores never depend on a selection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapak.functions.observe import warn_on
 from lapak.operators import airtime, audit, live, models, settlement
 from lapak.session import work_folder, written
 from lapak.sources import csv_files, workbooks
@@ -224,3 +228,29 @@ def orders_during_broadcasts(spark: SparkSession, tables: str) -> DataFrame:
 def broadcast_series(spark: SparkSession, tables: str, pause: int = 30) -> DataFrame:
     """Each creator's broadcasts, joined where pauses are at most ``pause`` minutes."""
     return airtime.broadcast_series(clean_live_sessions(spark, tables), pause)
+
+
+def live_selection_report(spark: SparkSession, tables: str, out: str | None = None, creators: Sequence[str] | None = None,
+                          **selection) -> DataFrame:
+    """The whole dashboard for a selection of broadcasts.
+
+    Scores and segments come from all sessions. ``creators`` and ``selection`` (as in
+    ``operators.live.filter_sessions``) then pick those that every output is about; without
+    ``creators`` these are the first five of the export, and an empty list keeps all.
+    Writes ``sessions`` and ``leaderboard`` as CSV and ``daily_trend``, ``creator_efficiency``,
+    ``creator_products`` and ``top_creators`` as Parquet under ``out``, in place of
+    earlier output, and returns the headline figures.
+    """
+    sessions = written(_sessions(spark, tables), "live-sessions")
+    segments = written(models.creator_segments(sessions), "live-segments")
+    if creators is None:
+        creators = [r.creator for r in live.first_creators(sessions).collect()]
+    chosen = live.filter_sessions(sessions, creators=creators, segment_table=segments, **selection)
+    chosen = written(warn_on(chosen, {"low": (F.count_if(F.col("score") < 40) > 0, "some selected live sessions score below 40")}), "live-selection")
+    base = (out or work_folder(spark, "live-selection-report")).rstrip("/")
+    export_sessions_to(chosen, segments, f"{base}/sessions")
+    export_leaderboard_to(chosen, f"{base}/leaderboard")
+    for name, table in {"daily_trend": live.live_daily_trend, "creator_efficiency": live.creator_efficiency,
+                        "creator_products": live.creator_product_performance, "top_creators": live.top_creators}.items():
+        table(chosen).write.mode("overwrite").parquet(f"{base}/{name}")
+    return live.all_figures(chosen)

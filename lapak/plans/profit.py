@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.operators import audit, cost_history, portfolio, profit, settlement, trends
-from lapak.session import written
+from lapak.session import work_folder, written
 from lapak.sources.tables import COST_CATALOG, COST_EDITS, ORDER_LINES, SETTLEMENTS, read_table
 
 
@@ -162,3 +162,15 @@ def product_sales_outliers(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_sales_by_period(spark: SparkSession, tables: str, ranges: Sequence[tuple[date, date]] | None = None) -> DataFrame:
     """Distinct orders and products in ranges of days, from daily sketches that are written first."""
     return trends.distinct_in_ranges(written(trends.daily_distincts(_settled(spark, tables)), "daily-distincts"), ranges)
+
+
+def profit_report_exclusions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Completed order lines that the product profit leaves out, written to a table of their own, ``out``."""
+    path = out or work_folder(spark, "excluded-lines")
+    left_out = audit.excluded_lines(read_table(spark, tables, ORDER_LINES), read_table(spark, tables, SETTLEMENTS))
+    left_out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(left_out.schema).parquet(path)
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    return audit.products_bought_together(read_table(spark, tables, ORDER_LINES))
