@@ -3,13 +3,17 @@ quantiles with linear interpolation."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.numbers import nan_to_null
-from lapak.functions.ordering import ranked
+from lapak.session import written
 
 
 def equal_width_histogram(values: DataFrame, value: str = "value", bins: int = 20,
@@ -59,41 +63,96 @@ def interpolate(lo_value: Column, hi_value: Column, h: Column) -> Column:
                        .otherwise(lo_value + (hi_value - lo_value) * frac))
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float],
-                    count_above: str | None = None) -> DataFrame:
-    """Exact quantiles of one numeric column without collecting it anywhere.
+@dataclass
+class _Search:
+    """A value range that holds a quantile: how many values lie below it and within it."""
+
+    column: str
+    name: str
+    prob: float
+    low: float = -math.inf
+    high: float = math.inf
+    below: int = 0
+    inside: int = 0
+
+    def place(self, n: int) -> float:
+        return 1 + (n - 1) * self.prob
+
+    def within(self) -> Column:
+        return F.col(self.column).between(F.lit(self.low), F.lit(self.high))
+
+
+def _narrowed(values: DataFrame, searches: list[_Search], n: dict[str, int], margin: float) -> None:
+    """Cut ranges down around their quantiles: estimate two values on either side, then count exactly."""
+    estimates = values.agg(*[F.percentile_approx(
+        F.when(s.within(), F.col(s.column)),
+        [min(max((s.place(n[s.column]) - s.below) / s.inside + d, 0.0), 1.0) for d in (-margin, margin)], round(10 / margin)).alias(str(i))
+        for i, s in enumerate(searches)]).first()
+    closer = [replace(s, low=estimates[i][0], high=estimates[i][1]) for i, s in enumerate(searches)]
+    counts = values.agg(*[c for i, s in enumerate(closer) for c in (
+        F.count_if(F.col(s.column) < F.lit(s.low)).alias(f"below{i}"), F.count_if(s.within()).alias(f"inside{i}"))]).first()
+    for i, s in enumerate(searches):
+        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
+        if below < math.floor(s.place(n[s.column])) and math.ceil(s.place(n[s.column])) <= below + inside:
+            s.low, s.high, s.below, s.inside = closer[i].low, closer[i].high, below, inside
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, float], *, stored: bool = False,
+                     few: int = 10_000) -> DataFrame:
+    """Exact quantiles of several numeric columns, a row for each.
 
     The p-quantile of n sorted values v1..vn sits at position 1 + (n - 1) × p,
-    interpolated linearly. Values are first counted per distinct value (a
-    partial aggregation, so a value shared by many rows is one row), the
-    distinct values are ranked with running counts by a distributed global
-    ranking, and each wanted position is the least value whose running count
-    reaches it. Returns one row with ``n`` and one column per entry of
-    ``probs`` (null when there are no values). With ``count_above`` naming one
-    of them, ``above_<name>`` counts the values strictly greater than that
-    quantile, from the same running counts (no second pass over the values).
+    interpolated linearly. No value is sorted or moved to find it: for all
+    quantiles at once, the range of values that holds it is narrowed by
+    counting, until ``few`` values or a single one are left; only those are
+    gathered. Returns ``metric`` (the column's name), ``n``, one column per entry of
+    ``probs`` (null when there are no values) and, for each, ``above_<name>``, the
+    number of values strictly greater. With ``stored``, ``df`` is a written table and is
+    read as it is; otherwise its columns are written first, so it is computed once.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    values = values if stored else written(values, "quantile-values")
+    n = values.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    searches = [_Search(c, name, float(p), inside=n[c]) for c in columns if n[c] for name, p in probs.items()]
+    margin = 1e-3
+    while margin >= 1e-5 and (wide := [s for s in searches if s.inside > few and s.low < s.high]):
+        sizes = [s.inside for s in wide]
+        _narrowed(values, wide, n, margin)
+        if sizes == [s.inside for s in wide]:
+            margin /= 10  # very many rows share the values at both ends, so look closer
+    ranges = sorted({(s.column, s.low, s.high) for s in searches})
+    inside = F.explode(F.array(*[F.struct(F.lit(i).alias("range"), F.when(F.col(c).between(F.lit(low), F.lit(high)), F.col(c)).alias("v"))
+                                 for i, (c, low, high) in enumerate(ranges)])).alias("x")
+    found = values.select(inside).select("x.*").where("v is not null").groupBy("range", "v").count().orderBy("range", "v").collect() if ranges else []
+
+    rows = []
+    for column in columns:
+        row: list[float | int | str | None] = [column, n[column]]
+        for name in probs:
+            s = next((s for s in searches if (s.column, s.name) == (column, name)), None)
+            if s is None:
+                row += [None, None, None, 0]
+                continue
+            counted = [(r.v, r["count"]) for r in found if ranges[r.range] == (s.column, s.low, s.high)]
+            upto = list(accumulate((c for _, c in counted), initial=s.below))[1:]
+            place = s.place(n[column])
+            low, high = (counted[bisect_left(upto, k)][0] for k in (math.floor(place), math.ceil(place)))
+            # a quantile between two values has all after the lower one above it, unless it is infinite
+            above = 0 if low < high == math.inf else n[column] - upto[bisect_left(upto, math.floor(place))]
+            row += [low, high, place, above]
+        rows.append(tuple(row))
+    schema = "metric string, n long" + "".join(f", `lo_{p}` double, `hi_{p}` double, `at_{p}` double, `above_{p}` long" for p in probs)
+    found_rows = df.sparkSession.createDataFrame(rows, schema)
+    return found_rows.select("metric", "n", *[interpolate(F.col(f"lo_{p}"), F.col(f"hi_{p}"), F.col(f"at_{p}")).alias(p) for p in probs],
+                             *[f"above_{p}" for p in probs])
+
+
+def exact_quantiles(values: DataFrame, value: str, probs: Mapping[str, float],
+                    count_above: str | None = None, *, stored: bool = False) -> DataFrame:
+    """Exact quantiles of one numeric column, as one row; see ``column_quantiles``.
+
+    With ``count_above`` naming one of them, ``above_<name>`` counts the values
+    strictly greater than that quantile.
     """
-    v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    n = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n"))
-    cum = ranked(counts, [F.col("_v").asc()], position="_pos", running={"_cum": F.col("_c")})
-    marks = n
-    for name, p in probs.items():
-        marks = marks.withColumn(f"_h_{name}", F.lit(1.0) + (F.col("n") - 1) * F.lit(float(p)))
-    picked = cum.crossJoin(F.broadcast(marks))
-    aggs = []
-    for name in probs:
-        h = F.col(f"_h_{name}")
-        aggs += [F.min(F.when(F.col("_cum") >= F.floor(h), F.col("_v"))).alias(f"_lo_{name}"),
-                 F.min(F.when(F.col("_cum") >= F.ceil(h), F.col("_v"))).alias(f"_hi_{name}")]
-    got = picked.agg(*aggs)
-    out = marks.crossJoin(got).select("n", *[interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"),
-                                                         F.col(f"_h_{name}")).alias(name) for name in probs])
-    if count_above is None:
-        return out
-    # values above q = n - (values up to q); the running-count table has one row per distinct value
-    upto = cum.crossJoin(F.broadcast(out.select(F.col(count_above).alias("_q")))).agg(
-        F.max(F.when(F.col("_v") <= F.col("_q"), F.col("_cum"))).alias("_upto"))
-    return out.crossJoin(upto).select(
-        "*", (F.col("n") - F.coalesce(F.col("_upto"), F.lit(0))).cast("long").alias(f"above_{count_above}")
-    ).drop("_upto")
+    found = column_quantiles(values, [value], probs, stored=stored)
+    return found.select("n", *probs, *([f"above_{count_above}"] if count_above else []))

@@ -24,6 +24,7 @@ from lapak.functions.cleaning import (DEFAULT_TIME_FORMATS, clean_number, clean_
                                       duration_minutes, is_numeric_type, parse_timestamp)
 from lapak.functions.ordering import FILE_ORDER, ranked, top_k
 from lapak.functions.stats import equal_width_histogram
+from lapak.session import written
 
 REQUIRED_COLUMNS = ("creator", "gmv", "viewers", "live_orders")
 
@@ -393,6 +394,7 @@ def top_creators(sessions: DataFrame, k: int = 10) -> DataFrame:
     per = sessions.groupBy("creator").agg(
         _sum0("gmv").alias("gmv_sum"), _sum0("viewers").alias("viewers_sum"),
         F.avg("revenue_per_viewer").alias("rpv_mean"), F.avg("retention_rate").alias("retention_mean"))
+    per = written(per, "creators")  # read for each list
     out = None
     for metric in ("gmv_sum", "viewers_sum", "rpv_mean", "retention_mean"):
         one = per.select("creator", F.col(metric).alias("value"))

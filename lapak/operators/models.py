@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapak.functions.numbers import nan_to_null
 from lapak.functions.ordering import FILE_ORDER
 from lapak.functions.stats import exact_quantiles
+from lapak.session import written
 
 log = logging.getLogger(__name__)
 
@@ -195,6 +196,8 @@ def live_insights(sessions: DataFrame) -> DataFrame:
     duration: duration of the session with the best revenue per viewer.
     correlation: Pearson r of viewers and GMV, when n > 10 and r > 0.7.
     """
+    sessions = written(sessions.select(*FILE_ORDER, "creator", "duration_minutes", "gmv", "viewers", "engagement_rate",
+                                       "conversion_rate", "revenue_per_viewer"), "live-sessions")
     base = sessions.agg(
         F.count(F.lit(1)).alias("_n"),
         _top_session("gmv", "creator").alias("_rev_creator"), F.max("gmv").alias("_gmv_max"),
@@ -205,7 +208,7 @@ def live_insights(sessions: DataFrame) -> DataFrame:
         F.max("conversion_rate").alias("_conv_max"), F.avg("conversion_rate").alias("_conv_mean"),
         _top_session("revenue_per_viewer", "duration_minutes").alias("_best_duration"),
         _pearson("viewers", "gmv").alias("_r"))
-    above = exact_quantiles(sessions, "engagement_rate", {"_p75": 0.75}, count_above="_p75").select(
+    above = exact_quantiles(sessions, "engagement_rate", {"_p75": 0.75}, count_above="_p75", stored=True).select(
         F.col("above__p75").alias("_above"))
     row = base.crossJoin(above).where(F.col("_n") > 0)
     null_s, null_d, null_l = (F.lit(None).cast(t) for t in ("string", "double", "long"))

@@ -8,22 +8,19 @@ revenue) or null (zero revenue and zero profit).
 Ties always break by seller_sku, product_name, then variation in binary order,
 and null margins sort last. Top-k lists use a distributed top-k; whole-table
 numberings (Pareto, quadrant members) use ``lapak.functions.ordering.ranked``
-so no window runs in a single task. Medians and quartiles over products are
-exact (``percentile``), which holds one count per distinct value of a bounded
-product table; session-level quantiles use the ranking-based
-``lapak.functions.stats.exact_quantiles`` instead.
+so no window runs in a single task. Medians and quartiles are exact
+(``lapak.functions.stats.column_quantiles``) and sort no table either.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions import formatting as fmt
 from lapak.functions.numbers import MONEY, mean_with_infinities, ratio_or_zero
 from lapak.functions.ordering import ranked, top_k
-from lapak.functions.stats import equal_width_histogram, exact_quantiles
+from lapak.functions.stats import column_quantiles, equal_width_histogram, exact_quantiles
 from lapak.operators.profit import PRODUCT_KEYS, business_kpis, product_profit
 from lapak.session import written
 
@@ -150,11 +147,13 @@ def top_revenue_share(products: DataFrame, fraction: float = 0.2) -> DataFrame:
     return out.select("product_count", "top_count", share_pct.alias("top_share_pct"))
 
 
-def portfolio_medians(products: DataFrame) -> DataFrame:
+def portfolio_medians(products: DataFrame, *, stored: bool = False) -> DataFrame:
     """One row: exact median quantity over all products and exact median margin
-    over products with a non-null margin (infinities are extreme values)."""
-    qty = exact_quantiles(products, "total_qty", {"median_qty": 0.5}).select("median_qty")
-    return qty.crossJoin(exact_quantiles(products, "margin_pct", {"median_margin": 0.5}).select("median_margin"))
+    over products with a non-null margin (infinities are extreme values).
+    ``stored`` products are a written table, which is cheap to read again."""
+    medians = column_quantiles(products, ["total_qty", "margin_pct"], {"median": 0.5}, stored=stored)
+    return medians.agg(*[F.max(F.when(F.col("metric") == metric, F.col("median"))).alias(name)
+                         for metric, name in (("total_qty", "median_qty"), ("margin_pct", "median_margin"))])
 
 
 def with_quadrants(products: DataFrame) -> DataFrame:
@@ -165,7 +164,7 @@ def with_quadrants(products: DataFrame) -> DataFrame:
     margin has no quadrant. The medians travel as one broadcast row.
     """
     products = written(products, "products")  # read for each median and again for the result
-    both = products.crossJoin(F.broadcast(portfolio_medians(products)))
+    both = products.crossJoin(F.broadcast(portfolio_medians(products, stored=True)))
     high_qty = F.col("total_qty") >= F.col("median_qty")
     high_margin = F.col("margin_pct") >= F.col("median_margin")
     quadrant = (F.when(F.col("margin_pct").isNull(), F.lit(None).cast("string"))
@@ -208,12 +207,12 @@ def quadrant_members(products: DataFrame) -> DataFrame:
                            "margin_pct")
 
 
-def with_review_flags(products: DataFrame) -> DataFrame:
+def with_review_flags(products: DataFrame, *, stored: bool = False) -> DataFrame:
     """Every product column plus review_price (margin below 10) and
     optimise_cost (quantity at least the median and margin below 15). A null
-    margin raises neither flag."""
-    products = written(products, "products")
-    medians = exact_quantiles(products, "total_qty", {"_median_qty": 0.5}).select("_median_qty")
+    margin raises neither flag. ``stored`` products are a written table already."""
+    products = products if stored else written(products, "products")
+    medians = exact_quantiles(products, "total_qty", {"_median_qty": 0.5}, stored=True).select("_median_qty")
     both = products.crossJoin(F.broadcast(medians))
     review = F.coalesce(F.col("margin_pct") < 10, F.lit(False))
     optimise = F.coalesce((F.col("total_qty") >= F.col("_median_qty")) & (F.col("margin_pct") < 15),
@@ -230,7 +229,8 @@ def product_review_flags(products: DataFrame) -> DataFrame:
 def portfolio_health(products: DataFrame) -> DataFrame:
     """Counts of products, profitable ones, margins above 20, both review flags,
     and the top-fifth revenue share."""
-    counts = with_review_flags(products).agg(
+    products = written(products.select(*PRODUCT_KEYS, "total_qty", "revenue", "profit", "margin_pct"), "products")
+    counts = with_review_flags(products, stored=True).agg(
         F.count(F.lit(1)).cast("long").alias("product_count"),
         F.count_if(F.col("profit") > 0).cast("long").alias("profitable_count"),
         F.count_if(F.col("margin_pct") > 20).cast("long").alias("high_margin_count"),
@@ -243,7 +243,7 @@ def portfolio_health(products: DataFrame) -> DataFrame:
 def margin_statistics(products: DataFrame) -> DataFrame:
     """Count, mean, exact median, minimum and maximum of non-null margins."""
     m = written(products.select("margin_pct").where(F.col("margin_pct").isNotNull()), "margins")
-    median = exact_quantiles(m, "margin_pct", {"median_margin": 0.5}).select("median_margin")
+    median = exact_quantiles(m, "margin_pct", {"median_margin": 0.5}, stored=True).select("median_margin")
     return m.agg(
         F.count(F.lit(1)).cast("long").alias("margin_count"),
         mean_with_infinities(F.col("margin_pct")).alias("mean_margin"),
@@ -264,10 +264,8 @@ def distribution_summary(products: DataFrame) -> DataFrame:
     quartiles, 1.5 × IQR whiskers and outlier counts."""
     metrics = ("revenue", "profit", "total_qty")
     products = written(products.select(*metrics), "products")
-    parts = [exact_quantiles(products, m, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-             .select(F.lit(m).alias("metric"), F.col("n").cast("long").alias("value_count"), "q1", "median", "q3")
-             for m in metrics]
-    quart = written(parts[0].union(parts[1]).union(parts[2]).where("value_count > 0"), "quartiles")
+    quart = (column_quantiles(products, metrics, {"q1": 0.25, "median": 0.5, "q3": 0.75}, stored=True)
+             .select("metric", F.col("n").alias("value_count"), "q1", "median", "q3").where("value_count > 0"))
     long = products.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("_m")).select("_m.*")
     quart = quart.withColumns({

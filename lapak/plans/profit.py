@@ -61,7 +61,8 @@ def business_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_overview(spark: SparkSession, tables: str) -> DataFrame:
-    return profit.report_overview(_settled(spark, tables), _costs(spark, tables))
+    # both the orders' and the SKUs' totals read the lines
+    return profit.report_overview(written(_settled(spark, tables), "settled-lines"), _costs(spark, tables))
 
 
 def top_products_by_profit(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapak.functions.ordering import ranked, top_k
-from lapak.functions.stats import equal_width_histogram, exact_quantiles
+from lapak.functions.stats import column_quantiles, equal_width_histogram, exact_quantiles
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -92,3 +93,24 @@ def test_count_above_quantile(spark):
     row = exact_quantiles(df, "x", {"p": 0.75, "q": 0.9}, count_above="q").first()
     assert row.n == 35 and row.p == 0.0
     assert row.above_q == sum(1 for v in values if v is not None and v > row.q)
+
+
+@pytest.mark.parametrize("few", [1, 20, 10_000])
+def test_column_quantiles_equal_sorting(spark, few):
+    """Also where one value holds most rows, where infinities do, and without any values."""
+    rng = random.Random(few)
+    columns = {"wide": [rng.gauss(0, 10.0 ** rng.randrange(9)) for _ in range(3000)],
+               "same": [0.0] * 1600 + [rng.random() for _ in range(200)] + [1.0] * 1200,
+               "ends": [float("-inf")] * 900 + [float("inf")] * 1300 + [rng.random() for _ in range(700)] + [None] * 100,
+               "none": [None] * 3000}
+    df = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"{c} double" for c in columns)).repartition(3)
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "q9": 0.9, "most": 1.0}
+    for row in column_quantiles(df, list(columns), probs, few=few).collect():
+        values = sorted(v for v in columns[row.metric] if v is not None)
+        assert row.n == len(values)
+        for name, p in probs.items():
+            place = (len(values) - 1) * p
+            low, high = (values[math.floor(place)], values[math.ceil(place)]) if values else (None, None)
+            want = low if low == high else low + (high - low) * (place % 1)
+            assert row[name] == (want if want is None else pytest.approx(want))
+            assert row[f"above_{name}"] == sum(v > row[name] for v in values)
