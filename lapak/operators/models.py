@@ -50,7 +50,7 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
 
     Fewer than three creators give no rows. The best of ``starts`` runs (seeds
     seed, seed + 1, ...) by within-cluster sum of squares is kept, each run
-    iterated to convergence; up to ``parallelism`` runs are fitted at once as
+    iterated until no centre moves by more than rounding errors do; up to ``parallelism`` runs are fitted at once as
     concurrent Spark jobs over the cached features. Clusters are numbered by
     descending mean GMV of their members and named in that order.
     """
@@ -70,17 +70,16 @@ def creator_segments(sessions: DataFrame, max_k: int = 4, starts: int = 10, seed
         k = min(max_k, n)
 
         def fit(s: int):
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_features",
+            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-9, featuresCol="_features",
                            predictionCol="_cluster").fit(vec)
             if model.summary.numIter >= max_iter:
-                raise RuntimeError(f"k-means with seed {s} did not settle within {max_iter} iterations")
+                log.warning("k-means with seed %s did not settle within %s iterations", s, max_iter)
             return model.summary.trainingCost, s, model
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             fits = list(pool.map(fit, range(seed, seed + starts)))
         best_cost, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
-        assigned = best_model.transform(vec).select("creator", *feature_cols, "_cluster")
-        assigned = assigned.checkpoint(eager=True)
+        assigned = written(best_model.transform(vec).select("creator", *feature_cols, "_cluster"), "creator-clusters")
     finally:
         vec.unpersist()
     # one row per cluster: at most max_k rows

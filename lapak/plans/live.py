@@ -46,6 +46,15 @@ def _rated(spark: SparkSession, tables: str) -> DataFrame:
     return rated_sessions_of(read_table(spark, tables, LIVE_SESSIONS))
 
 
+def _selected(spark: SparkSession, tables: str, selection: dict, scored: bool = False) -> DataFrame:
+    """The sessions that meet ``selection``, as ``filter_sessions`` takes it. Without one, these
+    are all, and they get a score only if the caller needs it."""
+    if not selection:
+        return _sessions(spark, tables) if scored else _rated(spark, tables)
+    segments = creator_segments(spark, tables) if selection.get("segments") is not None else None
+    return live.filter_sessions(_sessions(spark, tables), segment_table=segments, **selection)
+
+
 def clean_live_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return live.clean_live_sessions(read_table(spark, tables, LIVE_SESSIONS))
 
@@ -64,45 +73,43 @@ def live_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_sessions(spark: SparkSession, tables: str, **selection) -> DataFrame:
     """Scored sessions that meet ``selection`` (``score_range``, ``creators``, ``dates``, ``segments``)."""
-    if selection.get("segments") is not None:
-        selection["segment_table"] = creator_segments(spark, tables)
-    return live.scored_sessions(live.filter_sessions(_sessions(spark, tables), **selection))
+    return live.scored_sessions(_selected(spark, tables, selection, scored=True))
 
 
 def low_performers(spark: SparkSession, tables: str, below: float = 40.0) -> DataFrame:
     return live.with_low_performer_warning(live.low_performers(_sessions(spark, tables), below))
 
 
-def live_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_kpis(_sessions(spark, tables))
+def live_kpis(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.live_kpis(_selected(spark, tables, selection, scored=True))
 
 
-def live_revenue_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_revenue_kpis(_rated(spark, tables))
+def live_revenue_kpis(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.live_revenue_kpis(_selected(spark, tables, selection))
 
 
-def live_audience_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_audience_kpis(_rated(spark, tables))
+def live_audience_kpis(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.live_audience_kpis(_selected(spark, tables, selection))
 
 
-def live_product_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_product_kpis(_rated(spark, tables))
+def live_product_kpis(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.live_product_kpis(_selected(spark, tables, selection))
 
 
-def live_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
-    return live.live_daily_trend(_rated(spark, tables))
+def live_daily_trend(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.live_daily_trend(_selected(spark, tables, selection))
 
 
-def creator_efficiency(spark: SparkSession, tables: str) -> DataFrame:
-    return live.creator_efficiency(_rated(spark, tables))
+def creator_efficiency(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.creator_efficiency(_selected(spark, tables, selection))
 
 
-def creator_product_performance(spark: SparkSession, tables: str) -> DataFrame:
-    return live.creator_product_performance(_rated(spark, tables))
+def creator_product_performance(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.creator_product_performance(_selected(spark, tables, selection))
 
 
-def creator_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
-    return live.creator_leaderboard(_sessions(spark, tables))
+def creator_leaderboard(spark: SparkSession, tables: str, **selection) -> DataFrame:
+    return live.creator_leaderboard(_selected(spark, tables, selection, scored=True))
 
 
 def top_creators(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -171,10 +178,12 @@ def export_leaderboard_to(sessions: DataFrame, path: str) -> DataFrame:
     return csv_files.read_csv(sessions.sparkSession, path, LEADERBOARD_SCHEMA)
 
 
-def export_sessions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    sessions = _sessions(spark, tables).checkpoint(eager=True)
-    return export_sessions_to(sessions, models.creator_segments(sessions),
-                              out or work_folder(spark, "sessions-csv"))
+def export_sessions(spark: SparkSession, tables: str, out: str | None = None, **selection) -> DataFrame:
+    """Write the sessions that meet ``selection`` to CSV; without one, all of them."""
+    sessions = written(_sessions(spark, tables), "live-sessions")
+    segments = written(models.creator_segments(sessions), "live-segments")
+    chosen = live.filter_sessions(sessions, segment_table=segments, **selection) if selection else sessions
+    return export_sessions_to(chosen, segments, out or work_folder(spark, "sessions-csv"))
 
 
 def export_leaderboard(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -187,8 +196,8 @@ def live_report_bundle_of(raw: DataFrame, out: str) -> DataFrame:
     earlier output). Returns output_name and the number of data rows written."""
     live.require_columns(raw)
     spark = raw.sparkSession
-    sessions = sessions_of(raw).checkpoint(eager=True)
-    segments = models.creator_segments(sessions)
+    sessions = written(sessions_of(raw), "live-sessions")
+    segments = written(models.creator_segments(sessions), "live-segments")
     base = out.rstrip("/")
     exported = export_sessions_to(sessions, segments, f"{base}/sessions")
     board = export_leaderboard_to(sessions, f"{base}/leaderboard")

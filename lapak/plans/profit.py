@@ -82,9 +82,9 @@ def filter_products(spark: SparkSession, tables: str, min_revenue: float = 0, mi
     return portfolio.filter_products(_products(spark, tables), min_revenue, min_profit, min_margin)
 
 
-def filtered_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    lines = _settled(spark, tables)
-    return portfolio.filtered_reconciliation(lines, _costs(spark, tables))
+def filtered_reconciliation(spark: SparkSession, tables: str, min_revenue: float = 0, min_profit: float = 0,
+                            min_margin: float = 0) -> DataFrame:
+    return portfolio.filtered_reconciliation(_settled(spark, tables), _costs(spark, tables), min_revenue, min_profit, min_margin)
 
 
 def executive_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,8 +131,9 @@ def distribution_summary(spark: SparkSession, tables: str) -> DataFrame:
     return portfolio.distribution_summary(_products(spark, tables))
 
 
-def format_profit_table(spark: SparkSession, tables: str) -> DataFrame:
-    return portfolio.format_profit_table(_products(spark, tables), style="rupiah")
+def format_profit_table(spark: SparkSession, tables: str, style: str = "rupiah") -> DataFrame:
+    """The product table as display text, in ``rupiah`` or ``dotted`` style."""
+    return portfolio.format_profit_table(_products(spark, tables), style=style)
 
 
 def cost_catalog_gaps(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The profit report bundle: six report tables written to one folder.
 
-Settled lines are checkpointed once (to the shared checkpoint folder) and
+Settled lines are written once (to the shared working folder) and
 every table is built from them; the top-10 table is read back from the
 written products table, so no table's lineage is recomputed. Each table is
 Parquet under ``<out>/<table>`` and a rerun replaces it.
@@ -41,7 +41,7 @@ def profit_report_bundle_of(order_lines: DataFrame, settlements: DataFrame, cost
     empty catalog) under ``out``; return table_name and rows written."""
     spark = order_lines.sparkSession
     base = out.rstrip("/")
-    lines = settlement.settled_lines(order_lines, settlements).checkpoint(eager=True)
+    lines = written(settlement.settled_lines(order_lines, settlements), "settled-lines")
     settlement.report_if_unmatched(lines)
     counts = [("overview", _write(profit.report_overview(lines, costs), f"{base}/overview")),
               ("products", _write(profit.product_profit(lines, costs), f"{base}/products"))]

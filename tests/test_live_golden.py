@@ -179,3 +179,30 @@ def test_attach_segments_keeps_unsegmented_sessions(spark):
     segments = spark.createDataFrame([("a", 0, "Power Players")], "creator string, segment_id int, segment_name string")
     rows = {r.creator: (r.segment_id, r.segment_name) for r in models.attach_segments(sessions, segments).collect()}
     assert rows == {"a": (0, "Power Players"), "z": (None, None)}
+
+
+def _three_sessions(spark):
+    """Engagement 10, 50 and 20 %, conversion 10, 5 and 20 %, revenue per viewer 10, 3 and 20."""
+    plain = {"comments": "0", "shares": "0"}
+    return sessions_of(live_rows(spark, [
+        _session("a", "100", "10", "1", likes="1", duration_text="30m", **plain),
+        _session("b", "300", "100", "5", likes="50", duration_text="1h", **plain),
+        _session("c", "200", "10", "2", likes="2", duration_text="45m", **plain)]))
+
+
+def test_insights_by_hand(spark):
+    got = {r.insight: (r.creator, r.value, r.reference, r.session_count) for r in models.live_insights(_three_sessions(spark)).collect()}
+    assert got == {"revenue": ("b", 300.0, pytest.approx(50.0), None), "engagement": ("b", 50.0, None, 1),
+                   "conversion": ("c", 20.0, pytest.approx(35 / 3), None), "duration": (None, 45.0, None, None)}
+
+
+def test_segment_summary_and_creator_tables_by_hand(spark):
+    sessions = _three_sessions(spark)
+    segments = spark.createDataFrame([("a", 0, "Power Players"), ("c", 0, "Power Players"), ("x", 1, "Rising Stars")],
+                                     "creator string, segment_id int, segment_name string")
+    row = models.segment_summary(sessions, segments).collect()
+    scores = {r.creator: r.score for r in sessions.collect()}
+    assert [tuple(r) for r in row] == [(0, "Power Players", 2, 150.0, 10.0, pytest.approx(15.0), pytest.approx((scores["a"] + scores["c"]) / 2))]
+    best = {(r.metric, r.position): (r.creator, r.value) for r in live.top_creators(sessions, 2).collect()}
+    assert best[("gmv_sum", 1)] == ("b", 300.0) and best[("rpv_mean", 2)] == ("a", 10.0) and len(best) == 8
+    assert {tuple(r) for r in live.creator_efficiency(sessions).collect()} == {("a", 100.0, 10.0, 10.0, 10.0), ("b", 300.0, 100.0, 3.0, 5.0), ("c", 200.0, 10.0, 20.0, 20.0)}

@@ -111,3 +111,18 @@ def test_dotted_display_style(spark, golden):
     assert rupiah["A/Black"].profit_text == "Rp 82,000" and rupiah["A/Black"].margin_text == "63.1%"
     with pytest.raises(ValueError):
         portfolio.format_profit_table(profit.product_profit(settled, costs), style="plain")
+
+
+def test_pareto_distribution_and_health(golden):
+    """Six products: revenues 130000, 100000, 40000, 10000, 0 and -2000."""
+    products = profit.product_profit(*golden)
+    curve = [(r.position, float(r.cumulative_revenue), round(r.cumulative_pct, 2)) for r in portfolio.revenue_pareto(products).orderBy("position").collect()]
+    assert curve == [(1, 130000.0, 46.76), (2, 230000.0, 82.73), (3, 270000.0, 97.12), (4, 280000.0, 100.72), (5, 280000.0, 100.72), (6, 278000.0, 100.0)]
+    boxes = {r.metric: tuple(r)[1:] for r in portfolio.distribution_summary(products).collect()}
+    assert boxes == {"revenue": (6, 2500.0, 25000.0, 85000.0, -2000.0, 130000.0, 0), "profit": (6, -2000.0, 15000.0, 53750.0, -35000.0, 82000.0, 0),
+                     "total_qty": (6, 1.0, 1.0, 1.0, 1.0, 1.0, 1)}
+    health = portfolio.portfolio_health(products).first()
+    assert tuple(health)[:5] == (6, 4, 5, 1, 1) and health.top20_share_pct == pytest.approx(46.76, abs=0.01)
+    margins = portfolio.margin_statistics(products).first()
+    assert tuple(margins) == (6, float("-inf"), pytest.approx(64.04), float("-inf"), 300.0)
+    assert portfolio.distribution_summary(products.limit(0)).count() == 0

@@ -39,3 +39,13 @@ def test_an_empty_selection_has_zero_sums_and_no_means(spark, small_tables, tmp_
     assert {name for name, value in got.items() if value == 0} == {
         "session_count", "gmv_sum", "viewers_sum", "orders_sum", "total_orders", "order_value", "new_followers_sum", "products_added_sum", "products_sold_sum"}
     assert all(value in (0, None) for value in got.values())
+
+
+def test_each_figure_and_download_takes_the_selection(spark, small_tables, tmp_path):
+    chosen = {"score_range": (40, 100)}
+    count = live.filter_sessions(spark, small_tables, **chosen).count()
+    assert 0 < count < live.scored_sessions(spark, small_tables).count()
+    assert live.live_kpis(spark, small_tables, **chosen).first().session_count == count
+    assert live.export_sessions(spark, small_tables, str(tmp_path), **chosen).count() == count
+    creators = live.creator_leaderboard(spark, small_tables, **chosen).count()
+    assert live.creator_efficiency(spark, small_tables, **chosen).count() == creators
