@@ -81,7 +81,7 @@ class Languages:
         close they come. A text without letters, or without any language to
         choose from, is ``und`` with score and margin 0.
         """
-        if not self.names or not _OTHER.sub("", text):
+        if not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         ranked = self.ranked(text, self.quick)
         if len(ranked) > 1 and ranked[1][0] - ranked[0][0] < _CLOSE * ranked[1][0]:

@@ -3,14 +3,14 @@
 Every line with a word gets an id, and every place in a document starts a
 suffix of its sequence of ids. The suffixes are named by their first line, then
 by their first two, and so on: the name for one line more joins the names of a
-place and of the next place. Suffixes with equal names stand together in the
-suffix array, in an interval whose common prefix has at least that many lines.
+place and of the next place. Suffixes with equal names begin with the same
+lines; no suffix array is sorted, since only the groups of equal names matter.
 A place whose name nobody shares is dropped at once, so each step works on
 repeated lines only.
 
 The names end at the number of lines from which any repeated run is removed.
-Longer runs are chains of such intervals at successive places, and are put
-together again from them. Intervals of fewer lines count if they hold many words.
+Longer runs are chains of such groups at successive places, and are put
+together again from them. Groups of fewer lines count if they hold many words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.functions.joins import splittable_join
-from lapak.llm.rows import SPACES, text_or_empty
+from lapak.llm.rows import SPACES, set_aside, text_or_empty
 from lapak.session import written
 
 _DOC = ("_id", "_copy")
@@ -96,7 +96,7 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that repeat another row's key and text count as the same document and get
     the same result. Columns of these names are replaced.
     """
-    docs = docs.drop("n_lines", "n_removed")
+    docs, restored = set_aside(docs.drop("n_lines", "n_removed"), key, text)
     runs = (repeated_runs(docs, key, text, min_lines, min_words).groupBy(*_DOC)
             .agg(F.collect_list(F.struct("first_line", "last_line")).alias("_runs")))
     rows = splittable_join(docs.withColumn("_id", F.col(key)).withColumn("_copy", F.xxhash64(text_or_empty(text))),
@@ -105,8 +105,8 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kept = F.filter(lines, lambda line, i: ~F.exists(
         F.col("_runs"), lambda r: (r["first_line"] <= i) & (i <= r["last_line"])))
     rows = rows.withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
-    return rows.select(
+    return restored(rows.select(
         *[F.when(F.col("_kept").isNull(), F.col(c)).otherwise(F.array_join("_kept", "\n")).alias(c)
           if c == text else F.col(c) for c in docs.columns],
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias("n_removed")))

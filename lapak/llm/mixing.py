@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from lapak.functions.joins import splittable_join
-from lapak.llm.rows import text_or_empty
+from lapak.llm.rows import set_aside, text_or_empty
 from lapak.session import written
 
 BLOCKS = 1024
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     """
     if max_repeats is None and entropy is None:
         max_repeats = 2.0
-    docs = docs.drop("mix_weight", "mix_epoch", "mix_order")
+    docs, restored = set_aside(docs.drop("mix_weight", "mix_epoch", "mix_order"), source, text, key)
     block = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(BLOCKS))
     blocks = written(docs.select(F.col(source).alias("_source"), block.alias("_block"),
                                  token_estimate(text).alias("_tokens"))
@@ -124,5 +124,5 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     times = F.col("_whole") + extra
     rows = (rows.where(times > 0).withColumn("mix_epoch", F.explode(F.sequence(F.lit(1).cast("long"), times)))
             .withColumn("mix_order", (F.col("mix_epoch") - 1 + _turn("_source", seed, F.col("mix_epoch"))) / F.ceil("_passes")))
-    return rows.withColumn("mix_epoch", F.col("mix_epoch").cast("int")).select(
-        *docs.columns, "mix_weight", "mix_epoch", "mix_order")
+    return restored(rows.withColumn("mix_epoch", F.col("mix_epoch").cast("int")).select(
+        *docs.columns, "mix_weight", "mix_epoch", "mix_order"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapak.llm.rows import SPACES, text_or_empty, words_of
+from lapak.llm.rows import SPACES, set_aside, text_or_empty, words_of
 from lapak.session import written
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
@@ -168,6 +168,7 @@ def score_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] | N
     folder, because the estimation and the result both read them. With
     ``keep_text=False`` the text column isn't written and not returned.
     """
+    docs, restored = set_aside(docs, text.partition(".")[0])
     rules = list(rules or default_rules())
     names = [f"_vote_{r.name}" for r in rules]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -175,8 +176,8 @@ def score_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] | N
         {c: r.vote() for c, r in zip(names, rules, strict=True)}).drop("_text")
     voted = written(voted if keep_text else voted.drop(text), "quality-votes")
     model = fit_votes(voted, names)
-    return (voted.withColumn("quality", model.posterior([F.col(c) for c in names]))
-            .withColumn("base_failed", failed).drop(*names))
+    return restored(voted.withColumn("quality", model.posterior([F.col(c) for c in names]))
+                    .withColumn("base_failed", failed).drop(*names))
 
 
 def good_documents(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

@@ -6,9 +6,9 @@ Words are runs of characters other than the six ASCII white-space characters
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -24,6 +24,23 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with room for an operator's own columns, and what restores the table's own in the result.
+
+    The columns that operators add for themselves begin with an underscore. Those of the table
+    that do so too, but for the ones in ``used``, travel in a single column meanwhile.
+    """
+    aside = [c for c in docs.columns if c.startswith("_") and c not in used]
+    if not aside:
+        return docs, lambda result: result
+
+    def restored(result: DataFrame) -> DataFrame:
+        own = [F.col("_aside").getField(c).alias(c) if c in aside else F.col(c) for c in docs.columns if c in aside or c in result.columns]
+        return result.select(*own, *[c for c in result.columns if c != "_aside" and c not in docs.columns])
+
+    return docs.select(*[c for c in docs.columns if c not in aside], F.struct(*aside).alias("_aside")), restored
+
+
 def few_by_hash(group: Column, counts: Mapping[object, int], place: Column, rows: int) -> Column:
     """True for about three times ``rows`` texts of each group, those with the lowest hash.
 

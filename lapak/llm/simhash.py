@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lapak.functions.joins import splittable_join
 from lapak.llm.components import components
-from lapak.llm.rows import text_or_empty
+from lapak.llm.rows import set_aside, text_or_empty
 from lapak.session import written
 
 _SEGMENTS = 32
@@ -194,10 +194,11 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", *, wor
 
     Of rows that repeat a key and text, one stays. Rows without a key come last.
     """
+    docs, restored = set_aside(docs, key, text)
     order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("_key"), F.col("text_hash").alias("_hash"))
     stay = (near_duplicates(docs, key, text, words=words, bits=bits).groupBy("root")
             .agg(F.min(order).alias("_stay")).select("_stay._key", "_stay._hash"))
     rows = docs.withColumn("_key", F.col(key)).withColumn("_hash", F.xxhash64(text_or_empty(text)))
     on = F.col("l._key").eqNullSafe(F.col("r._key")) & (F.col("l._hash") == F.col("r._hash"))
     kept = rows.alias("l").join(stay.alias("r"), on, "left_semi")
-    return kept.dropDuplicates(["_key", "_hash"]).select(*docs.columns)
+    return restored(kept.dropDuplicates(["_key", "_hash"]).select(*docs.columns))
