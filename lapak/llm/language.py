@@ -33,16 +33,14 @@ def plain_words(text: str) -> str:
     return " ".join([word for word, _ in groupby(_OTHER.split(text.lower())) if word])
 
 
-def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", *, texts: int = 200,
-                       characters: int = 500) -> dict[str, bytes]:
+def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", *, texts: int = 60) -> dict[str, bytes]:
     """A dictionary for each language that ``docs`` names.
 
-    It holds up to ``texts`` samples of up to ``characters`` characters each,
-    from distinct texts picked by hash, so the driver gets at most a hundred thousand
-    characters for each language. Rows without a language or text are left out.
+    It holds up to ``texts`` distinct texts, whole and picked by hash; the driver
+    gets no others. Rows without a language or text are left out.
     """
-    sample = docs.select(F.col(lang).alias("lang"), F.substring(text, 1, characters).alias("sample"),
-                         F.xxhash64(text).alias("place")).where("lang is not null and sample <> ''")
+    sample = docs.select(F.col(lang).alias("lang"), F.col(text).alias("sample"), F.xxhash64(text).alias("place")).where(
+        "lang is not null and sample <> ''")
     counts = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.countDistinct("place").alias("n")).collect()}
     sample = sample.where(few_by_hash(F.col("lang"), counts, F.col("place"), texts)).distinct()
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "sample"))
