@@ -53,7 +53,7 @@ def product_sales_outliers(lines: DataFrame, limit: float = 3.0) -> DataFrame:
     days = Window.partitionBy("product_name").orderBy("day")
     # after a day with sales come those without, as long as their 28 days before hold any
     until = F.least(F.coalesce(F.date_sub(F.lead("day").over(days), 1), "_last"), F.date_add("day", USUAL_DAYS), "_last")
-    every = (sold.crossJoin(F.broadcast(last)).withColumn("_first", F.min("day").over(Window.partitionBy("product_name"))).withColumn("_until", until)
+    every = (sold.crossJoin(F.broadcast(last)).withColumn("_first", F.min("day").over(days)).withColumn("_until", until)
              .select("product_name", "_first", "quantity", F.posexplode(F.sequence("day", "_until")).alias("_after", "sales_date"))
              .withColumn("quantity", F.when(F.col("_after") == 0, F.col("quantity")).otherwise(F.lit(0)).cast("long")))
     before = (Window.partitionBy("product_name").orderBy(F.unix_date("sales_date")).rangeBetween(-USUAL_DAYS, -1))
