@@ -5,14 +5,16 @@ few of them are links and lowered where most are. An element's density sum adds
 up the densities of its children, so it is largest for the element that
 directly holds the paragraphs of an article. The least density on the way from
 there up to the body is the threshold for further parts of the article
-elsewhere in the page. A headline, an intro or a last section is less dense, so
-text beside the article that isn't mostly links is kept too.
+elsewhere in the page. A headline, an intro or a last section can be less dense,
+so text from the headline on is also kept where its markup is that of running
+text, or where it shares an element with the article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -42,9 +44,11 @@ MARKS = frozenset(
 WORDY_MARKS = frozenset(
     "comment comments consent cookie cookies copyright disqus modal newsletter notice notification popup replies "
     "reply signup subscribe".split())
-# Elements whose text counts beside an article however short it is; other text there needs LEAST_TEXT characters.
+# Elements of running text, which counts beside an article however short it is.
 PROSE = frozenset("blockquote dd figcaption h1 h2 h3 h4 h5 h6 p pre td".split())
-LEAST_TEXT = 40
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# How a line about a page's owner begins, or what it says.
+OWNER = re.compile(r"\W*(©|(\(c\)|copyright)\W*\d{4})|.*\ball rights reserved\b", re.I | re.S)
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body", "main"}
@@ -53,10 +57,13 @@ _HOLDS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "bod
 class Element:
     """A node of the page: its tag and, in order, its texts and child elements."""
 
-    __slots__ = ("tag", "parts", "parent", "marks", "plain", "clear", "holds", "holds_clear", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "within", "marks", "plain", "clear", "holds", "holds_clear", "chars", "tags",
+                 "link_chars", "link_tags", "density", "total", "kinds")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag, self.parent, self.parts, self.marks = tag, parent, [], frozenset()
+        around = parent.within if parent else frozenset()
+        self.within = around if tag in around else around | {tag}  # its own tag and those of all elements around it
 
 
 def _surrounds(tag: str, attributes: dict[str, str | None], inside: bool) -> bool:
@@ -85,11 +92,12 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
         self.skipping: list[str] = []
+        self.skipped: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
             if tag not in VOID:
-                self.skipping.append(tag)
+                self._skip(tag)
             return
         if tag in ("html", "body"):
             if tag == "body" and self.open is self.root:
@@ -101,8 +109,8 @@ class _Page(HTMLParser):
             self._close(_CLOSES[tag], _HOLDS - ({"div"} if tag == "tr" else set()))
         if tag in VOID:
             self._add(tag)
-        elif _surrounds(tag, dict(attrs), self._within("article", "main")):
-            self.skipping.append(tag)
+        elif _surrounds(tag, dict(attrs), bool(self.open.within & {"article", "main"})):
+            self._skip(tag)
         else:
             self.open = self._add(tag)
             self.open.marks = _marks(tag, dict(attrs))
@@ -112,13 +120,14 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
-            if tag in self.skipping:
-                while self.skipping.pop() != tag:
-                    pass
+            if self.skipped[tag]:
+                while (ended := self.skipping.pop()) != tag:
+                    self.skipped[ended] -= 1
+                self.skipped[tag] -= 1
                 return
             if tag not in ("article", "main", "body", "html"):
                 return
-            self.skipping = []  # an unclosed element ends with what holds it
+            self.skipping, self.skipped = [], Counter()  # an unclosed element ends with what holds it
         if tag not in VOID and tag not in ("html", "body"):
             self._close({tag}, set())
 
@@ -131,15 +140,15 @@ class _Page(HTMLParser):
         self.open.parts.append(child)
         return child
 
-    def _within(self, *tags: str) -> bool:
-        node = self.open
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
+    def _skip(self, tag: str) -> None:
+        self.skipping.append(tag)
+        self.skipped[tag] += 1
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:
         """Close the nearest open element of ``tags``, unless a barrier holds it."""
         node = self.open
+        if not node.within & tags:
+            return
         while node.parent and node.tag not in tags:
             if node.tag in barriers or node.tag == "body":
                 return
@@ -162,10 +171,11 @@ def _holds_article(element: Element, region: Element) -> bool:
     """Whether a marked element holds the article of its region of the page, rather than standing beside it."""
     if "main" in element.holds:
         return True
-    if region.holds_clear & {"article", "main"} or (element.marks & WORDY_MARKS and "h1" not in element.holds):
+    headed = "h1" in element.holds
+    if region.holds_clear & {"article", "main"} or (not headed and ("h1" in region.holds_clear or element.marks & WORDY_MARKS)):
         return False
     if "article" in element.holds:
-        return "h1" in element.holds or element.plain >= region.clear
+        return headed or element.plain >= region.clear
     return 2 * element.plain > region.plain
 
 
@@ -223,57 +233,101 @@ def _measure(nodes: list[Element]) -> None:
         node.total = sum(p.density for p in node.parts if isinstance(p, Element))
 
 
-def _main_element(body: Element) -> Element:
-    """The page's article or main element if most of the text is in it, else the
-    body with the smallest element that holds all dense parts and the text beside it."""
+def _classify(nodes: list[Element], threshold: float) -> None:
+    """Note for each element whether it is or holds a dense part, running text, a heading or the headline."""
+    for node in reversed(nodes):
+        kinds = set().union(*[p.kinds for p in node.parts if isinstance(p, Element)])
+        if node.chars and node.density >= threshold:
+            kinds.add("dense")
+        if node.tag in PROSE and node.chars > node.link_chars:
+            kinds.add("prose")
+        if node.tag in HEADINGS and node.chars:
+            kinds |= {"heading", "headline"} if node.tag == "h1" else {"heading"}
+        node.kinds = frozenset(kinds)
+
+
+def _keep_article(body: Element) -> None:
+    """Leave in the body what belongs to its article: the element with the
+    largest density sum, and what stands beside it or beside an element around it
+    and is text of the article too.
+
+    From the densest element outwards, text before it counts up to the headline;
+    before that only sections with a heading of their own do. An article or main
+    element around it is a hint: outside, such sections and the headline count.
+    """
     nodes = _in_order(body)
     _measure(nodes)
-    best = max(nodes, key=lambda n: n.total)
-    way = [best]
-    while way[-1].parent and way[-1] is not body:
+    node = max(reversed(nodes), key=lambda n: n.total)
+    while node is not body and (node.tag in PROSE or node.tag not in BLOCKS):
+        node = node.parent
+    way = [node]
+    while way[-1] is not body:
         way.append(way[-1].parent)
-    for node in reversed(way):
-        if node.tag in ("article", "main") and 2 * node.chars >= body.chars:
-            return node
-    threshold = min(n.density for n in way)
-    dense = [n for n in nodes if n.density >= threshold and n.chars and n is not body and n not in way]
-    main = best
-    while main is not body and any(not _holds(main, n) for n in dense):
-        main = main.parent
-    _drop_labels(main, body)
-    return body
-
-
-def _is_text(parts: list[Element | str]) -> bool:
-    """Whether neighbouring parts of a page are text, rather than links or a short label."""
-    inner = [p for p in parts if isinstance(p, Element)]
-    chars = sum(len("".join(p.split())) for p in parts if isinstance(p, str)) + sum(e.chars for e in inner)
+    _classify(nodes, min(n.density for n in way))
+    if not node.within & {"article", "main"}:
+        _keep_text(node)
+    begun = "headline" in node.kinds
+    hinted = sum(n.tag in ("article", "main") for n in way)
+    for node, around in zip(way, way[1:], strict=False):
+        hinted -= node.tag in ("article", "main")
+        outside = not hinted and bool(node.within & {"article", "main"})
+        at = next(i for i, part in enumerate(around.parts) if part is node)
+        before = []
+        for group in reversed(_groups(around.parts[:at])):
+            if _counts(group, around is not body, begun or outside) or (not begun and "headline" in _kinds(group)):
+                before.append(group)
+            begun = begun or "headline" in _kinds(group)
+        after = [g for g in _groups(around.parts[at + 1:]) if _counts(g, around is not body, outside)]
+        around.parts = [part for group in [*reversed(before), [node], *after] for part in group]
+
+
+def _keep_text(holder: Element) -> None:
+    """Leave out labels before the headline and owner's lines where nothing parts
+    them from the paragraphs, and lists of links if the body itself holds these."""
+    groups = _groups(holder.parts)
+    first = next((i for i, g in enumerate(groups) if "headline" in _kinds(g)), 0)
+    holder.parts = [part for i, group in enumerate(groups)
+                    if "prose" in _kinds(group) or _counts(group, i >= first, False)
+                    or (holder.tag != "body" and i >= first and not OWNER.match(_line(group))) for part in group]
+
+
+def _groups(parts: list[Element | str]) -> list[list[Element | str]]:
+    """The parts of an element, with neighbouring inline parts and texts taken together."""
+    groups, line = [], []
+    for part in parts:
+        if isinstance(part, str) or part.tag not in BLOCKS:
+            if not line:
+                groups.append(line)
+            line.append(part)
+        else:
+            groups.append([part])
+            line = []
+    return groups
+
+
+def _kinds(group: list[Element | str]) -> frozenset[str]:
+    return frozenset().union(*[p.kinds for p in group if isinstance(p, Element)])
+
+
+def _counts(group: list[Element | str], shared: bool, sections_only: bool) -> bool:
+    """Whether parts beside an article belong to it; ``shared`` if an element other than the body holds both."""
+    inner = [p for p in group if isinstance(p, Element)]
+    chars = sum(len("".join(p.split())) for p in group if isinstance(p, str)) + sum(e.chars for e in inner)
+    kinds = _kinds(group)
     if 2 * sum(e.link_chars for e in inner) >= chars:
         return False
-    return chars >= LEAST_TEXT or any(n.tag in PROSE and n.chars > n.link_chars for e in inner for n in _in_order(e))
-
-
-def _drop_labels(main: Element, body: Element) -> None:
-    """Take out what stands beside ``main``, or beside an element around it, and isn't text."""
-    while main is not body:
-        kept, line = [], []
-        for part in [*main.parent.parts, None]:
-            if isinstance(part, str) or (part and part is not main and part.tag not in BLOCKS):
-                line.append(part)  # inline parts in a row belong together
-                continue
-            if _is_text(line):
-                kept += line
-            line = []
-            if part and (part is main or _is_text([part])):
-                kept.append(part)
-        main.parent.parts = kept
-        main = main.parent
+    if sections_only:
+        return {"heading", "dense"} <= kinds
+    if not (shared or kinds & {"dense", "prose"}):
+        return False
+    return not OWNER.match(_line(group))
 
 
-def _holds(outer: Element, node: Element | None) -> bool:
-    while node is not None and node is not outer:
-        node = node.parent
-    return node is outer
+def _line(group: list[Element | str]) -> str:
+    """The text of neighbouring parts in one line."""
+    whole = Element("div", None)
+    whole.parts = group
+    return " ".join(_blocks(whole))
 
 
 def _blocks(root: Element) -> list[str]:
@@ -310,7 +364,8 @@ def main_text(html: str) -> str:
     page.close()
     body = next((p for p in page.root.parts if isinstance(p, Element) and p.tag == "body"), page.root)
     _drop_marked(body)
-    return "\n".join(_blocks(_main_element(body)))
+    _keep_article(body)
+    return "\n".join(_blocks(body))
 
 
 def extract_text(html: Column | str) -> Column:

@@ -124,6 +124,22 @@ def test_text_beside_the_densest_part():
         f"A short headline\nAn intro.\n{part}\nA last section that stands in an element of its own.")
 
 
+def test_unmarked_adverts_and_owner_lines_go():
+    paragraphs = "".join(f"<p>{' '.join(['letters'] * 30)} {i}.</p>" for i in range(4))
+    text = "Head\n" + "\n".join(f"{' '.join(['letters'] * 30)} {i}." for i in range(4))
+    advert, owner = "<div>Buy two lamps now and pay for one.</div>", "<div>© 2024 A company. All rights reserved.</div>"
+    for article in (f"<div><h1>Head</h1>{paragraphs}</div>", f"<h1>Head</h1>{paragraphs}", f"<h1>Head</h1><div>{paragraphs}</div>",
+                    f"<article><h1>Head</h1>{paragraphs}</article>"):
+        assert html_text.main_text(f"<body>{advert}{article}{owner}</body>") == text
+        assert html_text.main_text(f"<body><div>{advert}{article}{owner}</div></body>") == text
+
+
+def test_deeply_nested_pages():
+    for tag in ("div", "b", "li"):
+        page = f"<body>{f'<{tag}>x' * 30000}{f'</{tag}>' * 30000}<nav>{f'<{tag}>y' * 30000}{f'</{tag}>' * 30000}</nav></body>"
+        assert html_text.main_text(page).count("x") == 30000
+
+
 def test_pages_without_markup(spark):
     pages = spark.createDataFrame([(None,), ("",), ("plain words",), ("<p>a<p>b</div></p>",)], "html string")
     assert [r.t for r in pages.select(html_text.extract_text("html").alias("t")).collect()] == ["", "", "plain words", "a\nb"]
