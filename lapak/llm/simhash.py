@@ -3,17 +3,20 @@
 A fingerprint's 64 bits are read as 32 segments of two bits, and the number of
 ones in each segment makes it a point in a grid. Changing one bit moves the
 point by one step, so the Manhattan distance between two points never exceeds
-the number of differing bits. The segments form six groups. Up to four
-differing bits disturb at most four groups, so two linked fingerprints agree
-in the counts of two whole groups at least: they meet in one of the 15 cells
-that pairs of groups give. Within a cell, only points whose total counts are in
-range are compared, by their differing bits.
+the number of differing bits. Points within four steps of each other are found
+by a join on cells of the grid: the segments form six groups or more, four steps
+disturb at most four groups, and so two such points agree in all others. The
+more fingerprints there are, the more groups there are and the more of them have
+to agree, so that cells stay small. Within a cell, points in range of each
+other's total count are compared by Manhattan distance, and those near enough by
+their differing bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -60,13 +63,45 @@ def fingerprint(text: Column, words: int = 4) -> Column:
     return of(text_or_empty(text))
 
 
-def _cells(prints: DataFrame, bits: int) -> DataFrame:
+def _segment_counts(x: np.ndarray) -> np.ndarray:
+    """The number of ones in each segment of two bits, in its place."""
+    low = np.uint64(_LOW_BITS)
+    return (x & low) + ((x >> np.uint64(1)) & low)
+
+
+def _near(a: np.ndarray, b: np.ndarray | np.uint64, counts_a: np.ndarray, counts_b: np.ndarray | np.uint64, bits: int) -> np.ndarray:
+    """Places at which ``a`` and ``b`` differ in at most ``bits`` bits.
+
+    The Manhattan distance of the segments' counts rules most pairs out. Where
+    two counts differ by one, their lower bits differ; by two, only the upper ones do.
+    """
+    apart, low = counts_a ^ counts_b, np.uint64(_LOW_BITS)
+    by_one = apart & low
+    by_two = (apart >> np.uint64(1)) & ~apart & low
+    near = np.flatnonzero(np.bitwise_count(by_one) + 2 * np.bitwise_count(by_two) <= bits)
+    return near[np.bitwise_count(a[near] ^ (b[near] if np.ndim(b) else b)) <= bits]
+
+
+def _number_of_groups(prints: int, bits: int) -> int:
+    """Into how many groups to part the segments for a number of fingerprints.
+
+    Each is copied into one cell for every choice of ``bits`` groups that may
+    differ. A segment's count tells apart 2 ** 1.5 cases, so a cell holds
+    about ``prints / 2 ** (48 * agreeing / groups)`` others. Comparing 64 of
+    these takes about as long as moving one copy. The result is the same for any number.
+    """
+    def effort(groups: int) -> float:
+        return comb(groups, bits) * (1 + prints / 2 ** (1.5 * _SEGMENTS * (groups - bits) / groups) / 64)
+    return min(range(bits + 2, bits + 9), key=effort)
+
+
+def _cells(prints: DataFrame, bits: int, n_groups: int) -> DataFrame:
     """Each fingerprint once in every cell: ``grid``, ``cell``, ``ones`` and ``x``."""
     x, next_bit = F.col("x"), F.shiftrightunsigned("x", 1)
     two = x.bitwiseAND(next_bit).bitwiseAND(F.lit(_LOW_BITS))
     one = x.bitwiseXOR(next_bit).bitwiseAND(F.lit(_LOW_BITS))
-    groups = [sum(3 << 2 * s for s in range(g, _SEGMENTS, bits + 2)) for g in range(bits + 2)]
-    masks = [a | b for a, b in combinations(groups, 2)]
+    groups = [sum(3 << 2 * s for s in range(g, _SEGMENTS, n_groups)) for g in range(n_groups)]
+    masks = [sum(agreeing) for agreeing in combinations(groups, n_groups - bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     cells = F.array(*[F.struct(F.lit(i).alias("grid"), F.col("_counts").bitwiseAND(F.lit(m)).alias("cell"))
                       for i, m in enumerate(signed)])
@@ -102,9 +137,10 @@ def _link_cell(x: np.ndarray, ones: np.ndarray, bits: int) -> np.ndarray:
     """
     sets, asked, near_centre = _Sets(len(x)), np.zeros(len(x), bool), np.zeros(len(x), bool)
     first, last = np.searchsorted(ones, ones - bits), np.searchsorted(ones, ones + bits, "right")
+    counts = _segment_counts(x)
 
     def ask(i: int) -> None:
-        near = first[i] + np.flatnonzero(np.bitwise_count(x[first[i]:last[i]] ^ x[i]) <= bits)
+        near = first[i] + _near(x[first[i]:last[i]], x[i], counts[first[i]:last[i]], counts[i], bits)
         asked[i], near_centre[near] = True, True
         if len(near) > 1:
             sets.join(near, np.full(len(near), i))
@@ -127,10 +163,10 @@ def _link_cells(grid: np.ndarray, cell: np.ndarray, ones: np.ndarray, x: np.ndar
         roots = _link_cell(x[s:s + n], ones[s:s + n], bits)
         sets.root[s:s + n] = s + roots
     ends = np.repeat(np.where(sizes > _BIG_CELL, 0, starts + sizes), sizes)
-    i, ahead = np.arange(len(x)), 1
+    i, ahead, counts = np.arange(len(x)), 1, _segment_counts(x)
     while len(i := i[i + ahead < ends[i]]):
         i = i[ones[i + ahead] - ones[i] <= bits]
-        near = i[np.bitwise_count(x[i] ^ x[i + ahead]) <= bits]
+        near = i[_near(x[i], x[i + ahead], counts[i], counts[i + ahead], bits)]
         if len(near):
             sets.join(near, near + ahead)
         ahead += 1
@@ -138,10 +174,10 @@ def _link_cells(grid: np.ndarray, cell: np.ndarray, ones: np.ndarray, x: np.ndar
     return x[linked], x[sets.root[linked]]
 
 
-def fingerprint_links(prints: DataFrame, bits: int = 4) -> DataFrame:
+def fingerprint_links(prints: DataFrame, bits: int = 4, groups: int | None = None) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints ``x`` within ``bits`` bits of
     each other, directly or by way of others that are just as near. ``prints``
-    has each fingerprint once."""
+    has each fingerprint once, and is counted unless the number of ``groups`` is given."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, t) for t in (np.int32, np.int64, np.int32, np.uint64)]
 
@@ -162,7 +198,7 @@ def fingerprint_links(prints: DataFrame, bits: int = 4) -> DataFrame:
         if len(held[0]):
             yield found(held)
 
-    cells = _cells(prints, bits).repartition("grid", "cell").sortWithinPartitions("grid", "cell", "ones", "x")
+    cells = _cells(prints, bits, groups or _number_of_groups(prints.count(), bits)).repartition("grid", "cell").sortWithinPartitions("grid", "cell", "ones", "x")
     return cells.mapInArrow(link, "a long, b long")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
 import numpy as np
 import pytest
@@ -61,19 +62,38 @@ def _near_prints(n, seed):
     return sorted(out)
 
 
-@pytest.mark.parametrize("big_cell", [4, 10_000])
-def test_links_connect_all_near_fingerprints(spark, monkeypatch, big_cell):
+@pytest.mark.parametrize(("big_cell", "groups"), [(4, 6), (10_000, 6), (4, 8), (10_000, 7)])
+def test_links_connect_all_near_fingerprints(spark, monkeypatch, big_cell, groups):
     # within one process, so that both ways to search a cell are taken
     monkeypatch.setattr(simhash, "_BIG_CELL", big_cell)
     x = np.array(_near_prints(500, big_cell), np.uint64)
     prints = spark.createDataFrame([(int(v),) for v in x.view(np.int64)], "x long")
-    cells = simhash._cells(prints, 4).orderBy("grid", "cell", "ones", "x").toPandas()
+    cells = simhash._cells(prints, 4, groups).orderBy("grid", "cell", "ones", "x").toPandas()
     a, b = simhash._link_cells(cells.grid.to_numpy(), cells.cell.to_numpy(), cells.ones.to_numpy(),
                                cells.x.to_numpy().view(np.uint64), 4)
     near = np.argwhere(np.triu(np.bitwise_count(x[:, None] ^ x[None, :]) <= 4, 1))
     want = _roots([(x[i], x[j]) for i, j in near], list(x))
     assert _roots(list(zip(a, b, strict=True)), list(x)) == want
-    assert len(near) > 1000 and len(a) <= 15 * len(x)
+    assert len(near) > 1000 and len(a) <= comb(groups, 4) * len(x)
+
+
+def test_segment_counts_bound_the_differing_bits():
+    a, b = (np.array(_near_prints(400, seed), np.uint64) for seed in (1, 2))
+    b[::2] = a[::2] ^ np.uint64(0b1101 << 20)
+
+    def steps(x, y):
+        return sum(abs((int(x) >> s & 3).bit_count() - (int(y) >> s & 3).bit_count()) for s in range(0, 64, 2))
+
+    counts = simhash._segment_counts(a), simhash._segment_counts(b)
+    for bits in (2, 3, 30):
+        want = [i for i in range(len(a)) if (int(a[i]) ^ int(b[i])).bit_count() <= bits]
+        assert simhash._near(a, b, *counts, bits).tolist() == want
+        assert all(steps(a[i], b[i]) <= bits for i in want)
+
+
+def test_more_fingerprints_get_a_finer_grid():
+    groups = [simhash._number_of_groups(10 ** n, 4) for n in range(2, 12)]
+    assert groups == sorted(groups) and groups[0] == 6 and groups[-1] > 8
 
 
 def test_near_duplicate_groups(spark):
