@@ -7,11 +7,13 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapak.operators import live, profit, settlement
 from lapak.plans.live import sessions_of
 from lapak.streaming import live as live_stream
 from lapak.streaming import orders as order_stream
+from lapak.streaming.tables import KeyedSnapshots
 from tests.builders import COSTS_SCHEMA, ORDER_LINES_SCHEMA, SETTLEMENTS_SCHEMA, live_rows
 
 
@@ -71,6 +73,22 @@ def test_order_streams_match_batch(spark, tmp_path, job):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_a_batch_reads_the_lines_of_its_orders_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(quantity):
+        reads.add(1)
+        return quantity
+
+    days = spark.createDataFrame([(datetime(2024, 7, 1).date(), "O1", 2, Decimal(300))],
+                                 "order_date date, order_id string, quantity long, settlement_amount decimal(18,2)")
+    lines = days.withColumn("quantity", F.udf(read, "long").asNondeterministic()("quantity"))
+    table = KeyedSnapshots(str(tmp_path), ("order_date",), order_stream.DAILY_SCHEMA)
+    order_stream._merge_totals(table, days.limit(0), lines, ["order_date"], 0)
+    assert [(r.total_qty, r.total_orders, r.revenue) for r in table.read(spark).collect()] == [(2, 1, Decimal(300))]
+    assert reads.value == 1
+
+
 def test_live_trend_stream_matches_batch(spark, tmp_path):
     base = str(tmp_path)
     recs = [{"creator": f"c{i % 3}", "gmv": str(100 + i), "viewers": str(10 + i), "live_orders": "1",
