@@ -37,12 +37,17 @@ class OverdueOrders:
     """The open orders and the reports under one folder."""
 
     def __init__(self, path: str) -> None:
+        self.changed = ChangeLog(f"{path.rstrip('/')}/changed", ("order_id",), OPEN_SCHEMA)
         self.open = KeyedSnapshots(f"{path.rstrip('/')}/open", ("order_id",), OPEN_SCHEMA)
         self.reports = ChangeLog(f"{path.rstrip('/')}/reports", ("order_id",), REPORT_SCHEMA)
 
     def add(self, changed: DataFrame, batch_id: int, days: float) -> None:
         """Take in a batch's changed orders. A replayed batch starts from the same open orders as at first."""
-        waiting = self.open.read(changed.sparkSession, before=batch_id)
+        spark = changed.sparkSession
+        # they are read several times, and each time would go through the state of all orders
+        self.changed.append(changed, batch_id)
+        changed = self.changed.rows(spark, batch_id, batch_id)
+        waiting = self.open.read(spark, before=batch_id)
         same = F.col("w.order_id").eqNullSafe(F.col("c.order_id"))
         rows = changed.unionByName(waiting.alias("w").join(changed.select("order_id").alias("c"), same, "left_anti"))
         newest = rows.where("order_id is null").agg(F.max("paid_at").alias("newest"))
@@ -54,6 +59,7 @@ class OverdueOrders:
         self.reports.append(judged.where("order_id is not null and due").select("order_id", "placed_at", "deadline", "overdue"), batch_id)
         still = "order_id is null or (placed_at is not null and not due and overdue)"
         self.open.replace(judged.where(still).select("order_id", "placed_at", "paid_at"), batch_id)
+        self.changed.drop_written(spark, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every order that got no payout in time, once."""
@@ -69,12 +75,6 @@ def overdue_payouts_stream(lines: DataFrame, settlements: DataFrame, out: str, c
     land in any order.
     """
     table = OverdueOrders(out)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        table.add(batch, batch_id, days)
-        batch.unpersist()
-
     writer = (_orders(lines, settlements).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+              .option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: table.add(batch, batch_id, days)))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapak.streaming.payouts import OverdueOrders, overdue_payouts_stream
+from lapak.streaming.payouts import OPEN_SCHEMA, OverdueOrders, overdue_payouts_stream
 
 LINES = "order_id string, order_status string, created_time string"
 PAYOUTS = "order_adjustment_id string, settled_time timestamp_ntz"
@@ -44,3 +45,18 @@ def test_each_unpaid_order_is_reported_once(spark, tmp_path, order):
     assert got == [("late", _after(0), _after(30)), ("never", _after(0), _after(30))]
     waiting = OverdueOrders(f"{tmp_path}/out").open.read(spark).where("order_id is not null")
     assert {r.order_id for r in waiting.collect()} == {"open", "just"}
+
+
+def test_a_batch_goes_through_the_state_of_orders_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(order):
+        reads.add(1)
+        return order
+
+    rows = [("late", _after(0), None), ("open", _after(20), None), (None, None, _after(40))]
+    changed = spark.createDataFrame(rows, OPEN_SCHEMA).withColumn("order_id", F.udf(read).asNondeterministic()("order_id"))
+    orders = OverdueOrders(str(tmp_path))
+    orders.add(changed, 0, 30)
+    assert [r.order_id for r in orders.read(spark).collect()] == ["late"]
+    assert reads.value == len(rows)
