@@ -70,3 +70,10 @@ def test_regression_agrees_with_mllib(sessions):
     assert ours.intercept == pytest.approx(fit.intercept, rel=1e-6, abs=1e-6)
     assert [ours.coef_viewers, ours.coef_engagement] == pytest.approx(list(fit.coefficients), rel=1e-6, abs=1e-9)
     assert ours.r_squared == pytest.approx(fit.summary.r2, rel=1e-6)
+
+
+def test_few_creators_are_clustered_in_one_task(sessions, monkeypatch):
+    tasks, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    models.creator_segments(sessions, starts=2)
+    assert tasks == [1, 1]
