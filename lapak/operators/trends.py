@@ -23,19 +23,29 @@ def profit_subtotals(lines: DataFrame, costs: DataFrame) -> DataFrame:
     """Profit at five levels in one table: all, SKU, product, variation and month.
 
     ``level`` tells a subtotal from a group whose key is null. Lines are first
-    added up for each order and product, so what is repeated for each level is small.
+    added up for each order and product. An order's rows are then sorted by these keys, and it
+    counts for a group on its first row there. So orders are added up like money, and no
+    task keeps order numbers to tell them apart at each level.
     """
     keys = [k for k in LEVELS.values() if k]
     by_order = lines.withColumn("month", F.trunc("order_created_utc", "month")).groupBy(*keys, "order_id").agg(
         F.sum("quantity").alias("qty"), F.sum("settlement_amount").cast(MONEY).alias("amount"))
     costed = attach_unit_cost(by_order, costs).withColumn("cost", F.col("qty") * F.col("unit_cost"))
+    in_order = Window.partitionBy("order_id").orderBy(*keys)
+    costed = costed.withColumn("_before", F.lag(F.struct(*keys)).over(in_order))
+    new = [F.col("_before").isNull()]
+    for k in keys:
+        new.append(new[-1] | ~F.col(k).eqNullSafe(F.col(f"_before.{k}")))
+    counted = [f"_orders{n}" for n in range(len(LEVELS))]
+    costed = costed.withColumns({c: (F.col("order_id").isNotNull() & first).cast("long") for c, first in zip(counted, new, strict=True)}).drop("_before", "order_id")
     sets = [[F.col(k) for k in keys[:n]] for n in range(len(keys) + 1)]
     # each key that a level lacks sets one bit of the grouping number, the last key the lowest
     level = F.create_map(*[F.lit(x) for n, name in enumerate(LEVELS) for x in ((1 << len(keys) - n) - 1, name)])
     totals = costed.groupingSets(sets, *keys).agg(
-        F.grouping_id().cast("int").alias("_set"), F.count_distinct("order_id").alias("total_orders"), F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_qty"),
+        F.grouping_id().cast("int").alias("_set"), *[F.sum(c).alias(c) for c in counted], F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_qty"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY).alias("total_cost"))
-    return totals.select(level[F.col("_set")].alias("level"), *keys, "total_orders", "total_qty", "revenue", "total_cost",
+    orders = F.create_map(*[x for n, c in enumerate(counted) for x in (F.lit((1 << len(keys) - n) - 1), F.col(c))])
+    return totals.select(level[F.col("_set")].alias("level"), *keys, orders[F.col("_set")].alias("total_orders"), "total_qty", "revenue", "total_cost",
                          (F.col("revenue") - F.col("total_cost")).cast(MONEY).alias("profit"))
 
 

@@ -35,6 +35,20 @@ def test_a_null_key_is_no_subtotal(spark):
     assert trends.profit_subtotals(lines.limit(0), costs).count() == 0
 
 
+def test_an_order_counts_once_for_each_subtotal(spark, capsys):
+    lines = _lines(spark, [("1", "s", "n", "v", 1, 0), ("1", "s", "n", "v", 1, 0), ("1", "s", "n", "w", 1, 0), ("1", "s", "m", "v", 1, 0),
+                           ("1", "t", "n", "v", 1, 40), ("2", "s", "n", "v", 1, 0), ("2", None, "n", "v", 1, 0)])
+    totals = trends.profit_subtotals(lines, spark.createDataFrame([], COSTS_SCHEMA))
+    got = {(r.level, r.seller_sku, r.product_name, r.variation): r.total_orders for r in totals.where("level <> 'month'").collect()}
+    assert got[("all", None, None, None)] == 2
+    assert (got[("sku", "s", None, None)], got[("sku", "t", None, None)], got[("sku", None, None, None)]) == (2, 1, 1)
+    assert (got[("product", "s", "n", None)], got[("product", "s", "m", None)], got[("variation", "s", "n", "v")]) == (2, 1, 2)
+    # order numbers aren't repeated for each level
+    totals.explain()
+    expands = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line]
+    assert expands and not any("order_id" in line for line in expands)
+
+
 def _outliers(spark, quantities, last=None):
     rows = [(str(d), "s", "n", "v", q, d) for d, q in quantities.items()]
     rows += [("x", "s", "other", "v", 1, last)] if last is not None else []
