@@ -89,6 +89,16 @@ def test_a_batch_reads_the_lines_of_its_orders_once(spark, tmp_path):
     assert reads.value == 1
 
 
+def test_the_first_batch_is_not_searched_for_earlier_rows(spark, tmp_path):
+    lines = spark.createDataFrame(LINE_BATCHES[0], ORDER_LINES_SCHEMA)
+    payouts = spark.createDataFrame(PAY_BATCHES[2], SETTLEMENTS_SCHEMA)
+    before, after = order_stream.LandedOrders(str(tmp_path)).add(order_stream.order_events(lines, payouts), 0)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (before, after)]
+    assert plans[0].startswith("LocalRelation <empty>")
+    assert "LeftSemi" not in plans[1]
+    assert {(r.order_id, r.sheet_row, r.settlement_amount) for r in after.collect()} == {("O1", 3, 300), ("O1", 4, 300)}
+
+
 def test_live_trend_stream_matches_batch(spark, tmp_path):
     base = str(tmp_path)
     recs = [{"creator": f"c{i % 3}", "gmv": str(100 + i), "viewers": str(10 + i), "live_orders": "1",
